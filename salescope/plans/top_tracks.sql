@@ -1,0 +1,18 @@
+-- Ten tracks with the highest revenue and their dense revenue rank among all sold tracks (DuckDB).
+WITH p AS (
+    SELECT t.track_id, t.name AS track_name, ar.name AS artist_name,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN track t ON t.track_id = l.track_id
+    LEFT JOIN album al ON al.album_id = t.album_id
+    LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+    GROUP BY t.track_id, t.name, ar.name
+),
+r AS (
+    SELECT *, DENSE_RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS rnk FROM p
+)
+SELECT CAST(rnk AS BIGINT) AS revenue_rank, track_id, track_name, artist_name,
+       CAST(units AS BIGINT) AS units_sold, CAST(revenue AS DOUBLE) AS revenue
+FROM r
+ORDER BY revenue DESC NULLS LAST, units DESC, track_name, track_id
+LIMIT 10
