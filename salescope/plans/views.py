@@ -17,8 +17,17 @@ from salescope.sources.tables import SalesTables
 VIEW_NAMES = ("v_sales_by_country", "v_monthly_sales", "v_product_sales")
 
 
+def _shared(t: SalesTables, name: str, build) -> DataFrame:
+    cached = t.shared.get(name)
+    return cached if cached is not None else build(t)
+
+
 def country_totals(t: SalesTables) -> DataFrame:
     """Exact per-country totals: country, n_customers, n_invoices, revenue (decimal)."""
+    return _shared(t, "country_totals", _country_totals)
+
+
+def _country_totals(t: SalesTables) -> DataFrame:
     return customer_sales(t).groupBy("country").agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.sum("n_invoices").alias("n_invoices"),
@@ -39,6 +48,10 @@ def sales_by_country(t: SalesTables) -> DataFrame:
 
 def month_totals(t: SalesTables) -> DataFrame:
     """Exact per-month totals: year_month, n_invoices, units_sold, revenue (decimal)."""
+    return _shared(t, "month_totals", _month_totals)
+
+
+def _month_totals(t: SalesTables) -> DataFrame:
     return invoice_sales(t).groupBy("year_month").agg(
         F.count(F.lit(1)).alias("n_invoices"),
         F.sum("units_sold").alias("units_sold"),
@@ -65,6 +78,10 @@ def monthly_sales_with_calendar(t: SalesTables) -> DataFrame:
 
 def product_totals(t: SalesTables) -> DataFrame:
     """Exact per-track totals for sold tracks that exist, with artist and genre where known."""
+    return _shared(t, "product_totals", _product_totals)
+
+
+def _product_totals(t: SalesTables) -> DataFrame:
     per_track = lines_by(t.invoice_line, ["track_id"])
     return per_track.join(product_dimension(t), "track_id").select(
         "track_id", "track_name", "artist_name", "genre", "album_id", "artist_id", "genre_id",
@@ -97,3 +114,24 @@ def register_sales_views(t: SalesTables) -> DataFrame:
         row = row.select(F.lit(name).alias("view_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def prepare(t: SalesTables) -> SalesTables:
+    """A copy of ``t`` whose three shared aggregates are computed once and persisted.
+
+    Reports run against the copy reuse them instead of recomputing from the line table. Call
+    ``release`` when done. Persisted blocks lost with an executor are recomputed from lineage,
+    which is deterministic here.
+    """
+    prepared = t.replace()
+    for name, build in (("country_totals", _country_totals), ("month_totals", _month_totals),
+                        ("product_totals", _product_totals)):
+        prepared.shared[name] = build(t).persist()
+    return prepared
+
+
+def release(t: SalesTables) -> None:
+    """Unpersist the shared aggregates of a prepared ``SalesTables``."""
+    for df in t.shared.values():
+        df.unpersist()
+    t.shared.clear()

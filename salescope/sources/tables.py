@@ -7,7 +7,7 @@ ignored. Rows and values are handed on exactly as stored: nothing is trimmed, dr
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -111,9 +111,11 @@ class SalesTables:
     genre: DataFrame
     media_type: DataFrame
     employee: DataFrame
+    # Shared intermediate results prepared once for several reports (see plans.views.prepare).
+    shared: dict = field(default_factory=dict, compare=False, repr=False)
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
     def replace(self, **tables: DataFrame) -> "SalesTables":
         current = dict(self.items())
@@ -134,17 +136,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     declared = TABLE_SCHEMAS[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
-    for field in declared.fields:
-        if field.name not in actual:
-            problems.append(f"missing column {field.name}")
-        elif actual[field.name] != field.dataType:
+    for col in declared.fields:
+        if col.name not in actual:
+            problems.append(f"missing column {col.name}")
+        elif actual[col.name] != col.dataType:
             problems.append(
-                f"column {field.name} is {actual[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
+                f"column {col.name} is {actual[col.name].simpleString()}, "
+                f"declared {col.dataType.simpleString()}"
             )
     if problems:
         raise TableSchemaError(f"table {name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in declared.fields])
+    return df.select(*[col.name for col in declared.fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:

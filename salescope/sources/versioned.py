@@ -1,0 +1,95 @@
+"""Append-only versioned tables: each write is a new immutable folder plus a commit marker.
+
+A write first puts the data in ``<path>/data=<version>-<token>`` and only then adds the marker
+``<path>/_commits/commit=<version>-<token>``. Readers take the newest committed version, so a
+stopped or failed write is never visible, a rerun supersedes earlier output, and nothing is
+ever deleted or overwritten in place. Versions are zero-padded so that they sort as text.
+
+Old versions stay on storage until an operator removes them; the markers say which one is live.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MARKER_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("committed_at", T.LongType()),
+])
+
+
+def new_version() -> str:
+    """A version label that sorts after every earlier one from the same clock."""
+    return f"{time.time_ns():020d}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table at ``path`` stored as committed versions in ``fmt`` (Parquet by default)."""
+
+    spark: SparkSession
+    path: str
+    fmt: str = "parquet"
+    options: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def _root(self) -> str:
+        return self.path.rstrip("/")
+
+    def write(self, df: DataFrame, version: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as a new version and commit it; returns the data folder."""
+        version = version or new_version()
+        token = uuid.uuid4().hex
+        folder = f"{self._root}/data={version}-{token}"
+        writer = df.write.format(self.fmt).options(**dict(self.options))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(folder)
+        marker = self.spark.createDataFrame([(version, folder, time.time_ns())], _MARKER_SCHEMA)
+        marker.coalesce(1).write.parquet(f"{self._root}/_commits/commit={version}-{token}")
+        return folder
+
+    def committed(self) -> DataFrame:
+        """All commit markers: version, folder, committed_at."""
+        return self.spark.read.schema(_MARKER_SCHEMA).parquet(f"{self._root}/_commits").select(
+            "version", "folder", "committed_at"
+        )
+
+    def has_version(self, version: str) -> bool:
+        if not path_exists(self.spark, f"{self._root}/_commits"):
+            return False
+        return self.committed().where(F.col("version") == version).limit(1).count() > 0
+
+    def current_folder(self) -> str | None:
+        """The data folder of the newest committed version, or None before the first commit."""
+        if not path_exists(self.spark, f"{self._root}/_commits"):
+            return None
+        newest = self.committed().orderBy(F.desc("version"), F.desc("committed_at")).limit(1).collect()
+        return newest[0]["folder"] if newest else None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed version (empty with ``schema`` if nothing is committed yet)."""
+        folder = self.current_folder()
+        if folder is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version under {self.path}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.format(self.fmt).options(**dict(self.options))
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(folder)
