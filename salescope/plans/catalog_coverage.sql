@@ -1,0 +1,6 @@
+-- Catalogue split into sold and never sold tracks (DuckDB).
+WITH s AS (
+    SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM invoice_line l WHERE l.track_id = t.track_id)) AS sold
+    FROM track t
+)
+SELECT CAST(n AS BIGINT) AS tracks_in_catalog, CAST(sold AS BIGINT) AS tracks_sold, CAST(n - sold AS BIGINT) AS tracks_never_sold FROM s

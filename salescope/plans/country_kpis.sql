@@ -1,0 +1,14 @@
+-- Per-country buyers, invoices, revenue and ratios (DuckDB).
+WITH s AS (
+    SELECT c.country, COUNT(DISTINCT c.customer_id) AS n_customers, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN invoice i ON i.invoice_id = l.invoice_id
+    JOIN store_customer c ON c.customer_id = i.customer_id
+    GROUP BY c.country
+)
+SELECT country, CAST(n_customers AS BIGINT) AS n_customers, CAST(n_invoices AS BIGINT) AS n_invoices,
+       CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sign(CAST(revenue * 100 AS HUGEINT)) * sign(CAST(n_customers AS HUGEINT)) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + abs(CAST(n_customers AS HUGEINT))) // (2 * abs(CAST(n_customers AS HUGEINT)))) AS DOUBLE) / 100 AS revenue_per_customer,
+       CAST(sign(CAST(revenue * 100 AS HUGEINT)) * sign(CAST(n_invoices AS HUGEINT)) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + abs(CAST(n_invoices AS HUGEINT))) // (2 * abs(CAST(n_invoices AS HUGEINT)))) AS DOUBLE) / 100 AS avg_invoice_value
+FROM s ORDER BY revenue_per_customer DESC, country NULLS FIRST

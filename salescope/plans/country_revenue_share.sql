@@ -1,0 +1,18 @@
+-- Each country's share and cumulative share of revenue (DuckDB).
+WITH s AS (
+    SELECT c.country, COUNT(DISTINCT c.customer_id) AS n_customers, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN invoice i ON i.invoice_id = l.invoice_id
+    JOIN store_customer c ON c.customer_id = i.customer_id
+    GROUP BY c.country
+),
+r AS (
+    SELECT *, SUM(revenue) OVER (ORDER BY revenue DESC, country ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+           SUM(revenue) OVER () AS total
+    FROM s
+)
+SELECT country, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sign(CAST(revenue * 100 AS HUGEINT) * 10000) * sign(NULLIF(CAST(total * 100 AS HUGEINT), 0)) * ((2 * abs(CAST(revenue * 100 AS HUGEINT) * 10000) + abs(NULLIF(CAST(total * 100 AS HUGEINT), 0))) // (2 * abs(NULLIF(CAST(total * 100 AS HUGEINT), 0)))) AS DOUBLE) / 100 AS share_percent,
+       CAST(sign(CAST(running * 100 AS HUGEINT) * 10000) * sign(NULLIF(CAST(total * 100 AS HUGEINT), 0)) * ((2 * abs(CAST(running * 100 AS HUGEINT) * 10000) + abs(NULLIF(CAST(total * 100 AS HUGEINT), 0))) // (2 * abs(NULLIF(CAST(total * 100 AS HUGEINT), 0)))) AS DOUBLE) / 100 AS cumulative_share_percent
+FROM r ORDER BY revenue DESC, country ASC NULLS FIRST

@@ -1,0 +1,10 @@
+-- Same rows as sales_by_country, maintained incrementally (DuckDB).
+SELECT c.country,
+       CAST(COUNT(DISTINCT c.customer_id) AS BIGINT) AS n_customers,
+       CAST(COUNT(DISTINCT i.invoice_id) AS BIGINT) AS n_invoices,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l
+JOIN invoice i ON i.invoice_id = l.invoice_id
+JOIN store_customer c ON c.customer_id = i.customer_id
+GROUP BY c.country
+ORDER BY revenue DESC, country ASC NULLS FIRST

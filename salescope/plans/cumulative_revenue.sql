@@ -1,0 +1,10 @@
+-- Running revenue over months with sales (DuckDB).
+WITH m AS (
+    SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1
+)
+SELECT year_month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(SUM(revenue) OVER (ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_revenue
+FROM m ORDER BY year_month

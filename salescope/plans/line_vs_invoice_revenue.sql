@@ -1,0 +1,3 @@
+-- Line revenue beside invoice totals (DuckDB).
+SELECT CAST((SELECT SUM(unit_price * quantity) FROM invoice_line) AS DOUBLE) AS line_revenue,
+       CAST((SELECT SUM(total) FROM invoice) AS DOUBLE) AS invoice_revenue

@@ -1,0 +1,3 @@
+-- Distinct months with invoices per year (DuckDB).
+SELECT strftime(invoice_date, '%Y') AS year, CAST(COUNT(DISTINCT strftime(invoice_date, '%m')) AS BIGINT) AS months_with_sales
+FROM invoice GROUP BY 1 ORDER BY 1

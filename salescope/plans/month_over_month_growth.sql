@@ -1,0 +1,12 @@
+-- Month-over-month revenue change and growth (DuckDB).
+WITH m AS (
+    SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1
+),
+g AS (SELECT *, LAG(revenue) OVER (ORDER BY year_month) AS prev FROM m)
+SELECT year_month, CAST(revenue AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS previous_month_revenue,
+       CAST(revenue - prev AS DOUBLE) AS change_amount,
+       CAST(sign(CAST((revenue - prev) * 100 AS HUGEINT) * 10000) * sign(NULLIF(CAST(prev * 100 AS HUGEINT), 0)) * ((2 * abs(CAST((revenue - prev) * 100 AS HUGEINT) * 10000) + abs(NULLIF(CAST(prev * 100 AS HUGEINT), 0))) // (2 * abs(NULLIF(CAST(prev * 100 AS HUGEINT), 0)))) AS DOUBLE) / 100 AS mom_growth_percent
+FROM g ORDER BY year_month

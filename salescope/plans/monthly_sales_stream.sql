@@ -1,0 +1,8 @@
+-- Same rows as monthly_sales, maintained incrementally (DuckDB).
+SELECT strftime(i.invoice_date, '%Y-%m') AS year_month,
+       CAST(COUNT(DISTINCT i.invoice_id) AS BIGINT) AS n_invoices,
+       CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+GROUP BY 1
+ORDER BY 1

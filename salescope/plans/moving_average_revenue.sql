@@ -1,0 +1,15 @@
+-- Three-month trailing average of monthly revenue (DuckDB).
+WITH m AS (
+    SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1
+),
+w AS (
+    SELECT *, SUM(revenue) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s,
+           COUNT(revenue) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n
+    FROM m
+)
+SELECT year_month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sign(CAST(s * 100 AS HUGEINT)) * sign(NULLIF(CAST(n AS HUGEINT), 0)) * ((2 * abs(CAST(s * 100 AS HUGEINT)) + abs(NULLIF(CAST(n AS HUGEINT), 0))) // (2 * abs(NULLIF(CAST(n AS HUGEINT), 0)))) AS DOUBLE) / 100 AS moving_avg_3m
+FROM w ORDER BY year_month

@@ -1,0 +1,7 @@
+-- Twenty catalogue tracks that never sold (DuckDB).
+SELECT t.track_id, t.name AS track_name, g.name AS genre
+FROM track t
+LEFT JOIN genre g ON g.genre_id = t.genre_id
+WHERE NOT EXISTS (SELECT 1 FROM invoice_line l WHERE l.track_id = t.track_id)
+ORDER BY genre ASC NULLS FIRST, track_name, t.track_id
+LIMIT 20

@@ -1,0 +1,6 @@
+-- Null ids and orphan lines (DuckDB).
+SELECT
+    (SELECT CAST(COUNT(*) AS BIGINT) FROM track WHERE album_id IS NULL) AS tracks_without_album,
+    (SELECT CAST(COUNT(*) AS BIGINT) FROM track WHERE genre_id IS NULL) AS tracks_without_genre,
+    (SELECT CAST(COUNT(*) AS BIGINT) FROM store_customer WHERE country IS NULL) AS customers_without_country,
+    (SELECT CAST(COUNT(*) AS BIGINT) FROM invoice_line l WHERE NOT EXISTS (SELECT 1 FROM track t WHERE t.track_id = l.track_id)) AS orphan_invoice_lines

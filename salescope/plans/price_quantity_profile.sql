@@ -1,0 +1,4 @@
+-- Lines and revenue per unit price and quantity (DuckDB).
+SELECT unit_price, quantity, CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(SUM(unit_price * quantity) AS DOUBLE) AS revenue
+FROM invoice_line GROUP BY unit_price, quantity
+ORDER BY unit_price ASC NULLS FIRST, quantity ASC NULLS FIRST

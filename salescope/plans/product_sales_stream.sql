@@ -1,0 +1,10 @@
+-- Same rows as product_sales, maintained incrementally (DuckDB).
+SELECT t.track_id, t.name AS track_name, ar.name AS artist_name, g.name AS genre,
+       CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l
+JOIN track t ON t.track_id = l.track_id
+LEFT JOIN album al ON al.album_id = t.album_id
+LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+LEFT JOIN genre g ON g.genre_id = t.genre_id
+GROUP BY t.track_id, t.name, ar.name, g.name

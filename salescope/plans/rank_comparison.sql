@@ -1,0 +1,20 @@
+-- Top fifteen tracks with row number, rank and dense rank (DuckDB).
+WITH p AS (
+    SELECT t.track_id, t.name AS track_name, ar.name AS artist_name, g.name AS genre,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN track t ON t.track_id = l.track_id
+    LEFT JOIN album al ON al.album_id = t.album_id
+    LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+    LEFT JOIN genre g ON g.genre_id = t.genre_id
+    GROUP BY t.track_id, t.name, ar.name, g.name
+),
+r AS (
+    SELECT *, ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, track_name, track_id) AS rn,
+           RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS rk,
+           DENSE_RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS dr
+    FROM p
+)
+SELECT track_name, artist_name, CAST(revenue AS DOUBLE) AS revenue, CAST(rn AS BIGINT) AS row_num,
+       CAST(rk AS BIGINT) AS rank_with_gaps, CAST(dr AS BIGINT) AS dense_rank
+FROM r WHERE rn <= 15 ORDER BY rn

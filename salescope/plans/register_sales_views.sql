@@ -1,0 +1,19 @@
+-- Row counts of the three shared views (DuckDB).
+SELECT 'v_sales_by_country' AS view_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (SELECT c.country, COUNT(DISTINCT c.customer_id) AS n_customers, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN invoice i ON i.invoice_id = l.invoice_id
+    JOIN store_customer c ON c.customer_id = i.customer_id
+    GROUP BY c.country)
+UNION ALL SELECT 'v_monthly_sales', COUNT(*) FROM (SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1)
+UNION ALL SELECT 'v_product_sales', COUNT(*) FROM (SELECT t.track_id, t.name AS track_name, ar.name AS artist_name, g.name AS genre,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN track t ON t.track_id = l.track_id
+    LEFT JOIN album al ON al.album_id = t.album_id
+    LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+    LEFT JOIN genre g ON g.genre_id = t.genre_id
+    GROUP BY t.track_id, t.name, ar.name, g.name)

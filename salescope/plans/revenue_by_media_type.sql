@@ -1,0 +1,8 @@
+-- Revenue and units per media format (DuckDB).
+SELECT m.name AS media_type, CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l
+JOIN track t ON t.track_id = l.track_id
+JOIN media_type m ON m.media_type_id = t.media_type_id
+GROUP BY m.media_type_id, m.name
+ORDER BY SUM(l.unit_price * l.quantity) DESC NULLS LAST, m.media_type_id

@@ -1,0 +1,19 @@
+-- Country sales rolled up into world regions (DuckDB).
+WITH s AS (
+    SELECT c.country, COUNT(DISTINCT c.customer_id) AS n_customers, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN invoice i ON i.invoice_id = l.invoice_id
+    JOIN store_customer c ON c.customer_id = i.customer_id
+    GROUP BY c.country
+)
+SELECT CASE
+        WHEN country IN ('USA', 'Canada') THEN 'North America'
+        WHEN country IN ('Brazil', 'Argentina', 'Chile') THEN 'South America'
+        WHEN country IN ('Australia', 'India') THEN 'Asia-Pacific'
+        WHEN country IN ('Austria', 'Belgium', 'Czech Republic', 'Denmark', 'Finland', 'France', 'Germany',
+                         'Hungary', 'Ireland', 'Italy', 'Netherlands', 'Norway', 'Poland', 'Portugal', 'Spain',
+                         'Sweden', 'United Kingdom') THEN 'Europe'
+        ELSE 'Unmapped' END AS region, CAST(SUM(n_customers) AS BIGINT) AS n_customers, CAST(SUM(n_invoices) AS BIGINT) AS n_invoices,
+       CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM s GROUP BY 1 ORDER BY SUM(revenue) DESC, region

@@ -1,0 +1,3 @@
+-- Invoice count with first and last invoice date (DuckDB).
+SELECT CAST(COUNT(*) AS BIGINT) AS total_invoices, MIN(invoice_date) AS first_invoice, MAX(invoice_date) AS last_invoice
+FROM invoice

@@ -1,0 +1,13 @@
+-- Average revenue per calendar month (DuckDB).
+WITH m AS (
+    SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1
+),
+a AS (
+    SELECT CAST(substr(year_month, 6, 2) AS BIGINT) AS month, COUNT(*) AS n, SUM(revenue) AS revenue FROM m GROUP BY 1
+)
+SELECT month, strftime(make_date(2000, CAST(month AS INTEGER), 1), '%B') AS month_name, CAST(n AS BIGINT) AS months_observed,
+       CAST(sign(CAST(revenue * 100 AS HUGEINT)) * sign(CAST(n AS HUGEINT)) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + abs(CAST(n AS HUGEINT))) // (2 * abs(CAST(n AS HUGEINT)))) AS DOUBLE) / 100 AS avg_monthly_revenue
+FROM a ORDER BY month

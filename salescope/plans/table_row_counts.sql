@@ -1,0 +1,10 @@
+-- Row count of each store table under the store's own label (DuckDB).
+SELECT 'Artist' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM artist
+UNION ALL SELECT 'Album', COUNT(*) FROM album
+UNION ALL SELECT 'Track', COUNT(*) FROM track
+UNION ALL SELECT 'Genre', COUNT(*) FROM genre
+UNION ALL SELECT 'MediaType', COUNT(*) FROM media_type
+UNION ALL SELECT 'Customer', COUNT(*) FROM store_customer
+UNION ALL SELECT 'Employee', COUNT(*) FROM employee
+UNION ALL SELECT 'Invoice', COUNT(*) FROM invoice
+UNION ALL SELECT 'InvoiceLine', COUNT(*) FROM invoice_line

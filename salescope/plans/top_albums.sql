@@ -1,0 +1,12 @@
+-- The ten albums with the highest revenue (DuckDB).
+SELECT al.album_id, al.title AS album_title, ar.name AS artist_name,
+       CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
+       CAST(COUNT(DISTINCT l.track_id) AS BIGINT) AS distinct_tracks_sold,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l
+JOIN track t ON t.track_id = l.track_id
+JOIN album al ON al.album_id = t.album_id
+JOIN artist ar ON ar.artist_id = al.artist_id
+GROUP BY al.album_id, al.title, ar.name
+ORDER BY SUM(l.unit_price * l.quantity) DESC NULLS LAST, al.album_id
+LIMIT 10

@@ -1,0 +1,11 @@
+-- The ten artists (by id) with the highest revenue (DuckDB).
+SELECT ar.artist_id, ar.name AS artist_name,
+       CAST(SUM(l.quantity) AS BIGINT) AS units_sold,
+       CAST(SUM(l.unit_price * l.quantity) AS DOUBLE) AS revenue
+FROM invoice_line l
+JOIN track t ON t.track_id = l.track_id
+JOIN album al ON al.album_id = t.album_id
+JOIN artist ar ON ar.artist_id = al.artist_id
+GROUP BY ar.artist_id, ar.name
+ORDER BY SUM(l.unit_price * l.quantity) DESC NULLS LAST, ar.artist_id
+LIMIT 10

@@ -1,0 +1,18 @@
+-- The three best-selling tracks inside each genre name (DuckDB).
+WITH p AS (
+    SELECT t.track_id, t.name AS track_name, ar.name AS artist_name, g.name AS genre,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l
+    JOIN track t ON t.track_id = l.track_id
+    LEFT JOIN album al ON al.album_id = t.album_id
+    LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+    LEFT JOIN genre g ON g.genre_id = t.genre_id
+    GROUP BY t.track_id, t.name, ar.name, g.name
+),
+r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY genre ORDER BY revenue DESC NULLS LAST, units DESC, track_name, track_id) AS rn
+    FROM p WHERE genre IS NOT NULL
+)
+SELECT genre, CAST(rn AS BIGINT) AS genre_rank, track_name, artist_name, CAST(units AS BIGINT) AS units_sold,
+       CAST(revenue AS DOUBLE) AS revenue
+FROM r WHERE rn <= 3 ORDER BY genre, rn

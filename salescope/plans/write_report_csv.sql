@@ -1,0 +1,16 @@
+-- Same rows as revenue_by_genre, maintained incrementally (DuckDB).
+WITH all_lines AS (
+    SELECT SUM(unit_price * quantity) AS total FROM invoice_line
+),
+per_genre AS (
+    SELECT g.genre_id, g.name AS genre, SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN track t ON t.track_id = l.track_id JOIN genre g ON g.genre_id = t.genre_id
+    GROUP BY g.genre_id, g.name
+)
+SELECT genre, CAST(units AS BIGINT) AS units_sold, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS revenue_share_percent
+FROM (
+    SELECT p.*, CAST(p.revenue * 100 AS HUGEINT) * 10000 AS c, NULLIF(CAST(a.total * 100 AS HUGEINT), 0) AS n
+    FROM per_genre p CROSS JOIN all_lines a
+)
+ORDER BY revenue DESC NULLS LAST, genre_id

@@ -1,0 +1,15 @@
+-- Yearly revenue and invoices with growth (DuckDB).
+WITH m AS (
+    SELECT strftime(i.invoice_date, '%Y-%m') AS year_month, COUNT(DISTINCT i.invoice_id) AS n_invoices,
+           SUM(l.quantity) AS units, SUM(l.unit_price * l.quantity) AS revenue
+    FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id
+    GROUP BY 1
+),
+y AS (
+    SELECT CAST(substr(year_month, 1, 4) AS BIGINT) AS year, SUM(revenue) AS revenue, SUM(n_invoices) AS n_invoices
+    FROM m GROUP BY 1
+),
+g AS (SELECT *, LAG(revenue) OVER (ORDER BY year) AS prev FROM y)
+SELECT year, CAST(revenue AS DOUBLE) AS revenue, CAST(n_invoices AS BIGINT) AS n_invoices,
+       CAST(sign(CAST((revenue - prev) * 100 AS HUGEINT) * 10000) * sign(NULLIF(CAST(prev * 100 AS HUGEINT), 0)) * ((2 * abs(CAST((revenue - prev) * 100 AS HUGEINT) * 10000) + abs(NULLIF(CAST(prev * 100 AS HUGEINT), 0))) // (2 * abs(NULLIF(CAST(prev * 100 AS HUGEINT), 0)))) AS DOUBLE) / 100 AS yoy_growth_percent
+FROM g ORDER BY year
