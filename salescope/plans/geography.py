@@ -18,7 +18,8 @@ from salescope.plans.shared import country_line_sales, customer_sales, invoice_s
 from salescope.plans.views import country_totals
 from salescope.sources.tables import SalesTables
 
-_COUNTRY_ORDER = [F.desc("revenue"), F.asc_nulls_first("country")]
+def _country_order():
+    return [F.desc("revenue"), F.asc_nulls_first("country")]
 
 
 def country_kpis(t: SalesTables) -> DataFrame:
@@ -45,7 +46,7 @@ def country_revenue_share(t: SalesTables) -> DataFrame:
     """
     totals = country_totals(t)
     grand = totals.agg(F.sum("revenue").alias("_total"))
-    ranked = with_running_total(totals, "revenue", _COUNTRY_ORDER, out="_running")
+    ranked = with_running_total(totals, "revenue", _country_order(), out="_running")
     return (
         ranked.crossJoin(F.broadcast(grand))
         .select(
@@ -53,7 +54,7 @@ def country_revenue_share(t: SalesTables) -> DataFrame:
             percent("revenue", "_total").alias("share_percent"),
             percent("_running", "_total").alias("cumulative_share_percent"),
         )
-        .orderBy(*_COUNTRY_ORDER)
+        .orderBy(*_country_order())
     )
 
 
@@ -84,12 +85,13 @@ def _country_genre_sales(t: SalesTables) -> DataFrame:
     )
 
 
-_GENRE_ORDER = [F.desc("revenue"), F.asc("genre"), F.asc("genre_id")]
+def _genre_order():
+    return [F.desc("revenue"), F.asc("genre"), F.asc("genre_id")]
 
 
 def top_genres_per_country(t: SalesTables, n: int = 3) -> DataFrame:
     """The n best genres inside every customer country."""
-    ranked = top_n_per_group(_country_genre_sales(t), ["country"], _GENRE_ORDER, n, "genre_rank")
+    ranked = top_n_per_group(_country_genre_sales(t), ["country"], _genre_order(), n, "genre_rank")
     return ranked.select("country", "genre_rank", "genre", money("revenue").alias("revenue")).orderBy(
         F.asc_nulls_first("country"), "genre_rank"
     )
@@ -100,9 +102,9 @@ def top_genres_in_top_countries(t: SalesTables, countries: int = 3, n: int = 3)
 
     A null country can take a top slot; it then matches nothing (plain equality) and adds no rows.
     """
-    leaders = top_k(country_totals(t), _COUNTRY_ORDER, countries).select("country")
+    leaders = top_k(country_totals(t), _country_order(), countries).select("country")
     sales = _country_genre_sales(t).join(F.broadcast(leaders), "country", "left_semi")
-    ranked = top_n_per_group(sales, ["country"], _GENRE_ORDER, n, "genre_rank")
+    ranked = top_n_per_group(sales, ["country"], _genre_order(), n, "genre_rank")
     return ranked.select("country", "genre_rank", "genre", money("revenue").alias("revenue")).orderBy(
         "country", "genre_rank"
     )

@@ -5,6 +5,9 @@ A field holding a comma, quote or line break is quoted with inner quotes doubled
 empty field, and leading or trailing spaces are kept. Reading back with the report's schema
 gives the same rows (decimals may print trailing zeros).
 
+An empty string is written quoted (``""``) and a null as an empty field, so the two stay distinct
+when read back.
+
 Every write is a new committed version of a ``VersionedTable``, so writing again replaces the
 report for readers while a stopped run never exposes a partial file.
 """
@@ -16,24 +19,27 @@ from pyspark.sql import types as T
 
 from salescope.sources.versioned import VersionedTable
 
-# Writer and reader options that give the dialect above in Spark.
-CSV_OPTIONS: tuple[tuple[str, str], ...] = (
+# Options shared by the writer and the reader for the dialect above.
+_COMMON: tuple[tuple[str, str], ...] = (
     ("header", "true"),
     ("encoding", "UTF-8"),
     ("sep", ","),
     ("quote", '"'),
     ("escape", '"'),
     ("nullValue", ""),
-    ("emptyValue", '""'),
-    ("lineSep", "\r\n"),
     ("ignoreLeadingWhiteSpace", "false"),
     ("ignoreTrailingWhiteSpace", "false"),
-    ("multiLine", "true"),
+)
+WRITE_OPTIONS = _COMMON + (("emptyValue", '""'), ("lineSep", "\r\n"))
+READ_OPTIONS = tuple(o for o in _COMMON if o[0] != "nullValue") + (
+    # The reader maps an unquoted empty field to this marker text, which then reads as null,
+    # while a quoted empty field stays the empty string.
+    ("nullValue", "\\u0000"), ("emptyValue", ""), ("multiLine", "true"),
 )
 
 
-def csv_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, "csv", CSV_OPTIONS)
+def csv_table(spark: SparkSession, folder: str, reading: bool = False) -> VersionedTable:
+    return VersionedTable(spark, folder, "csv", READ_OPTIONS if reading else WRITE_OPTIONS)
 
 
 def write_csv(df: DataFrame, folder: str) -> str:
@@ -47,4 +53,4 @@ def write_csv(df: DataFrame, folder: str) -> str:
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The current CSV report in ``folder`` read back with ``schema``."""
-    return csv_table(spark, folder).read(schema)
+    return csv_table(spark, folder, reading=True).read(schema)
