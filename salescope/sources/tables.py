@@ -7,6 +7,7 @@ ignored. Rows and values are handed on exactly as stored: nothing is trimmed, dr
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,5 +173,11 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> SalesTables:
-    """Read all nine store tables from ``location``; fail if any is missing or mistyped."""
-    return SalesTables(**{name: read_table(spark, location, name, fmt) for name in TABLE_NAMES})
+    """Read all nine store tables from ``location``; fail if any is missing or mistyped.
+
+    The tables are resolved concurrently: each read lists its files and reads a footer on the
+    driver, and doing the nine one after another dominates the start-up of small reports.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        frames = dict(zip(TABLE_NAMES, pool.map(lambda n: read_table(spark, location, n, fmt), TABLE_NAMES)))
+    return SalesTables(**frames)
