@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import money, percent
 from salescope.operators.ranking import top_k, with_ranks
-from salescope.plans.shared import customer_sales, lines_by
-from salescope.plans.views import product_totals
+from salescope.plans.shared import customer_sales, lines_by, track_sales, with_artist_names
 from salescope.sources.tables import SalesTables
 
 
@@ -18,10 +17,10 @@ def top_tracks(t: SalesTables, k: int = 10) -> DataFrame:
 
     Order: revenue (nulls last), units, track name, track id. The dense rank is computed on the
     k kept rows, which equals the rank among all sold tracks (ranks only look at earlier rows).
+    Artists are looked up for the k kept rows only.
     """
-    products = product_totals(t)
     order = [F.desc_nulls_last("revenue"), F.desc("units_sold"), F.asc("track_name"), F.asc("track_id")]
-    best = top_k(products, order, k)
+    best = with_artist_names(top_k(track_sales(t), order, k), t)
     ranked = with_ranks(best, {"revenue_rank": ("dense_rank", [F.desc_nulls_last("revenue")])})
     return ranked.select(
         "revenue_rank", "track_id", "track_name", "artist_name", "units_sold",

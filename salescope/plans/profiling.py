@@ -81,9 +81,45 @@ def denormalized_sales_lines(t: SalesTables) -> DataFrame:
     )
 
 
-def sales_line_detail(t: SalesTables, limit: int = 10) -> DataFrame:
-    """A preview of ``limit`` arbitrary denormalised sales lines for a person to read."""
-    return denormalized_sales_lines(t).limit(limit)
+def sales_line_detail(t: SalesTables, limit: int = 10, first_look: int = 1000) -> DataFrame:
+    """A preview of ``limit`` arbitrary denormalised sales lines for a person to read.
+
+    Rather than joining every line, it takes a prefix of the line table (``first_look`` rows,
+    growing tenfold while too few of them have an invoice, customer and track) and joins only
+    that prefix. The dimension rows it needs are picked by semi joins against the prefix's keys,
+    whose broadcast is bounded by the prefix size. Each round is one small job; a round that
+    covers the whole line table gives the exact answer, so fewer than ``limit`` rows then means
+    there are no more.
+    """
+    size = max(first_look, limit)
+    total = None
+    while True:
+        prefix = t.invoice_line.limit(size)
+        invoice_keys = F.broadcast(prefix.select("invoice_id").distinct())
+        track_keys = F.broadcast(prefix.select("track_id").distinct())
+        narrowed = t.replace(
+            invoice=t.invoice.join(invoice_keys, "invoice_id", "left_semi"),
+            track=t.track.join(track_keys, "track_id", "left_semi"),
+            invoice_line=prefix,
+        )
+        preview = _denormalized(narrowed).limit(limit)
+        if preview.count() >= limit:
+            return preview
+        total = t.invoice_line.count() if total is None else total
+        if size >= total:
+            return preview
+        size *= 10
+
+
+def _denormalized(t: SalesTables) -> DataFrame:
+    lines = t.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
+    header = t.invoice.select("invoice_id", "customer_id", "invoice_date")
+    located = lines.join(header, "invoice_id").join(t.store_customer.select("customer_id", "country"), "customer_id")
+    products = product_dimension(t).select("track_id", "track_name", "album_title", "artist_name", "genre")
+    return located.join(products, "track_id").select(
+        "invoice_id", "invoice_date", "country", "track_name", "album_title", "artist_name", "genre",
+        "unit_price", "quantity",
+    )
 
 
 def line_vs_invoice_revenue(t: SalesTables) -> DataFrame:

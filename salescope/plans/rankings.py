@@ -9,7 +9,7 @@ from salescope.functions.calendar import year_of
 from salescope.functions.money import money, percent
 from salescope.operators.cumulative import abc_classified, abc_summary
 from salescope.operators.ranking import top_k, top_n_per_group, with_ranks
-from salescope.plans.shared import customer_sales, lines_by, track_genres
+from salescope.plans.shared import customer_sales, lines_by, track_genres, track_sales, with_artist_names
 from salescope.plans.views import country_totals, month_totals, product_totals
 from salescope.sources.tables import SalesTables
 
@@ -19,10 +19,10 @@ def rank_comparison(t: SalesTables, k: int = 15) -> DataFrame:
 
     Row numbers follow revenue, track name, track id; the two ranks look at revenue alone, so
     ties share a rank. All three are computed on the k kept rows, which gives the same values as
-    ranking every sold track.
+    ranking every sold track. Artists are looked up for the kept rows only.
     """
     order = [F.desc_nulls_last("revenue"), F.asc("track_name"), F.asc("track_id")]
-    best = top_k(product_totals(t), order, k)
+    best = with_artist_names(top_k(track_sales(t), order, k), t)
     by_revenue = [F.desc_nulls_last("revenue")]
     ranked = with_ranks(best, {
         "row_num": ("row_number", order),
@@ -36,10 +36,10 @@ def rank_comparison(t: SalesTables, k: int = 15) -> DataFrame:
 
 
 def top_tracks_per_genre(t: SalesTables, n: int = 3) -> DataFrame:
-    """The n best-selling tracks inside each genre name."""
-    products = product_totals(t).where(F.col("genre").isNotNull())
+    """The n best-selling tracks inside each genre name; artists are looked up for kept rows only."""
+    products = track_sales(t).join(track_genres(t).select("track_id", "genre"), "track_id")
     order = [F.desc_nulls_last("revenue"), F.desc("units_sold"), F.asc("track_name"), F.asc("track_id")]
-    ranked = top_n_per_group(products, ["genre"], order, n, "genre_rank")
+    ranked = with_artist_names(top_n_per_group(products, ["genre"], order, n, "genre_rank"), t)
     return ranked.select(
         "genre", "genre_rank", "track_name", "artist_name", "units_sold", money("revenue").alias("revenue")
     ).orderBy("genre", "genre_rank")

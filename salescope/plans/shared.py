@@ -116,3 +116,20 @@ def track_genres(t: SalesTables) -> DataFrame:
     """``track_id -> genre_id, genre`` for tracks whose genre exists (inner, genre broadcast)."""
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
     return t.track.select("track_id", "genre_id").join(F.broadcast(genres), "genre_id")
+
+
+def track_sales(t: SalesTables) -> DataFrame:
+    """Exact units and revenue per sold track that exists, with its name, album and genre ids."""
+    tracks = t.track.select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
+    return lines_by(t.invoice_line, ["track_id"]).join(tracks, "track_id")
+
+
+def with_artist_names(df: DataFrame, t: SalesTables) -> DataFrame:
+    """Add ``artist_name`` (through the album; null when missing) to a small set of track rows.
+
+    Used after a top-k or top-n cut: only the kept rows are joined, instead of every sold track.
+    """
+    albums = t.album.select("album_id", "artist_id")
+    artists = t.artist.select("artist_id", F.col("name").alias("artist_name"))
+    with_album = left_join_skipping_nulls(df, albums, "album_id")
+    return left_join_skipping_nulls(with_album, artists, "artist_id")
