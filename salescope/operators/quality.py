@@ -68,6 +68,19 @@ def duplicate_counts(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
+def reconcile(totals: dict[str, DataFrame]) -> DataFrame:
+    """One row holding several one-row totals side by side, named by the keys of ``totals``.
+
+    Each input is a single-column, single-row aggregate; they are joined by cross joins of
+    one-row relations, so the result is reported, never asserted equal.
+    """
+    names = list(totals)
+    out = totals[names[0]].select(F.col(totals[names[0]].columns[0]).alias(names[0]))
+    for name in names[1:]:
+        out = out.crossJoin(totals[name].select(F.col(totals[name].columns[0]).alias(name)))
+    return out
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for df in frames[1:]:

@@ -60,6 +60,20 @@ def with_moving_average(df: DataFrame, value: str, order: Sequence[str | Column]
     return df.withColumn(out, rounded_ratio(F.sum(value).over(w), F.count(value).over(w)))
 
 
+def seasonal_profile(df: DataFrame, period: Column, value: str, keys: Sequence[str] = (),
+                     period_name: str = "period", count_name: str = "observed",
+                     mean_name: str = "mean") -> DataFrame:
+    """Mean of ``value`` per (keys, period) over the rows that exist, e.g. per calendar month
+    across years. Periods without rows are not averaged in as zero. The mean is the exact sum
+    divided by the number of rows, rounded half away from zero to 2 places."""
+    return (
+        df.groupBy(*keys, period.alias(period_name))
+        .agg(F.count(F.lit(1)).alias(count_name), F.sum(value).alias("_sum"))
+        .withColumn(mean_name, rounded_ratio("_sum", count_name))
+        .drop("_sum")
+    )
+
+
 def money_columns(df: DataFrame, *names: str) -> DataFrame:
     """Round the named exact money columns to 2 places and publish them as doubles."""
     return df.withColumns({n: money(n) for n in names})

@@ -13,7 +13,7 @@ from salescope.functions.calendar import month_from_key, month_name, year_from_k
 from salescope.functions.geography import region_of
 from salescope.functions.money import money, percent, rounded_ratio
 from salescope.operators.ranking import top_k, top_n_per_group
-from salescope.operators.series import with_growth, with_running_total
+from salescope.operators.series import seasonal_profile, with_growth, with_running_total
 from salescope.plans.shared import country_line_sales, customer_sales, invoice_sales, track_genres
 from salescope.plans.views import country_totals
 from salescope.sources.tables import SalesTables
@@ -214,16 +214,13 @@ def region_year_over_year_growth(t: SalesTables) -> DataFrame:
 
 def seasonality_by_region(t: SalesTables) -> DataFrame:
     """Average monthly revenue per region and calendar month, over months with sales only."""
-    per_month = _region_month_totals(t).withColumn("month", month_from_key("year_month"))
-    return (
-        per_month.groupBy("region", "month")
-        .agg(F.count(F.lit(1)).alias("months_observed"), F.sum("revenue").alias("_revenue"))
-        .select(
-            "region", "month", month_name("month").alias("month_name"), "months_observed",
-            rounded_ratio("_revenue", "months_observed").alias("avg_monthly_revenue"),
-        )
-        .orderBy("region", "month")
+    profile = seasonal_profile(
+        _region_month_totals(t), month_from_key("year_month"), "revenue", keys=["region"],
+        period_name="month", count_name="months_observed", mean_name="avg_monthly_revenue",
     )
+    return profile.select(
+        "region", "month", month_name("month").alias("month_name"), "months_observed", "avg_monthly_revenue"
+    ).orderBy("region", "month")
 
 
 def customer_sales_summary(t: SalesTables) -> DataFrame:

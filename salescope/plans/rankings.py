@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salescope.functions.calendar import year_of
 from salescope.functions.money import money, percent
 from salescope.operators.cumulative import abc_classified, abc_summary
+from salescope.operators.quality import reconcile
 from salescope.operators.ranking import top_k, top_n_per_group, with_ranks
 from salescope.plans.shared import customer_sales, lines_by, track_genres, track_sales, with_artist_names
 from salescope.plans.views import country_totals, month_totals, product_totals
@@ -144,13 +145,12 @@ def track_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
 
 def revenue_reconciliation(t: SalesTables) -> DataFrame:
     """Total revenue computed five ways side by side; differences are reported, not asserted."""
-    invoice_total = t.invoice.agg(F.sum("total").alias("invoice_total"))
-    by_country = country_totals(t).agg(F.sum("revenue").alias("by_country"))
-    by_month = month_totals(t).agg(F.sum("revenue").alias("by_month"))
     per_track = lines_by(t.invoice_line, ["track_id"])
-    by_product = per_track.join(t.track.select("track_id"), "track_id").agg(
-        F.sum("revenue").alias("by_product")
-    )
-    by_genre = per_track.join(track_genres(t), "track_id").agg(F.sum("revenue").alias("by_genre"))
-    row = invoice_total.crossJoin(by_country).crossJoin(by_month).crossJoin(by_product).crossJoin(by_genre)
-    return row.select(*[money(c).alias(c) for c in ["invoice_total", "by_country", "by_month", "by_product", "by_genre"]])
+    totals = reconcile({
+        "invoice_total": t.invoice.agg(F.sum("total")),
+        "by_country": country_totals(t).agg(F.sum("revenue")),
+        "by_month": month_totals(t).agg(F.sum("revenue")),
+        "by_product": per_track.join(t.track.select("track_id"), "track_id").agg(F.sum("revenue")),
+        "by_genre": per_track.join(track_genres(t), "track_id").agg(F.sum("revenue")),
+    })
+    return totals.select(*[money(c).alias(c) for c in totals.columns])

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_from_key, month_name, year_from_key, year_month, year_of
-from salescope.functions.money import money, percent, rounded_ratio
+from salescope.functions.money import money, percent
 from salescope.operators.ranking import top_n_per_group
-from salescope.operators.series import with_growth, with_moving_average, with_running_total
+from salescope.operators.series import seasonal_profile, with_growth, with_moving_average, with_running_total
 from salescope.plans.shared import lines_by, track_genres
 from salescope.plans.views import month_totals
 from salescope.sources.tables import SalesTables
@@ -72,16 +72,13 @@ def moving_average_revenue(t: SalesTables, periods: int = 3) -> DataFrame:
 
 def seasonality(t: SalesTables) -> DataFrame:
     """Average revenue per calendar month across years, over the months that had sales."""
-    return (
-        month_totals(t)
-        .groupBy(month_from_key("year_month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("months_observed"), F.sum("revenue").alias("_revenue"))
-        .select(
-            "month", month_name("month").alias("month_name"), "months_observed",
-            rounded_ratio("_revenue", "months_observed").alias("avg_monthly_revenue"),
-        )
-        .orderBy("month")
+    profile = seasonal_profile(
+        month_totals(t), month_from_key("year_month"), "revenue", period_name="month",
+        count_name="months_observed", mean_name="avg_monthly_revenue",
     )
+    return profile.select(
+        "month", month_name("month").alias("month_name"), "months_observed", "avg_monthly_revenue"
+    ).orderBy("month")
 
 
 def best_and_worst_months(t: SalesTables) -> DataFrame:
