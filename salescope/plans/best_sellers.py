@@ -3,7 +3,7 @@ tracks that never sold; revenue per sales-support employee."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.money import money, percent
@@ -67,18 +67,21 @@ def revenue_by_genre(t: SalesTables) -> DataFrame:
 
     Lines need an existing track with an existing genre. The share's denominator includes lines
     of unknown tracks and tracks without a genre, so shares can total less than 100.
+
+    One pass: lines are summed per track, tracks give their genre id (null when unknown), the
+    result is summed per genre id, and the grand total is a window over those few rows before
+    unmatched ids are dropped by the genre join.
     """
-    per_track = lines_by(t.invoice_line, ["track_id"])
-    total = per_track.agg(F.sum("revenue").alias("_all"))
-    genres = t.genre.select("genre_id", F.col("name").alias("genre"))
-    per_genre = (
-        per_track.join(t.track.select("track_id", "genre_id"), "track_id")
-        .join(F.broadcast(genres), "genre_id")
-        .groupBy("genre_id", "genre")
-        .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"))
+    per_track = lines_by(t.invoice_line, ["track_id"]).join(
+        t.track.select("track_id", "genre_id"), "track_id", "left"
     )
+    per_genre_id = per_track.groupBy("genre_id").agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
+    )
+    with_total = per_genre_id.withColumn("_all", F.sum("revenue").over(Window.partitionBy()))
+    genres = t.genre.select("genre_id", F.col("name").alias("genre"))
     return (
-        per_genre.crossJoin(F.broadcast(total))
+        with_total.join(F.broadcast(genres), "genre_id")
         .select(
             "genre_id", "genre", "units_sold", money("revenue").alias("revenue"),
             percent("revenue", "_all").alias("revenue_share_percent"),

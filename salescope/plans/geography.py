@@ -6,7 +6,7 @@ variant spellings ('USA', 'usa', 'USA ') are different groups. Regions come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_from_key, month_name, year_from_key
@@ -42,14 +42,12 @@ def country_revenue_share(t: SalesTables) -> DataFrame:
     """Each country's share of total revenue and the cumulative share down the ranking.
 
     There is one row per country, a number bounded by the world's countries (plus variant
-    spellings), so a single ordered window over them is cheap.
+    spellings), so the running sum and the grand total are windows over those few rows.
     """
-    totals = country_totals(t)
-    grand = totals.agg(F.sum("revenue").alias("_total"))
+    totals = country_totals(t).withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
     ranked = with_running_total(totals, "revenue", _country_order(), out="_running")
     return (
-        ranked.crossJoin(F.broadcast(grand))
-        .select(
+        ranked.select(
             "country", money("revenue").alias("revenue"),
             percent("revenue", "_total").alias("share_percent"),
             percent("_running", "_total").alias("cumulative_share_percent"),

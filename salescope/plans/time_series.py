@@ -8,7 +8,7 @@ here run over months or years, whose number is bounded by the calendar, not by t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_from_key, month_name, year_from_key, year_month, year_of
@@ -130,21 +130,23 @@ def genre_share_by_year(t: SalesTables) -> DataFrame:
     """Each genre's share of the year's line revenue.
 
     The denominator is the revenue of all the year's lines with an invoice, including lines whose
-    track or genre is missing.
+    track or genre is missing. One pass: (year, track) totals get their genre (null when
+    missing), are summed per (year, genre), and the year total is a window over those rows, whose
+    number is bounded by years times genres.
     """
     per_invoice_track = lines_by(t.invoice_line, ["invoice_id", "track_id"])
     dated = per_invoice_track.join(t.invoice.select("invoice_id", "invoice_date"), "invoice_id")
     per_year_track = dated.groupBy(year_of("invoice_date").alias("year"), "track_id").agg(
         F.sum("revenue").alias("revenue")
     )
-    year_totals = per_year_track.groupBy("year").agg(F.sum("revenue").alias("_year_total"))
     per_genre = (
-        per_year_track.join(track_genres(t), "track_id")
+        per_year_track.join(track_genres(t), "track_id", "left")
         .groupBy("year", "genre_id", "genre")
         .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("_year_total", F.sum("revenue").over(Window.partitionBy("year")))
     )
     return (
-        per_genre.join(F.broadcast(year_totals), "year")
+        per_genre.where(F.col("genre_id").isNotNull())
         .select(
             "year", "genre", money("revenue").alias("revenue"),
             percent("revenue", "_year_total").alias("share_percent"),
