@@ -100,3 +100,21 @@ def test_loader_keeps_values_as_stored(spark):
     raw = spark.read.parquet(f"{data_dir('odd')}/store_customer.parquet")
     assert t.store_customer.count() == raw.count()
     assert t.store_customer.exceptAll(raw.select(*t.store_customer.columns)).count() == 0
+
+
+def test_ntile_matches_sql_semantics(spark):
+    from salescope.plans.customers import _ntile
+
+    def sql_ntile(p, n, k):
+        q, r = divmod(n, k)
+        sizes = [q + 1] * r + [q] * (k - r)
+        edge = 0
+        for tile, size in enumerate(sizes, start=1):
+            edge += size
+            if p <= edge:
+                return tile
+
+    cases = [(p, n) for n in range(1, 13) for p in range(1, n + 1)]
+    df = spark.createDataFrame(cases, "p long, n long")
+    got = [r[0] for r in df.select(_ntile("p", "n", 5)).collect()]
+    assert got == [sql_ntile(p, n, 5) for p, n in cases]
