@@ -81,7 +81,8 @@ def denormalized_sales_lines(t: SalesTables) -> DataFrame:
     )
 
 
-def sales_line_detail(t: SalesTables, limit: int = 10, first_look: int = 1000) -> DataFrame:
+def sales_line_detail(t: SalesTables, limit: int = 10, first_look: int = 1000,
+                      max_look: int = 1_000_000) -> DataFrame:
     """A preview of ``limit`` arbitrary denormalised sales lines for a person to read.
 
     Rather than joining every line, it takes a prefix of the line table (``first_look`` rows,
@@ -89,11 +90,14 @@ def sales_line_detail(t: SalesTables, limit: int = 10, first_look: int = 1000) -
     that prefix. The dimension rows it needs are picked by semi joins against the prefix's keys,
     whose broadcast is bounded by the prefix size. Each round is one small job; a round that
     covers the whole line table gives the exact answer, so fewer than ``limit`` rows then means
-    there are no more.
+    there are no more. Past ``max_look`` rows (almost every line orphaned) it falls back to the
+    fully distributed join, so no broadcast grows beyond that bound.
     """
     size = max(first_look, limit)
     total = None
     while True:
+        if size > max_look:
+            return denormalized_sales_lines(t).limit(limit)
         prefix = t.invoice_line.limit(size)
         invoice_keys = F.broadcast(prefix.select("invoice_id").distinct())
         track_keys = F.broadcast(prefix.select("track_id").distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import year_month, year_of
 from salescope.functions.money import line_revenue
-from salescope.operators.joins import join_splitting_hot_keys, left_join_skipping_nulls
+from salescope.operators.joins import broadcast_if_small, join_splitting_hot_keys, left_join_skipping_nulls
 from salescope.sources.tables import SalesTables
 
 
@@ -109,13 +109,13 @@ def product_dimension(t: SalesTables) -> DataFrame:
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
     with_album = left_join_skipping_nulls(tracks, albums, "album_id")
     with_artist = left_join_skipping_nulls(with_album, artists, "artist_id")
-    return with_artist.join(F.broadcast(genres), "genre_id", "left")
+    return with_artist.join(broadcast_if_small(genres), "genre_id", "left")
 
 
 def track_genres(t: SalesTables) -> DataFrame:
     """``track_id -> genre_id, genre`` for tracks whose genre exists (inner, genre broadcast)."""
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
-    return t.track.select("track_id", "genre_id").join(F.broadcast(genres), "genre_id")
+    return t.track.select("track_id", "genre_id").join(broadcast_if_small(genres), "genre_id")
 
 
 def track_sales(t: SalesTables) -> DataFrame:
