@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.calendar import year_of
 from salescope.functions.money import money, percent
 from salescope.operators.cumulative import abc_classified, abc_summary
 from salescope.operators.quality import reconcile
 from salescope.operators.ranking import top_k, top_n_per_group, with_ranks
-from salescope.plans.shared import customer_sales, lines_by, track_genres, track_sales, with_artist_names
+from salescope.plans.shared import customer_sales, dated_lines, lines_by, track_genres, track_sales, with_artist_names
 from salescope.plans.views import country_totals, month_totals, product_totals
 from salescope.sources.tables import SalesTables
 
@@ -65,10 +64,8 @@ def top_artists_per_genre(t: SalesTables, n: int = 2) -> DataFrame:
 
 def _year_track_sales(t: SalesTables) -> DataFrame:
     """Exact units and revenue per (invoice year, track_id) over lines with an existing invoice."""
-    per_invoice_track = lines_by(t.invoice_line, ["invoice_id", "track_id"])
-    dated = per_invoice_track.join(t.invoice.select("invoice_id", "invoice_date"), "invoice_id")
-    return dated.groupBy(year_of("invoice_date").alias("year"), "track_id").agg(
-        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
+    return dated_lines(t).groupBy("year", "track_id").agg(
+        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum("revenue").alias("revenue")
     )
 
 

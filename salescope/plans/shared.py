@@ -76,20 +76,33 @@ def invoice_countries(t: SalesTables) -> DataFrame:
     return join_splitting_hot_keys(header, customers, "customer_id", "inner")
 
 
+def dated_lines(t: SalesTables) -> DataFrame:
+    """Lines whose invoice exists, with invoice_id, track_id, quantity, revenue, invoice_date,
+    year_month and year.
+
+    Lines are joined to their invoice directly: (invoice, track) pairs are nearly unique, so
+    grouping by them first would cost a line-sized shuffle without shrinking the data. Callers
+    aggregate right after, by month or year and track, with map-side partial aggregation.
+    """
+    lines = t.invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue"))
+    header = t.invoice.select("invoice_id", "invoice_date")
+    return lines.join(header, "invoice_id").withColumns(
+        {"year_month": year_month("invoice_date"), "year": year_of("invoice_date")}
+    )
+
+
 def country_line_sales(t: SalesTables, keys: Sequence[str]) -> DataFrame:
     """Units and revenue per (country, *keys) over lines whose invoice and customer exist.
 
-    ``keys`` are line or invoice columns such as ``track_id`` or ``year_month``. Lines are first
-    combined per (invoice_id, *line keys), then given their invoice's country.
+    ``keys`` are line or invoice columns such as ``track_id`` or ``year_month``. Lines are joined
+    straight to their invoice's country (the invoice id is not skewed) and then aggregated.
     """
-    line_keys = [k for k in keys if k in t.invoice_line.columns]
-    per_invoice = lines_by(t.invoice_line, ["invoice_id", *line_keys])
-    located = per_invoice.join(invoice_countries(t), "invoice_id")
-    located = located.withColumn("year_month", year_month("invoice_date")).withColumn(
-        "year", year_of("invoice_date")
+    lines = t.invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue"))
+    located = lines.join(invoice_countries(t), "invoice_id").withColumns(
+        {"year_month": year_month("invoice_date"), "year": year_of("invoice_date")}
     )
     return located.groupBy("country", *keys).agg(
-        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
+        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum("revenue").alias("revenue")
     )
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.calendar import month_from_key, month_name, year_from_key, year_month, year_of
+from salescope.functions.calendar import month_from_key, month_name, year_from_key
 from salescope.functions.money import money, percent
 from salescope.operators.ranking import top_n_per_group
 from salescope.operators.series import seasonal_profile, with_growth, with_moving_average, with_running_total
-from salescope.plans.shared import lines_by, track_genres
+from salescope.plans.shared import dated_lines, track_genres
 from salescope.plans.views import month_totals
 from salescope.sources.tables import SalesTables
 
@@ -102,13 +102,9 @@ def best_and_worst_months(t: SalesTables) -> DataFrame:
 
 def _genre_month_totals(t: SalesTables) -> DataFrame:
     """Exact revenue per (genre name, year_month) over lines with an existing invoice, track and
-    genre. Lines are combined per (invoice, track), dated, then combined per (month, track) before
-    the track join, so the hit track reaches it as one row per month."""
-    per_invoice_track = lines_by(t.invoice_line, ["invoice_id", "track_id"])
-    dated = per_invoice_track.join(t.invoice.select("invoice_id", "invoice_date"), "invoice_id")
-    per_month_track = dated.groupBy(year_month("invoice_date").alias("year_month"), "track_id").agg(
-        F.sum("revenue").alias("revenue")
-    )
+    genre. Dated lines are combined per (month, track) before the track join, so the hit track
+    reaches it as one row per month."""
+    per_month_track = dated_lines(t).groupBy("year_month", "track_id").agg(F.sum("revenue").alias("revenue"))
     return (
         per_month_track.join(track_genres(t), "track_id")
         .groupBy("genre", "year_month")
@@ -134,11 +130,7 @@ def genre_share_by_year(t: SalesTables) -> DataFrame:
     missing), are summed per (year, genre), and the year total is a window over those rows, whose
     number is bounded by years times genres.
     """
-    per_invoice_track = lines_by(t.invoice_line, ["invoice_id", "track_id"])
-    dated = per_invoice_track.join(t.invoice.select("invoice_id", "invoice_date"), "invoice_id")
-    per_year_track = dated.groupBy(year_of("invoice_date").alias("year"), "track_id").agg(
-        F.sum("revenue").alias("revenue")
-    )
+    per_year_track = dated_lines(t).groupBy("year", "track_id").agg(F.sum("revenue").alias("revenue"))
     per_genre = (
         per_year_track.join(track_genres(t), "track_id", "left")
         .groupBy("year", "genre_id", "genre")

@@ -64,9 +64,9 @@ def test_clean_lines_keep_one_row_per_id_and_rerun_is_stable(spark, scratch):
 def test_quarantine_and_usable_parts_make_up_all_lines(spark, scratch):
     location = data_dir("odd")
     quarantine = jobs.quarantine_orphan_lines(spark, location, f"{scratch}/q")
-    from salescope.sources.versioned import VersionedTable
+    from salescope.plans.maintenance import usable_lines
 
-    usable = VersionedTable(spark, f"{scratch}/q/usable").read()
+    usable = usable_lines(spark, f"{scratch}/q")
     raw = spark.read.parquet(f"{location}/invoice_line.parquet")
     both = usable.unionByName(quarantine.drop("reason"))
     assert both.count() == raw.count()
