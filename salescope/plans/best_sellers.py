@@ -29,24 +29,32 @@ def top_tracks(t: SalesTables, k: int = 10) -> DataFrame:
     ).orderBy(*order)
 
 
-def _catalogue_sales(t: SalesTables) -> DataFrame:
-    """Per sold track with an existing track, album and artist (all inner joins)."""
-    per_track = lines_by(t.invoice_line, ["track_id"])
-    tracks = t.track.select("track_id", "album_id")
-    albums = t.album.select("album_id", F.col("title").alias("album_title"), "artist_id")
-    artists = t.artist.select("artist_id", F.col("name").alias("artist_name"))
-    return per_track.join(tracks, "track_id").join(albums, "album_id").join(artists, "artist_id")
+def _album_sales(t: SalesTables) -> DataFrame:
+    """Per album with sales whose album and artist exist: album_id, album_title, artist_id,
+    units_sold, distinct_tracks_sold, revenue.
 
-
-def top_albums(t: SalesTables, k: int = 10) -> DataFrame:
-    """The k albums with the highest revenue, with units and distinct tracks sold."""
-    per_album = _catalogue_sales(t).groupBy("album_id", "album_title", "artist_name").agg(
+    Lines are summed per track, tracks per album, and only then joined to the album and artist
+    tables, so those joins see one row per album instead of one per track.
+    """
+    per_track = lines_by(t.invoice_line, ["track_id"]).join(t.track.select("track_id", "album_id"), "track_id")
+    per_album = per_track.groupBy("album_id").agg(
         F.sum("units_sold").alias("units_sold"),
         F.count(F.lit(1)).alias("distinct_tracks_sold"),
         F.sum("revenue").alias("revenue"),
     )
+    albums = t.album.select("album_id", F.col("title").alias("album_title"), "artist_id")
+    return per_album.join(albums, "album_id").join(t.artist.select("artist_id"), "artist_id", "left_semi")
+
+
+def _artist_names(df: DataFrame, t: SalesTables) -> DataFrame:
+    return df.join(t.artist.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
+
+
+def top_albums(t: SalesTables, k: int = 10) -> DataFrame:
+    """The k albums with the highest revenue, with units and distinct tracks sold."""
     order = [F.desc_nulls_last("revenue"), F.asc("album_id")]
-    return top_k(per_album, order, k).select(
+    best = _artist_names(top_k(_album_sales(t), order, k), t)
+    return best.select(
         "album_id", "album_title", "artist_name", "units_sold", "distinct_tracks_sold",
         money("revenue").alias("revenue"),
     ).orderBy(*order)
@@ -54,11 +62,12 @@ def top_albums(t: SalesTables, k: int = 10) -> DataFrame:
 
 def top_artists(t: SalesTables, k: int = 10) -> DataFrame:
     """The k artists (by id, so namesakes stay apart) with the highest revenue."""
-    per_artist = _catalogue_sales(t).groupBy("artist_id", "artist_name").agg(
+    per_artist = _album_sales(t).groupBy("artist_id").agg(
         F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
     )
     order = [F.desc_nulls_last("revenue"), F.asc("artist_id")]
-    return top_k(per_artist, order, k).select(
+    best = _artist_names(top_k(per_artist, order, k), t)
+    return best.select(
         "artist_id", "artist_name", "units_sold", money("revenue").alias("revenue")
     ).orderBy(*order)
 
@@ -127,10 +136,16 @@ def never_sold_tracks(t: SalesTables, limit: int = 20) -> DataFrame:
 
 
 def top_customers(t: SalesTables, k: int = 10) -> DataFrame:
-    """The k customers with the highest revenue, with name and country as stored."""
-    per_customer = customer_sales(t, ("first_name", "last_name", "country"))
+    """The k customers with the highest revenue, with name and country as stored.
+
+    Customers are ranked on their totals (existence checked by id); names and country are looked
+    up for the k kept rows only.
+    """
     order = [F.desc_nulls_last("revenue"), F.asc("customer_id")]
-    return top_k(per_customer, order, k).select(
+    best = top_k(customer_sales(t, ()), order, k).join(
+        t.store_customer.select("customer_id", "first_name", "last_name", "country"), "customer_id"
+    )
+    return best.select(
         "customer_id", "first_name", "last_name", "country", money("revenue").alias("revenue")
     ).orderBy(*order)
 
