@@ -233,3 +233,25 @@ def test_partition_count_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_last_cumulative_share_is_one_hundred(spark):
+    from salescope import jobs
+    from tests.oracle import data_dir
+
+    rows_ = jobs.country_revenue_share(spark, data_dir("odd")).collect()
+    assert rows_[-1]["cumulative_share_percent"] == 100.0
+
+
+def test_rollups_agree_on_clean_data(spark):
+    # Made-up store where every reference exists and every track has a genre.
+    t = tables(
+        spark,
+        store_customer=[customer(1, "Chile"), customer(2, "India")],
+        invoice=[invoice(1, 1, ts(2020, 1), 3), invoice(2, 2, ts(2020, 2), 4.5)],
+        invoice_line=[line(1, 1, 1, 1, 3), line(2, 2, 2, 1.5, 3)],
+        track=[track(1, "a", genre_id=1), track(2, "b", genre_id=2)],
+        genre=default_genres(),
+    )
+    row = rankings.revenue_reconciliation(t).first()
+    assert row["invoice_total"] == row["by_country"] == row["by_month"] == row["by_product"] == row["by_genre"] == 7.5
