@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.money import line_revenue, money
-from salescope.operators.joins import join_splitting_hot_keys
 from salescope.operators.quality import column_null_counts as null_counts_of
 from salescope.operators.quality import duplicate_counts, orphan_counts, row_count, union_all
-from salescope.plans.shared import invoice_countries, product_dimension
+from salescope.plans.shared import invoice_countries, join_lines, product_dimension
 from salescope.sources.tables import SalesTables
 
 # How the store names each table in its own reports.
@@ -68,13 +67,13 @@ def denormalized_sales_lines(t: SalesTables) -> DataFrame:
     """One wide row per line whose invoice, customer and track exist; album, artist and genre
     are optional.
 
-    Lines join their invoice on ``invoice_id`` (not skewed) and the product on ``track_id``,
-    where hot tracks are split off and joined against a broadcast of their own product rows.
+    Lines join their invoice on ``invoice_id`` and the product on ``track_id``; on both keys hot
+    values are split off and joined against a broadcast of their own dimension rows.
     """
     lines = t.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
-    located = lines.join(invoice_countries(t).select("invoice_id", "invoice_date", "country"), "invoice_id")
+    located = join_lines(t, lines, invoice_countries(t).select("invoice_id", "invoice_date", "country"), "invoice_id")
     products = product_dimension(t).select("track_id", "track_name", "album_title", "artist_name", "genre")
-    wide = join_splitting_hot_keys(located, products, "track_id", "inner")
+    wide = join_lines(t, located, products, "track_id")
     return wide.select(
         "invoice_id", "invoice_date", "country", "track_name", "album_title", "artist_name", "genre",
         "unit_price", "quantity",
@@ -206,7 +205,7 @@ def price_mismatch_lines(t: SalesTables) -> DataFrame:
     Lines of hot tracks are joined against a broadcast of just those tracks' prices.
     """
     catalogue = t.track.select("track_id", F.col("unit_price").alias("catalog_price"))
-    priced = join_splitting_hot_keys(t.invoice_line, catalogue, "track_id", "inner")
+    priced = join_lines(t, t.invoice_line, catalogue, "track_id")
     differing = priced.where(
         F.col("unit_price").isNotNull() & F.col("catalog_price").isNotNull()
         & (F.col("unit_price") != F.col("catalog_price"))
@@ -247,11 +246,11 @@ def duplicate_key_counts(t: SalesTables) -> DataFrame:
 def invoice_total_mismatches(t: SalesTables) -> DataFrame:
     """Invoices whose stated total differs from the revenue of their own lines.
 
-    Each invoice_line_id counts once (repeats are reload copies). Lines are partitioned by
-    invoice once; removing copies and summing per invoice then need no further shuffle.
+    Each invoice_line_id counts once (repeats are reload copies). Copies are combined map-side
+    by grouping on (invoice, line id), then lines map-side per invoice, so even an invoice
+    holding a large share of all lines reaches the join with ``invoice`` as one row.
     """
-    lines = t.invoice_line.repartition("invoice_id")
-    distinct_lines = lines.groupBy("invoice_id", "invoice_line_id").agg(
+    distinct_lines = t.invoice_line.groupBy("invoice_id", "invoice_line_id").agg(
         F.max(line_revenue()).alias("_revenue")
     )
     per_invoice = distinct_lines.groupBy("invoice_id").agg(F.sum("_revenue").alias("_revenue"))
@@ -263,4 +262,3 @@ def invoice_total_mismatches(t: SalesTables) -> DataFrame:
         "invoice_id", "total", "line_revenue",
         (F.col("total") - F.col("line_revenue")).cast("decimal(18,2)").alias("difference"),
     )
-

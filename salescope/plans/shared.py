@@ -20,9 +20,26 @@ from pyspark.sql import functions as F
 from salescope.functions.calendar import year_month, year_of
 from salescope.functions.money import line_revenue
 from salescope.operators.joins import broadcast_if_small, join_splitting_hot_keys, left_join_skipping_nulls
+from salescope.operators.sketches import hot_keys
 from salescope.sources.tables import SalesTables
 
 
+def hot_line_keys(t: SalesTables, column: str) -> list[int]:
+    """Hot values of an invoice-line key column (``invoice_id`` or ``track_id``), found once per
+    ``SalesTables`` and reused by every join of the lines on that column."""
+    memo = f"hot:invoice_line.{column}"
+    if memo not in t.shared:
+        t.shared[memo] = hot_keys(t.invoice_line, column)
+    return t.shared[memo]
+
+
+def join_lines(t: SalesTables, lines: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join (a projection of) the invoice lines to a dimension with unique ``key``, splitting off
+    hot keys so that an invoice or track holding a large share of all lines is joined against a
+    broadcast of its own dimension row instead of landing in one task."""
+    return join_splitting_hot_keys(lines, dim, key, how, hot=hot_line_keys(t, key))
+
+
 def lines_by(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Units and exact revenue of invoice lines per ``keys`` (repeats included)."""
     return lines.groupBy(*keys).agg(
@@ -80,13 +97,14 @@ def dated_lines(t: SalesTables) -> DataFrame:
     """Lines whose invoice exists, with invoice_id, track_id, quantity, revenue, invoice_date,
     year_month and year.
 
-    Lines are joined to their invoice directly: (invoice, track) pairs are nearly unique, so
-    grouping by them first would cost a line-sized shuffle without shrinking the data. Callers
-    aggregate right after, by month or year and track, with map-side partial aggregation.
+    Lines are joined to their invoice directly (hot invoices split off): (invoice, track) pairs
+    are nearly unique, so grouping by them first would cost a line-sized shuffle without
+    shrinking the data. Callers aggregate right after, by month or year and track, with map-side
+    partial aggregation.
     """
     lines = t.invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue"))
     header = t.invoice.select("invoice_id", "invoice_date")
-    return lines.join(header, "invoice_id").withColumns(
+    return join_lines(t, lines, header, "invoice_id").withColumns(
         {"year_month": year_month("invoice_date"), "year": year_of("invoice_date")}
     )
 
@@ -95,10 +113,10 @@ def country_line_sales(t: SalesTables, keys: Sequence[str]) -> DataFrame:
     """Units and revenue per (country, *keys) over lines whose invoice and customer exist.
 
     ``keys`` are line or invoice columns such as ``track_id`` or ``year_month``. Lines are joined
-    straight to their invoice's country (the invoice id is not skewed) and then aggregated.
+    straight to their invoice's country (hot invoices split off) and then aggregated.
     """
     lines = t.invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue"))
-    located = lines.join(invoice_countries(t), "invoice_id").withColumns(
+    located = join_lines(t, lines, invoice_countries(t), "invoice_id").withColumns(
         {"year_month": year_month("invoice_date"), "year": year_of("invoice_date")}
     )
     return located.groupBy("country", *keys).agg(
