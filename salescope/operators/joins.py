@@ -2,9 +2,10 @@
 
 Invoice lines are heavily skewed on ``track_id`` (one hit track can hold a tenth of all lines),
 and invoices on ``customer_id`` (a reseller). A plain shuffle join sends every row of a hot key to
-one task. ``join_splitting_hot_keys`` finds the hot keys with a small Misra-Gries pass, joins the
-rows of those keys against a broadcast of just their dimension rows (at most ``2 / fraction``
-rows, a bound that does not grow with the data), and joins the rest with a normal shuffle join.
+one task. ``join_splitting_hot_keys`` finds the hot keys from a small sample, joins the rows of
+those keys against a broadcast of just their dimension rows (at most
+``2 / fraction`` rows, a bound that does not grow with the data), and joins the rest with a
+normal shuffle join.
 
 Rows whose key is null can never match; they skip the join altogether instead of all landing in
 the task that owns the null hash.
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.sketches import hot_keys as find_hot_keys
+from salescope.operators.sketches import hot_keys
 
 
 def _null_extended(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -33,17 +34,18 @@ def join_splitting_hot_keys(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: Sequence[int] | DataFrame | None = None,
     fraction: float = 0.01,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` for ``how`` in inner, left, left_semi, left_anti.
 
-    ``dim`` must have unique ``key`` values. ``hot`` lists the hot keys; when omitted they are
-    found from ``fact`` (values that may hold ``fraction`` of its rows).
+    ``dim`` must have unique ``key`` values. ``hot`` gives the hot keys, as a list (inlined as
+    filters that reach the scans) or as a one-column DataFrame of at most a few hundred values
+    (broadcast inside the same query). When omitted they are collected from a sample of ``fact``
+    with ``hot_keys``: one small job, at most ``2 / fraction`` values.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = list(find_hot_keys(fact, key, fraction) if hot is None else hot)
     k = F.col(key)
 
     null_rows = fact.where(k.isNull())
@@ -55,13 +57,24 @@ def join_splitting_hot_keys(
         passthrough = None
     keyed = fact.where(k.isNotNull())
 
-    if hot:
-        is_hot = k.isin(*hot)
-        hot_part = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-        cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), key, how)
-        joined = hot_part.unionByName(cold_part)
+    if hot is None:
+        hot = hot_keys(fact, key, fraction)
+    if isinstance(hot, (list, tuple)):
+        if hot:
+            is_hot = k.isin(*hot)
+            hot_part = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+            cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), key, how)
+            joined = hot_part.unionByName(cold_part)
+        else:
+            joined = keyed.join(dim, key, how)
     else:
-        joined = keyed.join(dim, key, how)
+        hot_set = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+        marked = keyed.join(hot_set, key, "left")
+        hot_dim = F.broadcast(dim.join(hot_set.select(key), key, "left_semi"))
+        cold_dim = dim.join(hot_set.select(key), key, "left_anti")
+        hot_part = marked.where(F.col("_hot")).drop("_hot").join(hot_dim, key, how)
+        cold_part = marked.where(F.col("_hot").isNull()).drop("_hot").join(cold_dim, key, how)
+        joined = hot_part.unionByName(cold_part)
     return joined if passthrough is None else joined.unionByName(passthrough)
 
 

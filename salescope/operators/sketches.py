@@ -1,6 +1,6 @@
 """Small-memory summaries for very large inputs.
 
-* ``hot_keys``: a cheap sampled list of the most frequent join keys, for skew-aware joins.
+* ``hot_key_frame``: a cheap sampled set of the most frequent join keys, for skew-aware joins.
 * ``heavy_hitters``: mergeable Misra-Gries counters. Each task summarises its partition with at
   most ``capacity`` counters (pandas inside the task, fed by Arrow batches); the summaries are then
   summed per key by an ordinary aggregation, so only ``capacity`` rows per task are shuffled,
@@ -62,20 +62,25 @@ def frequent_values(df: DataFrame, key: str, phi: float, eps: float) -> DataFram
     return found.where(keep).select(key, F.col("est").alias("est"))
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, sample: float = 0.02, seed: int = 17) -> list[int]:
-    """Values of a bigint ``key`` that hold about ``fraction`` of the rows or more.
+def hot_key_frame(df: DataFrame, key: str, fraction: float = 0.01, sample: float = 0.02, seed: int = 17) -> DataFrame:
+    """A one-column DataFrame of the values of ``key`` that hold about ``fraction`` of the rows
+    or more, as a lazy sub-plan (no job runs until the query that uses it does).
 
-    Counts a Bernoulli sample of the key column (JVM-side, partially aggregated) and keeps the
-    values whose sampled share is at least ``fraction / 2``, so the list holds at most
-    ``2 / fraction`` values and can be broadcast or inlined whatever the input size. The sample
-    only steers load balance: joins that use the list are exact whichever keys it holds.
+    It counts a Bernoulli sample of the key column (JVM-side, partially aggregated) and keeps the
+    values whose sampled share is at least ``fraction / 2``. Those counts add up to the sample
+    size, so at most ``2 / fraction`` values qualify: the frame can be broadcast whatever the
+    input size. The sample only steers load balance; joins that use the frame are exact
+    whichever keys it holds.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     total = counts.agg(F.sum("_c").alias("_n"))
-    hot = counts.crossJoin(total).where(F.col("_c") * F.lit(2) >= F.col("_n") * F.lit(fraction))
-    rows = hot.orderBy(F.desc("_c")).limit(math.ceil(2 / fraction)).select(key).collect()
-    return sorted(r[0] for r in rows)
+    return counts.crossJoin(F.broadcast(total)).where(F.col("_c") * F.lit(2) >= F.col("_n") * F.lit(fraction)).select(key)
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, sample: float = 0.02, seed: int = 17) -> list[int]:
+    """The values of ``hot_key_frame`` collected as a list (at most ``2 / fraction`` values)."""
+    return sorted(r[0] for r in hot_key_frame(df, key, fraction, sample, seed).collect())
 
 
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:

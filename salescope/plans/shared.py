@@ -25,8 +25,9 @@ from salescope.sources.tables import SalesTables
 
 
 def hot_line_keys(t: SalesTables, column: str) -> list[int]:
-    """Hot values of an invoice-line key column (``invoice_id`` or ``track_id``), found once per
-    ``SalesTables`` and reused by every join of the lines on that column."""
+    """Hot values of an invoice-line key column (``invoice_id`` or ``track_id``): at most a few
+    hundred values, found by one sampled pass over that column, once per ``SalesTables``, and
+    reused by every join of the lines on that column."""
     memo = f"hot:invoice_line.{column}"
     if memo not in t.shared:
         t.shared[memo] = hot_keys(t.invoice_line, column)

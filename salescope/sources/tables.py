@@ -150,26 +150,43 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[col.name for col in declared.fields])
 
 
+# Tables already checked in this process: (path, format) -> fingerprint of the checked version.
+_CHECKED: dict[tuple[str, str], str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str | None:
+    """Modification time and length of ``path`` on its file system, or None if it is missing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    return f"{status.getModificationTime()}:{status.getLen()}"
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one store table and conform it to its declared schema.
 
-    Self-describing formats (Parquet, ORC) are read with their stored schema and then checked, so a
-    mistyped column is reported instead of being silently cast. Text formats are read with the
-    declared schema.
+    Self-describing formats (Parquet, ORC) are first read with their stored schema and checked,
+    so a mistyped column is reported instead of being silently cast; text formats are read with
+    the declared schema. A table version already checked in this process (same path, modification
+    time and length) is read directly with the declared schema, which skips Spark's schema
+    inference job.
     """
     path = table_path(location, name, fmt)
+    fingerprint = _fingerprint(spark, path)
+    if fingerprint is None:
+        raise TableSchemaError(f"table {name}: not found at {path}")
+    declared = TABLE_SCHEMAS[name]
     reader = spark.read.format(fmt)
-    if fmt not in ("parquet", "orc"):
-        reader = reader.schema(TABLE_SCHEMAS[name])
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-    try:
-        df = reader.load(path)
-    except Exception as exc:  # the analyzer reports a missing path as an AnalysisException
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise TableSchemaError(f"table {name}: not found at {path}") from exc
-        raise
-    return conform(df, name)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    if fmt not in ("parquet", "orc") or _CHECKED.get((path, fmt)) == fingerprint:
+        return reader.schema(declared).load(path)
+    df = conform(reader.load(path), name)
+    _CHECKED[(path, fmt)] = fingerprint
+    return df
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> SalesTables:

@@ -78,9 +78,11 @@ def test_split_join_matches_plain_join(spark):
     fact = spark.createDataFrame([(i, 1 if i % 3 else (None if i % 7 == 0 else i % 11)) for i in range(300)], "id long, k long")
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(0, 9)], "k long, name string")
     for how in ("inner", "left", "left_anti", "left_semi"):
-        got = sorted(tuple(r) for r in join_splitting_hot_keys(fact, dim, "k", how, fraction=0.2).select(*sorted(fact.join(dim, "k", how).columns)).collect())
-        want = sorted(tuple(r) for r in fact.join(dim, "k", how).select(*sorted(fact.join(dim, "k", how).columns)).collect())
-        assert got == want, how
+        cols = sorted(fact.join(dim, "k", how).columns)
+        want = sorted(tuple(r) for r in fact.join(dim, "k", how).select(*cols).collect())
+        for hot in (None, [1], [1, 5, 99], []):
+            joined = join_splitting_hot_keys(fact, dim, "k", how, hot=hot, fraction=0.2)
+            assert sorted(tuple(r) for r in joined.select(*cols).collect()) == want, (how, hot)
 
 
 def test_loader_rejects_missing_and_mistyped_tables(spark, scratch):
