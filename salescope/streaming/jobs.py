@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.money import money
 from salescope.jobs import work_folder
@@ -25,24 +26,56 @@ from salescope.streaming.live_views import (
 from salescope.streaming.upsert import MonthlySalesStore
 
 LINE_FILES = "invoice_line*.parquet"
-
-
-def _run(spark: SparkSession, updates: DataFrame, out: str, keys: list[str], enrich=None,
-         name: str | None = None) -> VersionedTable:
+REVENUE = T.DecimalType(38, 2)
+
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("year_month", T.StringType()), T.StructField("n_invoices", T.LongType()),
+    T.StructField("units_sold", T.LongType()), T.StructField("revenue", REVENUE),
+])
+COUNTRY_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("n_customers", T.LongType()),
+    T.StructField("n_invoices", T.LongType()), T.StructField("revenue", REVENUE),
+])
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("track_id", T.LongType()), T.StructField("track_name", T.StringType()),
+    T.StructField("artist_name", T.StringType()), T.StructField("genre", T.StringType()),
+    T.StructField("units_sold", T.LongType()), T.StructField("revenue", REVENUE),
+])
+
+
+def line_source(spark: SparkSession, location: str) -> tuple[str, str | None]:
+    """Where the invoice-line files of a table folder are, as (folder, file-name filter).
+
+    ``<location>/invoice_line.parquet`` may be one file (the folder is watched for that name) or
+    a folder of part files (watched as a whole, so new part files are picked up).
+    """
+    path = f"{location.rstrip('/')}/invoice_line.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return location, LINE_FILES
+
+
+def _run(spark: SparkSession, updates: DataFrame, out: str, keys: list[str], schema: T.StructType,
+         enrich=None, name: str | None = None) -> DataFrame:
+    """Run the stream until everything available is processed; return the maintained table
+    (empty, with ``schema``, if no line has arrived yet)."""
     table = VersionedTable(spark, f"{out.rstrip('/')}/table")
     query = start_view_stream(updates, table, keys, f"{out.rstrip('/')}/_checkpoint", enrich, True, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return table
+    return table.read(schema)
 
 
 def run_monthly_sales_stream(spark: SparkSession, t: SalesTables, source: str, out: str,
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the monthly sales table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, monthly_sales_updates(lines, t), out, ["year_month"])
-    return table.read().select(
+    table = _run(spark, monthly_sales_updates(lines, t), out, ["year_month"], MONTHLY_SCHEMA)
+    return table.select(
         "year_month", "n_invoices", "units_sold", money("revenue").alias("revenue")
     ).orderBy("year_month")
 
@@ -51,8 +84,8 @@ def run_country_sales_stream(spark: SparkSession, t: SalesTables, source: str, o
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the sales-by-country table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, country_sales_updates(lines, t), out, ["country"])
-    return table.read().select(
+    table = _run(spark, country_sales_updates(lines, t), out, ["country"], COUNTRY_SCHEMA)
+    return table.select(
         "country", "n_customers", "n_invoices", money("revenue").alias("revenue")
     ).orderBy(F.desc("revenue"), F.asc_nulls_first("country"))
 
@@ -61,25 +94,28 @@ def run_product_sales_stream(spark: SparkSession, t: SalesTables, source: str, o
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the product sales table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, product_sales_updates(lines), out, ["track_id"], product_enricher(t))
-    return table.read().select(
+    table = _run(spark, product_sales_updates(lines), out, ["track_id"], PRODUCT_SCHEMA, product_enricher(t))
+    return table.select(
         "track_id", "track_name", "artist_name", "genre", "units_sold", money("revenue").alias("revenue")
     )
 
 
 def monthly_sales_stream(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     target = out or work_folder(spark, "monthly-sales-stream")
-    return run_monthly_sales_stream(spark, load_tables(spark, location), location, target)
+    source, file_glob = line_source(spark, location)
+    return run_monthly_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
 
 
 def country_sales_stream(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     target = out or work_folder(spark, "country-sales-stream")
-    return run_country_sales_stream(spark, load_tables(spark, location), location, target)
+    source, file_glob = line_source(spark, location)
+    return run_country_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
 
 
 def product_sales_stream(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     target = out or work_folder(spark, "product-sales-stream")
-    return run_product_sales_stream(spark, load_tables(spark, location), location, target)
+    source, file_glob = line_source(spark, location)
+    return run_product_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
 
 
 def merge_monthly_batch(spark: SparkSession, store: str, batch: int, invoices: DataFrame, lines: DataFrame) -> bool:
