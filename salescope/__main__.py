@@ -12,6 +12,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from salescope import jobs
+from salescope.session import configure_for_scale
 from salescope.streaming import jobs as stream_jobs
 
 
@@ -34,6 +35,7 @@ def main() -> None:
     run.add_argument("tables")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=50)
+    run.add_argument("--tune", action="store_true", help="size partitions and state for the input")
     args = parser.parse_args()
 
     catalogue = available()
@@ -43,6 +45,8 @@ def main() -> None:
         return
     fn = catalogue[args.job]
     spark = SparkSession.builder.appName(f"salescope-{args.job}").getOrCreate()
+    if args.tune:
+        configure_for_scale(spark, args.tables)
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     fn(spark, args.tables, **kwargs).show(args.show, truncate=False)
 

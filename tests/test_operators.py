@@ -120,3 +120,19 @@ def test_ntile_matches_sql_semantics(spark):
     df = spark.createDataFrame(cases, "p long, n long")
     got = [r[0] for r in df.select(_ntile("p", "n", 5)).collect()]
     assert got == [sql_ntile(p, n, 5) for p, n in cases]
+
+
+def test_scale_settings_grow_with_input_and_stay_bounded():
+    from salescope.session import scale_settings
+
+    small, large, huge = (scale_settings(n) for n in (10**6, 10**13, 10**17))
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert 200 < int(large["spark.sql.shuffle.partitions"]) <= 100_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_table_bytes_measures_the_store(spark):
+    from salescope.session import table_bytes
+
+    assert table_bytes(spark, data_dir("sf0.001")) > 0
