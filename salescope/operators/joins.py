@@ -78,24 +78,6 @@ def join_splitting_hot_keys(
     return joined if passthrough is None else joined.unionByName(passthrough)
 
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast if its estimated size is at most ``max_bytes``, else unchanged.
-
-    Used for lookup tables expected to stay small (genres, media types, employees): if one ever
-    grows past the bound, the join falls back to a shuffle join instead of failing a broadcast.
-    """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
-
-
 def left_join_skipping_nulls(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left join on ``key`` where rows with a null key bypass the join (they cannot match)."""
     k = F.col(key)

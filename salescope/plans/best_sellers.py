@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.money import money, percent
-from salescope.operators.joins import broadcast_if_small
 from salescope.operators.ranking import top_k, with_ranks
 from salescope.plans.shared import customer_sales, lines_by, track_sales, with_artist_names
 from salescope.sources.tables import SalesTables
@@ -91,7 +90,7 @@ def revenue_by_genre(t: SalesTables) -> DataFrame:
     with_total = per_genre_id.withColumn("_all", F.sum("revenue").over(Window.partitionBy()))
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
     return (
-        with_total.join(broadcast_if_small(genres), "genre_id")
+        with_total.join(genres, "genre_id")
         .select(
             "genre_id", "genre", "units_sold", money("revenue").alias("revenue"),
             percent("revenue", "_all").alias("revenue_share_percent"),
@@ -107,7 +106,7 @@ def revenue_by_media_type(t: SalesTables) -> DataFrame:
     media = t.media_type.select("media_type_id", F.col("name").alias("media_type"))
     per_media = (
         per_track.join(t.track.select("track_id", "media_type_id"), "track_id")
-        .join(broadcast_if_small(media), "media_type_id")
+        .join(media, "media_type_id")
         .groupBy("media_type_id", "media_type")
         .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"))
     )
@@ -129,7 +128,7 @@ def never_sold_tracks(t: SalesTables, limit: int = 20) -> DataFrame:
     unsold = (
         t.track.select("track_id", F.col("name").alias("track_name"), "genre_id")
         .join(sold, "track_id", "left_anti")
-        .join(broadcast_if_small(genres), "genre_id", "left")
+        .join(genres, "genre_id", "left")
     )
     order = [F.asc_nulls_first("genre"), F.asc("track_name"), F.asc("track_id")]
     return top_k(unsold, order, limit).select("track_id", "track_name", "genre").orderBy(*order)
@@ -153,15 +152,15 @@ def top_customers(t: SalesTables, k: int = 10) -> DataFrame:
 def revenue_by_support_rep(t: SalesTables) -> DataFrame:
     """Customers, invoices and revenue handled by each sales-support employee.
 
-    Customers with a null or unknown support rep drop out. The employee table is small and fixed,
-    so it is broadcast.
+    Customers with a null or unknown support rep drop out. The employee table is small, so the
+    optimizer broadcasts it under its size threshold.
     """
     per_customer = customer_sales(t, ("support_rep_id",))
     employees = t.employee.select(
         F.col("employee_id").alias("support_rep_id"), "employee_id", "first_name", "last_name"
     )
     per_rep = (
-        per_customer.join(broadcast_if_small(employees), "support_rep_id")
+        per_customer.join(employees, "support_rep_id")
         .groupBy("employee_id", "first_name", "last_name")
         .agg(
             F.count(F.lit(1)).alias("n_customers"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from salescope.functions.calendar import month_from_key, year_from_key
 from salescope.functions.money import money, percent
 from salescope.operators.cumulative import with_global_running_sum
-from salescope.operators.joins import broadcast_if_small
 from salescope.operators.series import with_growth
 from salescope.plans.shared import customer_sales, invoice_sales
 from salescope.sources.tables import SalesTables
@@ -48,7 +47,7 @@ def cohort_retention(t: SalesTables) -> DataFrame:
         "cohort_month", F.col("active_customers").alias("cohort_size")
     )
     return (
-        per_offset.join(broadcast_if_small(sizes), "cohort_month")
+        per_offset.join(sizes, "cohort_month")
         .select(
             "cohort_month", "months_since_first", "active_customers", "cohort_size",
             percent("active_customers", "cohort_size").alias("retention_percent"),
@@ -69,7 +68,7 @@ def support_rep_monthly_sales(t: SalesTables) -> DataFrame:
     )
     per_rep = (
         per_customer_month.join(reps, "customer_id")
-        .join(broadcast_if_small(employees), "support_rep_id")
+        .join(employees, "support_rep_id")
         .groupBy("employee_id", "first_name", "last_name", "year_month")
         .agg(
             F.count(F.lit(1)).alias("n_customers"),

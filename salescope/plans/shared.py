@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import year_month, year_of
 from salescope.functions.money import line_revenue
-from salescope.operators.joins import broadcast_if_small, join_splitting_hot_keys, left_join_skipping_nulls
+from salescope.operators.joins import join_splitting_hot_keys, left_join_skipping_nulls
 from salescope.operators.sketches import hot_keys
 from salescope.sources.tables import SalesTables
 
@@ -130,8 +130,9 @@ def product_dimension(t: SalesTables) -> DataFrame:
     album_title, artist_name and genre; album, artist and genre columns are null when the id is
     null or dangles.
 
-    Genre is a fixed 24-row table and is broadcast; album and artist grow with the catalogue and
-    are left to the optimizer (adaptive execution broadcasts them when they are small at run time).
+    No join here carries a broadcast hint: the optimizer broadcasts a side only when its estimated
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` (the small genre table always is), and
+    adaptive execution re-checks album and artist, which grow with the catalogue, at run time.
     """
     tracks = t.track.select(
         "track_id", F.col("name").alias("track_name"), "album_id", "genre_id", "media_type_id"
@@ -141,13 +142,13 @@ def product_dimension(t: SalesTables) -> DataFrame:
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
     with_album = left_join_skipping_nulls(tracks, albums, "album_id")
     with_artist = left_join_skipping_nulls(with_album, artists, "artist_id")
-    return with_artist.join(broadcast_if_small(genres), "genre_id", "left")
+    return with_artist.join(genres, "genre_id", "left")
 
 
 def track_genres(t: SalesTables) -> DataFrame:
-    """``track_id -> genre_id, genre`` for tracks whose genre exists (inner, genre broadcast)."""
+    """``track_id -> genre_id, genre`` for tracks whose genre exists (inner join)."""
     genres = t.genre.select("genre_id", F.col("name").alias("genre"))
-    return t.track.select("track_id", "genre_id").join(broadcast_if_small(genres), "genre_id")
+    return t.track.select("track_id", "genre_id").join(genres, "genre_id")
 
 
 def track_sales(t: SalesTables) -> DataFrame:
