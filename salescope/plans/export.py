@@ -5,6 +5,7 @@ batch run that loads the tables, builds the shared views once and writes the cho
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,23 +87,31 @@ def write_report_csv(report: DataFrame, folder: str) -> DataFrame:
 
 
 def export_reports(
-    spark: SparkSession, location: str, out: str, keys: Sequence[str] = DEFAULT_EXPORT, fmt: str = "parquet"
+    spark: SparkSession, location: str, out: str, keys: Sequence[str] = DEFAULT_EXPORT, fmt: str = "parquet",
+    parallel: int = 4,
 ) -> DataFrame:
     """Whole batch run: load, build the shared views once, write each chosen report as CSV.
 
-    Each report goes to ``out/<topic>/<key>``. Unchosen reports are not computed. Returns one row
-    per written report with its topic folder and row count (counted from what was written).
+    Each report goes to ``out/<topic>/<key>``. Unchosen reports are not computed. The shared
+    views are materialised first; the reports then run as up to ``parallel`` concurrent Spark
+    jobs, which keeps the cluster busy while small reports finish. Returns one row per written
+    report with its topic folder and row count (counted from what was written).
     """
     unknown = [k for k in keys if k not in REPORTS]
     if unknown:
         raise KeyError(f"unknown report keys: {unknown}")
     tables = views.prepare(load_tables(spark, location, fmt))
-    rows = []
+
+    def run(key: str) -> tuple[str, str, int]:
+        topic, build = REPORTS[key]
+        written = write_report_csv(build(tables), report_folder(out, key))
+        return key, topic, written.count()
+
     try:
-        for key in keys:
-            topic, build = REPORTS[key]
-            written = write_report_csv(build(tables), report_folder(out, key))
-            rows.append((key, topic, written.count()))
+        for shared in tables.shared.values():
+            shared.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            rows = list(pool.map(run, keys))
     finally:
         views.release(tables)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)

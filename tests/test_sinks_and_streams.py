@@ -146,3 +146,16 @@ def test_upsert_store_tracks_monthly_sales_through_any_delivery_order(spark, scr
         )
         assert sorted(store.monthly_sales().collect()) == sorted(views.monthly_sales(so_far).collect())
     assert store.merged_batches() == {0, 1, 2}
+
+
+def test_stream_sink_is_exactly_once_per_batch(spark, scratch):
+    from salescope.sources.versioned import VersionedTable
+    from salescope.streaming.live_views import upsert_sink
+
+    table = VersionedTable(spark, f"{scratch}/sink")
+    write = upsert_sink(table, ["k"])
+    first = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v long")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a failure before Spark logged it
+    write(spark.createDataFrame([(None, 5)], "k string, v long"), 1)
+    assert sorted(table.read().collect(), key=str) == sorted([(None, 5), ("a", 2)], key=str)
