@@ -136,3 +136,14 @@ def test_table_bytes_measures_the_store(spark):
     from salescope.session import table_bytes
 
     assert table_bytes(spark, data_dir("sf0.001")) > 0
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json"])
+def test_loader_reads_other_formats(spark, scratch, fmt):
+    from salescope.plans import views
+
+    source = load_tables(spark, data_dir("sf0.001"))
+    for name, df in source.items():
+        df.write.format(fmt).save(f"{scratch}/{name}.{fmt}")
+    loaded = load_tables(spark, scratch, fmt)
+    assert sorted(views.monthly_sales(loaded).collect()) == sorted(views.monthly_sales(source).collect())
