@@ -125,8 +125,12 @@ class MonthlySalesStore:
             F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
         )
         all_known = known.unionByName(delivered)
-        matched = pool.join(all_known, "invoice_id")
-        still_pending = pool.join(all_known, "invoice_id", "left_anti")
+        # One left join sorts the pool into lines that can count now and lines still waiting;
+        # it is persisted for the duration of the merge (it is batch-sized) so the writes below
+        # do not repeat it.
+        placed = pool.join(all_known, "invoice_id", "left").persist()
+        matched = placed.where(F.col("year_month").isNotNull())
+        still_pending = placed.where(F.col("year_month").isNull()).drop("year_month")
         first_counted = matched.select("invoice_id").join(counted, "invoice_id", "left_anti")
 
         delta = (
@@ -147,10 +151,13 @@ class MonthlySalesStore:
 
         token = f"{batch:012d}-{uuid.uuid4().hex}"
         folders = {name: f"{self.path}/{name}/merge={token}" for name in ("monthly", "pending", "invoices", "counted")}
-        updated.write.parquet(folders["monthly"])
-        still_pending.write.parquet(folders["pending"])
-        delivered.write.parquet(folders["invoices"])
-        first_counted.write.parquet(folders["counted"])
+        try:
+            updated.write.parquet(folders["monthly"])
+            still_pending.write.parquet(folders["pending"])
+            delivered.write.parquet(folders["invoices"])
+            first_counted.write.parquet(folders["counted"])
+        finally:
+            placed.unpersist()
         marker = self.spark.createDataFrame(
             [(batch, time.time_ns(), folders["monthly"], folders["pending"], folders["invoices"], folders["counted"])],
             MARKER_SCHEMA,
