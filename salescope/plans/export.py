@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salescope.plans import best_sellers, geography, profiling, rankings, time_series, views
+from salescope.plans import approximate, best_sellers, customers, geography, profiling, rankings, time_series, views
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.tables import SalesTables, load_tables
 
@@ -58,6 +58,37 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "artist_abc_classes": ("5_product_ranking", rankings.artist_abc_classes),
     "top_artist_per_year": ("5_product_ranking", rankings.top_artist_per_year),
     "revenue_reconciliation": ("5_product_ranking", rankings.revenue_reconciliation),
+    # Further reports of the same topics
+    "denormalized_sales_lines": ("1_database_exploration", profiling.denormalized_sales_lines),
+    "price_mismatch_lines": ("1_database_exploration", profiling.price_mismatch_lines),
+    "column_null_counts": ("1_database_exploration", profiling.column_null_counts),
+    "orphan_key_counts": ("1_database_exploration", profiling.orphan_key_counts),
+    "duplicate_key_counts": ("1_database_exploration", profiling.duplicate_key_counts),
+    "invoice_total_mismatches": ("1_database_exploration", profiling.invoice_total_mismatches),
+    "top_customers": ("2_top_selling_products", best_sellers.top_customers),
+    "revenue_by_support_rep": ("2_top_selling_products", best_sellers.revenue_by_support_rep),
+    "top_genres_per_country": ("3_revenue_by_country", geography.top_genres_per_country),
+    "revenue_by_country_and_genre": ("3_revenue_by_country", geography.revenue_by_country_and_genre),
+    "monthly_sales_by_country": ("3_revenue_by_country", geography.monthly_sales_by_country),
+    "country_month_over_month_growth": ("3_revenue_by_country", geography.country_month_over_month_growth),
+    "country_cumulative_revenue": ("3_revenue_by_country", geography.country_cumulative_revenue),
+    "monthly_sales_by_region": ("3_revenue_by_country", geography.monthly_sales_by_region),
+    "region_year_over_year_growth": ("3_revenue_by_country", geography.region_year_over_year_growth),
+    "seasonality_by_region": ("3_revenue_by_country", geography.seasonality_by_region),
+    "year_to_date_revenue": ("4_monthly_sales_analysis", time_series.year_to_date_revenue),
+    "genre_moving_average_revenue": ("4_monthly_sales_analysis", time_series.genre_moving_average_revenue),
+    "genre_share_by_year": ("4_monthly_sales_analysis", time_series.genre_share_by_year),
+    "top_tracks_per_year": ("5_product_ranking", rankings.top_tracks_per_year),
+    "customer_abc_classes": ("5_product_ranking", rankings.customer_abc_classes),
+    "album_abc_classes": ("5_product_ranking", rankings.album_abc_classes),
+    "track_abc_classes": ("5_product_ranking", rankings.track_abc_classes),
+    "customer_sales_summary": ("6_customers", geography.customer_sales_summary),
+    "cohort_retention": ("6_customers", customers.cohort_retention),
+    "support_rep_monthly_sales": ("6_customers", customers.support_rep_monthly_sales),
+    "customer_rfm_scores": ("6_customers", customers.customer_rfm_scores),
+    "approx_buyers_by_country": ("7_approximate", approximate.approx_buyers_by_country),
+    "approx_top_tracks": ("7_approximate", approximate.approx_top_tracks),
+    "approx_invoice_value_quantiles": ("7_approximate", approximate.approx_invoice_value_quantiles),
 }
 
 # Reports exported by a default batch run.
@@ -108,7 +139,7 @@ def export_reports(
         return key, topic, written.count()
 
     try:
-        for shared in tables.shared.values():
+        for shared in list(tables.shared.values()):
             shared.count()
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             rows = list(pool.map(run, keys))

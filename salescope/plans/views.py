@@ -131,7 +131,8 @@ def prepare(t: SalesTables) -> SalesTables:
 
 
 def release(t: SalesTables) -> None:
-    """Unpersist the shared aggregates of a prepared ``SalesTables``."""
-    for df in t.shared.values():
-        df.unpersist()
+    """Unpersist the shared aggregates of a prepared ``SalesTables`` and forget its memos."""
+    for value in t.shared.values():
+        if isinstance(value, DataFrame):
+            value.unpersist()
     t.shared.clear()

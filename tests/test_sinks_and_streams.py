@@ -159,3 +159,11 @@ def test_stream_sink_is_exactly_once_per_batch(spark, scratch):
     write(first, 0)  # the same batch again, as after a failure before Spark logged it
     write(spark.createDataFrame([(None, 5)], "k string, v long"), 1)
     assert sorted(table.read().collect(), key=str) == sorted([(None, 5), ("a", 2)], key=str)
+
+
+def test_export_of_chosen_reports_that_join_lines(spark, scratch):
+    from salescope.plans.export import export_reports
+
+    keys = ("top_tracks_per_year", "price_mismatch_lines", "monthly_sales")
+    manifest = export_reports(spark, data_dir("sf0.001"), f"{scratch}/r", keys, parallel=2)
+    assert sorted(r.report_key for r in manifest.collect()) == sorted(keys)
