@@ -140,7 +140,8 @@ def export_reports(
 
     try:
         for shared in list(tables.shared.values()):
-            shared.count()
+            if isinstance(shared, DataFrame):
+                shared.count()
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             rows = list(pool.map(run, keys))
     finally:

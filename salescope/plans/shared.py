@@ -24,16 +24,31 @@ from salescope.operators.sketches import hot_keys
 from salescope.sources.tables import SalesTables
 
 
-def hot_line_keys(t: SalesTables, column: str) -> list[int]:
-    """Hot values of an invoice-line key column (``invoice_id`` or ``track_id``): at most a few
-    hundred values, found by one sampled pass over that column, once per ``SalesTables``, and
-    reused by every join of the lines on that column."""
-    memo = f"hot:invoice_line.{column}"
+# Hot keys found in this process, per (table path, file version, column).
+_HOT_KEYS: dict[tuple, list[int]] = {}
+
+
+def hot_table_keys(t: SalesTables, table: str, column: str) -> list[int]:
+    """Hot values of ``table.column``: at most a few hundred values, found by one sampled pass
+    over that column. They depend only on the stored data, so they are found once per table
+    version in this process (and once per ``SalesTables`` when the version is unknown)."""
+    version = t.shared.get("versions", {}).get(table)
+    memo = f"hot:{table}.{column}"
     if memo not in t.shared:
-        t.shared[memo] = hot_keys(t.invoice_line, column)
+        cached = _HOT_KEYS.get((version, column)) if version else None
+        if cached is None:
+            cached = hot_keys(getattr(t, table), column)
+            if version:
+                _HOT_KEYS[(version, column)] = cached
+        t.shared[memo] = cached
     return t.shared[memo]
 
 
+def hot_line_keys(t: SalesTables, column: str) -> list[int]:
+    """Hot values of an invoice-line key column (``invoice_id`` or ``track_id``)."""
+    return hot_table_keys(t, "invoice_line", column)
+
+
 def join_lines(t: SalesTables, lines: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join (a projection of) the invoice lines to a dimension with unique ``key``, splitting off
     hot keys so that an invoice or track holding a large share of all lines is joined against a
@@ -91,7 +106,7 @@ def invoice_countries(t: SalesTables) -> DataFrame:
     """
     header = t.invoice.select("invoice_id", "customer_id", "invoice_date")
     customers = t.store_customer.select("customer_id", "country")
-    return join_splitting_hot_keys(header, customers, "customer_id", "inner")
+    return join_splitting_hot_keys(header, customers, "customer_id", "inner", hot=hot_table_keys(t, "invoice", "customer_id"))
 
 
 def dated_lines(t: SalesTables) -> DataFrame:

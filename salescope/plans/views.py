@@ -124,6 +124,8 @@ def prepare(t: SalesTables) -> SalesTables:
     which is deterministic here.
     """
     prepared = t.replace()
+    if "versions" in t.shared:
+        prepared.shared["versions"] = t.shared["versions"]
     for name, build in (("country_totals", _country_totals), ("month_totals", _month_totals),
                         ("product_totals", _product_totals)):
         prepared.shared[name] = build(t).persist()
@@ -135,4 +137,7 @@ def release(t: SalesTables) -> None:
     for value in t.shared.values():
         if isinstance(value, DataFrame):
             value.unpersist()
+    versions = t.shared.get("versions")
     t.shared.clear()
+    if versions is not None:
+        t.shared["versions"] = versions

@@ -197,4 +197,11 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Sal
     """
     with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
         frames = dict(zip(TABLE_NAMES, pool.map(lambda n: read_table(spark, location, n, fmt), TABLE_NAMES)))
-    return SalesTables(**frames)
+    tables = SalesTables(**frames)
+    # Which stored version each table was read from, so facts derived from the data alone (such
+    # as its hot join keys) can be reused while the files are unchanged.
+    tables.shared["versions"] = {
+        name: (table_path(location, name, fmt), _fingerprint(spark, table_path(location, name, fmt)))
+        for name in TABLE_NAMES
+    }
+    return tables
