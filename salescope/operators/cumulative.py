@@ -18,6 +18,7 @@ or rounding can move a row across a class boundary.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,18 +30,23 @@ _SLICE = "_slice"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
 
-    Raises if none is configured: a machine-local default would not survive losing an executor.
+    On a cluster it must be configured (a machine-local default would not survive losing an
+    executor) and its absence is an error. A local-mode session runs on one machine, so there a
+    new temporary folder is used when none is configured.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-checkpoints-"))
+    else:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors can reach"
         )
-    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
