@@ -78,3 +78,12 @@ def test_hot_keys_are_found_on_skewed_store(spark, skewed_store):
     assert 1 in hot_keys(t.invoice_line, "track_id")
     assert 7 in hot_keys(t.invoice_line, "invoice_id")
     assert 1 in hot_keys(t.invoice, "customer_id", sample=0.5)
+
+
+def test_hot_track_is_split_off_in_line_level_joins(spark, skewed_store):
+    import re
+
+    plan = jobs.price_mismatch_lines(spark, skewed_store)._jdf.queryExecution().optimizedPlan().toString()
+    # The lines of the hot track are filtered out of the shuffle join and joined on their own.
+    assert re.search(r"track_id#\d+L = 1\)|track_id#\d+L IN \(1[,)]|track_id#\d+L INSET 1[, ]", plan), plan
+    assert "NOT track_id" in plan or "NOT (track_id" in plan, plan
