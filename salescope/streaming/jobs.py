@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from salescope.functions.money import money
 from salescope.jobs import work_folder
 from salescope.sources.tables import SalesTables, load_tables
-from salescope.sources.versioned import VersionedTable
 from salescope.streaming.live_views import (
+    KeyedTable,
     country_sales_updates,
     monthly_sales_updates,
     product_enricher,
@@ -62,8 +62,8 @@ def _run(spark: SparkSession, updates: DataFrame, out: str, keys: list[str], sch
          enrich=None, name: str | None = None) -> DataFrame:
     """Run the stream until everything available is processed; return the maintained table
     (empty, with ``schema``, if no line has arrived yet)."""
-    table = VersionedTable(spark, f"{out.rstrip('/')}/table")
-    query = start_view_stream(updates, table, keys, f"{out.rstrip('/')}/_checkpoint", enrich, True, name)
+    table = KeyedTable(spark, f"{out.rstrip('/')}/table", keys)
+    query = start_view_stream(updates, table, f"{out.rstrip('/')}/_checkpoint", enrich, True, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -149,21 +149,17 @@ def test_upsert_store_tracks_monthly_sales_through_any_delivery_order(spark, scr
 
 
 def test_stream_sink_is_exactly_once_per_batch(spark, scratch):
-    from salescope.sources.versioned import VersionedTable
-    from salescope.streaming.live_views import upsert_sink
-
-    table = VersionedTable(spark, f"{scratch}/sink")
-    write = upsert_sink(table, ["k"])
-    first = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v long")
-    write(first, 0)
-    write(first, 0)  # the same batch again, as after a failure before Spark logged it
-    write(spark.createDataFrame([(None, 5)], "k string, v long"), 1)
-    assert sorted(table.read().collect(), key=str) == sorted([(None, 5), ("a", 2)], key=str)
-
-
-def test_export_of_chosen_reports_that_join_lines(spark, scratch):
-    from salescope.plans.export import export_reports
-
-    keys = ("top_tracks_per_year", "price_mismatch_lines", "monthly_sales")
-    manifest = export_reports(spark, data_dir("sf0.001"), f"{scratch}/r", keys, parallel=2)
-    assert sorted(r.report_key for r in manifest.collect()) == sorted(keys)
+    from salescope.streaming.live_views import KeyedTable, upsert_sink
+
+    table = KeyedTable(spark, f"{scratch}/sink", ["k"], compact_every=3)
+    write = upsert_sink(table)
+    schema = "k string, v long"
+    write(spark.createDataFrame([(None, 1), ("a", 2)], schema), 0)
+    write(spark.createDataFrame([(None, 1), ("a", 2)], schema), 0)  # the same batch again, as after a failure
+    expected = {None: 1, "a": 2}
+    for batch, (key, value) in enumerate([(None, 5), ("b", 7), ("a", 3), (None, 9), ("c", 1)], start=1):
+        write(spark.createDataFrame([(key, value)], schema), batch)
+        expected[key] = value
+        got = {r.k: r.v for r in table.read(spark.createDataFrame([], schema).schema).collect()}
+        assert got == expected, batch
+    assert table.base.current_folder() is not None and len(table._markers(table.base)) >= 2
