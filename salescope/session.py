@@ -40,9 +40,13 @@ def scale_settings(input_bytes: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_TASK_BYTES),
+        # Coalesce shuffle partitions to the advisory size, not to the default parallelism.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(TARGET_TASK_BYTES),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        # Commit only the state changes of each micro-batch instead of state snapshots.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
