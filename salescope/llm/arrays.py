@@ -72,7 +72,7 @@ class SpanHash:
     def __init__(self, codes: np.ndarray, base: int = 0x9E3779B97F4A7C15) -> None:
         self.inverse = _powers(pow(base, -1, 2**64), len(codes))
         self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * _powers(base, len(codes)), out=self.sums[1:])
+        np.cumsum(codes * _powers(base, len(codes))[: len(codes)], out=self.sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
@@ -94,7 +94,7 @@ def _powers(base: int, n: int) -> np.ndarray:
         np.cumprod(table, out=table)
         if n <= SLICE_BYTES * 2:
             _power_tables[base] = table
-    return table[:n + 1] if n else table[:1]
+    return table[: n + 1]
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
