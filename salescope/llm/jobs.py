@@ -11,6 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.llm.bpe import count_tokens
+from salescope.llm.line_dedup import remove_repeated_lines
+from salescope.llm.quality import judge_quality
+from salescope.llm.secret_scan import secret_report
+from salescope.llm.sharding import shard_documents
 from salescope.llm.storage import read_table
 
 
@@ -22,3 +26,23 @@ def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 1,024-token context."""
     return count_tokens(read_table(spark, folder, "documents"), vocabulary_file(), limit=1024)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and whether it holds enough content lines to keep."""
+    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of passages that stand earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as spans."""
+    return secret_report(read_table(spark, folder, "documents"))
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shuffled shards of equal row counts."""
+    return shard_documents(read_table(spark, folder, "documents"), shards=16)

@@ -19,7 +19,8 @@ from salescope.llm.arrays import BYTE_CODES, SpanHash, find_words, mix, text_byt
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-FEATURES = ("bias", "symbols", "marks", "capitals", "digits", "word_length", "repeated", "words", "again")
+#: Shares of a line that count once more when they are high.
+TELLING_SHARE = 0.3
 
 
 def _flags(members: bytes) -> np.ndarray:
@@ -90,7 +91,9 @@ def read_lines(texts: pa.Array) -> Lines:
     line_end = stops[np.searchsorted(stops, starts[first_of_line], "right")]
     duplicate, _ = _seen_before(text_of_line, spans.spans(line_start, line_end))
 
-    within = lambda sums: (sums[line_end] - sums[line_start]).astype(float)
+    def within(sums: np.ndarray) -> np.ndarray:
+        return (sums[line_end] - sums[line_start]).astype(float)
+
     in_word = np.zeros(len(data) + 1, np.int64)
     np.add.at(in_word, starts, 1)
     np.subtract.at(in_word, ends, 1)
@@ -99,18 +102,19 @@ def read_lines(texts: pa.Array) -> Lines:
     marks = within(_sums(~(_LETTER | _DIGIT | _COMMON_MARK | _SYMBOL)[data] & (data > 0x20)))
     letters_in_line = np.maximum(within(letters), 1)
     repeats = _sums(repeated)
-    features = np.column_stack([
-        np.ones(len(words)),
+    shares = np.column_stack([
         np.minimum(within(symbols) / words, 1),
         np.minimum(marks / words, 1),
         within(_sums(_UPPER[data])) / letters_in_line,
         within(_sums(_DIGIT[data])) / np.maximum(within(characters), 1),
-        np.minimum(within(characters) / words / 20, 1),
         (repeats[last_of_line] - repeats[first_of_line]) / words,
-        np.minimum(np.log1p(words) / 6, 1),
-        duplicate,
     ])
-    by_text = lambda sums, at=offsets: sums[at[1:]] - sums[at[:-1]]
+    length = [np.minimum(within(characters) / words / 20, 1), np.minimum(np.log1p(words) / 6, 1)]
+    features = np.column_stack([np.ones(len(words)), shares, shares > TELLING_SHARE, *length, duplicate])
+
+    def by_text(sums: np.ndarray, at: np.ndarray = offsets) -> np.ndarray:
+        return sums[at[1:]] - sums[at[:-1]]
+
     counts = {
         "n_words": n_words.astype(np.int64),
         "word_chars": by_text(characters),
@@ -166,7 +170,7 @@ class LineModel:
         return labels
 
     @staticmethod
-    def fit(lines: Lines, labels: np.ndarray, rounds: int = 150, rate: float = 0.3, shrink: float = 1e-3) -> LineModel:
+    def fit(lines: Lines, labels: np.ndarray, rounds: int = 300, rate: float = 1.0, shrink: float = 1e-4, shrink_moves: float = 1e-2) -> LineModel:
         """Maximum likelihood by gradient ascent; the expected labels come from forward and backward sums."""
         weights, moves = np.zeros(lines.features.shape[1]), np.zeros((2, 2))
         speed = [np.zeros_like(weights), np.zeros_like(moves)]
@@ -189,7 +193,7 @@ class LineModel:
             joint /= joint.sum((1, 2), keepdims=True)
             slopes = (
                 lines.features.T @ (labels - chance[:, 1]) / len(labels) - shrink * weights,
-                (seen - joint.sum(0)) / len(labels) - shrink * moves,
+                (seen - joint.sum(0)) / len(labels) - shrink_moves * moves,
             )
             for total, slope, part in zip(speed, slopes, (weights, moves), strict=True):
                 total += slope**2

@@ -169,10 +169,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: how many spans each base rule has (``n_assign``, ``n_access``, ``n_hex``), a
     SHA-256 checksum of the base spans, and all spans as text. See ``find_secrets``."""
     base = [rule.kind for rule in BASE_RULES]
-    number = {f"n_{k}": F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint") for k in base}
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return find_secrets(docs).select(
         "doc_id",
-        *[count.alias(name) for name, count in number.items()],
-        F.sha2(spans_text(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+        F.sha2(spans_text(of(*base)), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
