@@ -107,3 +107,20 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     return np.minimum(low[:n], low[width - reach : width - reach + n])
+
+
+def anchored_paths(grams: np.ndarray, width: int, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Compacts the windows of many texts into paths of neighbours that share an anchor.
+
+    ``grams`` are hashes of short token runs; a window starts at each of ``starts`` and covers ``width``
+    of them. Its anchor is the gram with the smallest hash (the first of equals), which depends on
+    the window's tokens alone: equal windows have equal anchors wherever they stand. ``first`` holds
+    the text of each start. Returns the first start, number of windows, and anchor of every path."""
+    low_bits = np.uint64((1 << 24) - 1)
+    place = np.arange(len(grams), dtype=np.uint64) & low_bits
+    least = window_minima(grams & ~low_bits | place, width)[starts]
+    anchor = starts + ((least - starts.astype(np.uint64)) & low_bits).astype(np.int64)
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(anchor) != 0) | (np.diff(starts) != 1) | (np.diff(first) != 0)
+    at = np.flatnonzero(new)
+    return starts[at], np.diff(at, append=len(starts)), grams[anchor[at]]

@@ -9,13 +9,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.llm.bpe import count_tokens
 from salescope.llm.line_dedup import remove_repeated_lines
+from salescope.llm.packing import pack_documents
 from salescope.llm.quality import judge_quality
 from salescope.llm.secret_scan import secret_report
 from salescope.llm.sharding import shard_documents
 from salescope.llm.storage import read_table
+from salescope.llm.substring_dedup import remove_repeated_passages
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
@@ -46,3 +49,14 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shuffled shards of equal row counts."""
     return shard_documents(read_table(spark, folder, "documents"), shards=16)
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 1,024 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), vocabulary_file(), capacity=1024, end_id=2)
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many repeat a passage of an earlier one, and a checksum of the rest."""
+    kept = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.arrays import mix
-from salescope.llm.storage import written
+from salescope.llm.numbering import numbered
 
 ROUNDS = 6
-#: monotonically_increasing_id() keeps the partition above this bit and the row's place below it.
-PLACE_BITS = 33
 
 
 def shuffled(numbers: np.ndarray, total: int, seed: int) -> np.ndarray:
@@ -46,28 +44,16 @@ def assign_shards(rows: DataFrame, order: Sequence[str], shards: int = 16, seed:
     may lie on several partitions. Nulls sort first. Columns named ``shard`` or ``slot`` are
     replaced; an empty table stays empty.
     """
-    spread = rows.drop("shard", "slot").withColumn("_tie", F.monotonically_increasing_id())
-    ordered = written(
-        spread.repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie").withColumn("_tie", F.monotonically_increasing_id()),
-        "numbered",
-    ).withColumn("_part", F.shiftright("_tie", PLACE_BITS))
-    counts = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())  # one row per partition
-    starts = np.cumsum([0, *(n for _, n in counts)]).tolist()
-    total = starts[-1]
-    offsets = rows.sparkSession.createDataFrame(
-        [(part, start) for (part, _), start in zip(counts, starts, strict=False)], "_part bigint, _start bigint"
-    )
+    ordered, total = numbered(rows.drop("shard", "slot"), [F.col(c) for c in order])
 
     @F.pandas_udf("bigint")
     def position(number: pd.Series) -> pd.Series:
         return pd.Series(shuffled(number.to_numpy(), total, seed))
 
-    number = F.col("_start") + F.col("_tie").bitwiseAND((1 << PLACE_BITS) - 1)
     return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .withColumn("_position", position(number))
+        ordered.withColumn("_position", position("_number"))
         .withColumns({"shard": (F.col("_position") % shards).cast("int"), "slot": F.floor(F.col("_position") / shards)})
-        .drop("_part", "_start", "_tie", "_position")
+        .drop("_number", "_position")
     )
 
 
