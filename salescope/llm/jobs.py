@@ -19,6 +19,7 @@ from salescope.llm.secret_scan import secret_report
 from salescope.llm.sharding import shard_documents
 from salescope.llm.storage import read_table
 from salescope.llm.substring_dedup import remove_repeated_passages
+from salescope.llm.suffix_dedup import remove_repeated_bytes
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
@@ -60,3 +61,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many repeat a passage of an earlier one, and a checksum of the rest."""
     kept = remove_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document, how many repeat an earlier 100-byte string, and a checksum of the rest."""
+    kept = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -63,7 +63,7 @@ def find_paths(tokens: Tokens, window: int, gram: int) -> Callable[[Iterator[pa.
 
 def open_paths(tokens: Tokens, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For ``mapInArrow`` over texts with some of their ``paths``: every window in these as a row of
-    ``WINDOWS``, with a 128-bit key."""
+    ``WINDOWS``, with a 128-bit key. A column ``start`` tells where each text starts in its document."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -75,6 +75,8 @@ def open_paths(tokens: Tokens, window: int) -> Callable[[Iterator[pa.RecordBatch
             start = first + np.arange(len(first)) - np.repeat(np.cumsum(edges) - edges, edges)
             at = start + first_token[row]
             keys = [SpanHash(codes, base).spans(at, at + window).view(np.int64) for base in (GRAM_BASE, SPAN_BASE)]
+            if "start" in batch.schema.names:
+                start += batch.column("start").to_numpy()[row]
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(row), batch.column("text_key").take(row), pa.array(start.astype(np.int32)), *map(pa.array, keys)],
