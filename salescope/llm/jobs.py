@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.bpe import count_tokens
 from salescope.llm.line_dedup import remove_repeated_lines
+from salescope.llm.near_dedup import find_near_duplicates
 from salescope.llm.packing import pack_documents
 from salescope.llm.quality import judge_quality
 from salescope.llm.secret_scan import secret_report
@@ -67,3 +68,8 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document, how many repeat an earlier 100-byte string, and a checksum of the rest."""
     kept = remove_repeated_bytes(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates, and whether it stands for the class."""
+    return find_near_duplicates(read_table(spark, folder, "documents"), threshold=0.8).drop("text_key")
