@@ -33,6 +33,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All (UTF-8) bytes of the texts one after another, and where each text starts, plus the end.
     Null counts as empty."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]

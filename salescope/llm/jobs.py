@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.bpe import count_tokens
+from salescope.llm.decontamination import find_leaks
 from salescope.llm.line_dedup import remove_repeated_lines
 from salescope.llm.near_dedup import find_near_duplicates
 from salescope.llm.packing import pack_documents
@@ -73,3 +74,8 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates, and whether it stands for the class."""
     return find_near_duplicates(read_table(spark, folder, "documents"), threshold=0.8).drop("text_key")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in documents, word for word or slightly edited."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), similarity=0.8)

@@ -220,6 +220,28 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, max_b
     return LineModel.fit(lines, np.repeat(good, np.diff(lines.first)))
 
 
+@dataclass(frozen=True)
+class QualityRules:
+    """The base rules and the line model (None: every line is content)."""
+
+    model: LineModel | None
+    min_content: float
+
+    def judge(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """The columns of ``judge_quality`` for some texts, without their ids."""
+        lines = read_lines(texts)
+        content = self.model.decode(lines) if self.model else np.ones(len(lines.words))
+        good = np.concatenate([[0], np.cumsum(lines.words * content)])
+        n_words = lines.counts["n_words"]
+        share = (good[lines.first[1:]] - good[lines.first[:-1]]) / np.maximum(n_words, 1)
+        failed = (n_words < MIN_WORDS) | (100 * lines.counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
+        return {k: pa.array(v, pa.int64()) for k, v in lines.counts.items()} | {
+            "base_failed": pa.array(failed),
+            "kept": pa.array(~failed & (share >= self.min_content)),
+            "content_share": pa.array(share, mask=n_words == 0),
+        }
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, min_content: float = 0.5) -> DataFrame:
     """Judges every document by its whole text.
 
@@ -230,19 +252,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_content: float = 0.5)
     least ``min_content`` of its words in content lines) and ``content_share`` (null without words).
     A null text counts as empty and fails. Without labels of both kinds every line is content.
     """
-    model = fit_line_model(docs, labels)
+    rules = QualityRules(fit_line_model(docs, labels), min_content)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            lines = read_lines(batch.column("text"))
-            content = model.decode(lines) if model else np.ones(len(lines.words))
-            good = np.concatenate([[0], np.cumsum(lines.words * content)])
-            n_words = lines.counts["n_words"]
-            share = (good[lines.first[1:]] - good[lines.first[:-1]]) / np.maximum(n_words, 1)
-            failed = (n_words < MIN_WORDS) | (100 * lines.counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
-            columns = {"doc_id": batch.column("doc_id")} | {k: pa.array(v, pa.int64()) for k, v in lines.counts.items()}
-            columns |= {"base_failed": pa.array(failed), "kept": pa.array(~failed & (share >= min_content))}
-            yield pa.RecordBatch.from_pydict(columns | {"content_share": pa.array(share, mask=n_words == 0)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | rules.judge(batch.column("text")))
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -250,3 +264,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_content: float = 0.5)
         f"doc_id {doc_id}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean, kept boolean, content_share double",
     )
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, min_content: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``judge_quality`` keeps."""
+    rules = QualityRules(fit_line_model(docs, labels), min_content)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(rules.judge(batch.column("text"))["kept"])
+
+    return docs.mapInArrow(keep, docs.schema)
