@@ -100,6 +100,9 @@ class PassageIndex:
             out[walk] = key
         return out
 
+    def _most_edits(self, length: int) -> int:
+        return int(round((1 - self.similarity) * length, 6))
+
     def _distance(self, item: int, text: list[int]) -> tuple[int, int]:
         """Fewest word edits that turn the item into a part of ``text``, and where that part ends."""
         masks, n = self.masks[item], len(self.items[item])
@@ -125,7 +128,7 @@ class PassageIndex:
         paired = _pairs(codes)
         for size, vocabulary, pairs, table, keys, items in self.sizes:
             # However a near copy's edits are spread, each spoils one word and two pairs of neighbours.
-            edits = int((1 - self.similarity) * (2 * size - 1))
+            edits = self._most_edits(2 * size - 1)
             end = np.minimum(np.arange(len(codes)) + size, first[text + 1])
             known = np.concatenate([[0], np.cumsum(vocabulary[codes & low])])
             likely = known[end] - known[:-1] >= size - edits
@@ -140,7 +143,7 @@ class PassageIndex:
                     candidates.update((start, item) for item in items[a:b].tolist())
             for start, item in sorted(candidates):
                 owner, length = int(text[start]), len(self.items[item])
-                slack = int((1 - self.similarity) * length)
+                slack = self._most_edits(length)
                 begin, stop = max(start - slack, int(first[owner])), min(start + length + slack, int(first[owner + 1]))
                 edits, last = self._distance(item, codes[begin:stop].tolist())
                 if edits <= slack and edits < found.get((owner, item), (length,))[0]:

@@ -22,7 +22,7 @@ def shuffled(numbers: np.ndarray, total: int, seed: int) -> np.ndarray:
     beyond is sent through it again until it lands below (cycle walking)."""
     half = np.uint64(max(1, ((total - 1).bit_length() + 1) // 2))
     low = (np.uint64(1) << half) - np.uint64(1)
-    keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))
     out = numbers.astype(np.uint64)
     walking = np.arange(len(out))
     while len(walking):
