@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 #: A line feed ends a line only if the next line shows something: blank lines stay with the line above.
 LINE_END = r"\n(?=[^\n]*\S)"
+WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 3
 
 
@@ -28,28 +29,31 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id`` or, in one document, a smaller line number, so the first
     occurrence always stays. Overlapping runs merge: a repeated passage goes as a whole.
 
-    Returns the columns of ``docs`` with the new ``text``, plus ``n_lines`` and ``n_removed`` (they
+    Returns the other columns of ``docs``, the new ``text``, and ``n_lines`` and ``n_removed`` (they
     replace input columns of those names). A null text stays null with 0 lines, a text under three
     lines stays as it is, a text without new lines becomes empty. Null ids count as smallest. Rows
     equal in ``doc_id`` and ``text`` are one document given twice: both get the same result.
     """
-    keyed = docs.withColumns({"_key": F.xxhash64("text"), "_lines": F.split("text", LINE_END)})
-    hashed = keyed.select("doc_id", "_key", F.transform("_lines", lambda x: F.xxhash64(F.trim(x))).alias("_lines"))
-    windows = hashed.select("doc_id", "_key", F.inline(_line_windows(F.col("_lines"))))
-    place = F.struct("doc_id", "_key", "at")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    doc_id, text, key = F.col("row.doc_id"), F.col("row.text"), F.xxhash64("row.text")
+    lines = F.transform(F.split(text, LINE_END), lambda x: F.xxhash64(F.trim(x, F.lit(WHITE_SPACE))))
+    windows = rows.select(doc_id.alias("doc"), key.alias("key"), lines.alias("lines")).select("doc", "key", F.inline(_line_windows(F.col("lines"))))
+    place = F.struct("doc", "key", "at")
     repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     covered = (
         windows.join(repeated, ["a", "b"])
         .where(place > F.col("first"))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_at_key"))
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + WINDOW - 1)))).alias("_covered"))
-    )
-    n_lines = F.coalesce(F.size("_lines"), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_covered")
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    counts = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(n_lines), "n_removed": F.coalesce(F.size("_covered"), F.lit(0))}
-    return (
-        keyed.join(covered, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_at_key")), "left")
-        .withColumns(counts | {"text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(text)})
-        .select(*[c for c in docs.columns if c not in counts], *counts)
+        .groupBy("doc", "key")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + WINDOW - 1)))).alias("covered"))
     )
+    # Texts travel once, and are cut into lines again where they meet their repeated ones.
+    met = rows.join(covered, doc_id.eqNullSafe(F.col("doc")) & (key == F.col("key")), "left")
+    met = met.withColumn("lines", F.split(text, LINE_END))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
+    new = {
+        "text": F.when(F.col("covered").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")),
+        "n_lines": F.when(text.isNull(), 0).otherwise(F.size("lines")),
+        "n_removed": F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")),
+    }
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in new]
+    return met.select(*others, *[value.alias(name) for name, value in new.items()])
