@@ -2,13 +2,8 @@
 
 Invoice lines are heavily skewed on ``track_id`` (one hit track can hold a tenth of all lines),
 and invoices on ``customer_id`` (a reseller). A plain shuffle join sends every row of a hot key to
-one task. ``join_splitting_hot_keys`` finds the hot keys from a small sample, joins the rows of
-those keys against a broadcast of just their dimension rows (at most
-``2 / fraction`` rows, a bound that does not grow with the data), and joins the rest with a
-normal shuffle join.
-
-Rows whose key is null can never match; they skip the join altogether instead of all landing in
-the task that owns the null hash.
+one task. ``join_splitting_hot_keys`` gives the rows of such keys a salt, repeats only their
+dimension rows once per salt, and joins both on key and salt: one join that reads each side once.
 
 Reports that only need aggregates avoid the problem differently: they aggregate the fact by the
 join key first (map-side partial aggregation), so each key reaches the join as one row.
@@ -23,10 +18,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.sketches import hot_keys
 
-
-def _null_extended(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
-    return df.select("*", *extra)
+_SALT = "_salt"
 
 
 def join_splitting_hot_keys(
@@ -34,52 +26,28 @@ def join_splitting_hot_keys(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot: Sequence[int] | DataFrame | None = None,
+    hot: Sequence[int] | None = None,
     fraction: float = 0.01,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` for ``how`` in inner, left, left_semi, left_anti.
 
-    ``dim`` must have unique ``key`` values. ``hot`` gives the hot keys, as a list (inlined as
-    filters that reach the scans) or as a one-column DataFrame of at most a few hundred values
-    (broadcast inside the same query). When omitted they are collected from a sample of ``fact``
-    with ``hot_keys``: one small job, at most ``2 / fraction`` values.
+    ``dim`` must have unique ``key`` values. ``hot`` lists the hot keys; when omitted they are found
+    in a sample of ``fact`` (at most ``2 / fraction`` values). Rows of a hot key are spread over as many
+    salts as there are shuffle partitions, by a hash of the whole row. Rows with a null key, which
+    match nothing, are spread the same way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    k = F.col(key)
-
-    null_rows = fact.where(k.isNull())
-    if how == "left":
-        passthrough = _null_extended(null_rows, dim, key)
-    elif how == "left_anti":
-        passthrough = null_rows
-    else:
-        passthrough = None
-    keyed = fact.where(k.isNotNull())
-
     if hot is None:
         hot = hot_keys(fact, key, fraction)
-    if isinstance(hot, (list, tuple)):
-        if hot:
-            is_hot = k.isin(*hot)
-            hot_part = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-            cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), key, how)
-            joined = hot_part.unionByName(cold_part)
-        else:
-            joined = keyed.join(dim, key, how)
-    else:
-        hot_set = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
-        marked = keyed.join(hot_set, key, "left")
-        hot_dim = F.broadcast(dim.join(hot_set.select(key), key, "left_semi"))
-        cold_dim = dim.join(hot_set.select(key), key, "left_anti")
-        hot_part = marked.where(F.col("_hot")).drop("_hot").join(hot_dim, key, how)
-        cold_part = marked.where(F.col("_hot").isNull()).drop("_hot").join(cold_dim, key, how)
-        joined = hot_part.unionByName(cold_part)
-    return joined if passthrough is None else joined.unionByName(passthrough)
+    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int")
+    salted = fact.withColumn(_SALT, F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(dim.withColumn(_SALT, F.explode(copies)), [key, _SALT], how).drop(_SALT)
 
 
 def left_join_skipping_nulls(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` where rows with a null key bypass the join (they cannot match)."""
-    k = F.col(key)
-    matched = df.where(k.isNotNull()).join(dim, key, "left")
-    return matched.unionByName(_null_extended(df.where(k.isNull()), dim, key))
+    """Left join on ``key`` where rows with a null key are spread over all tasks (they cannot match)."""
+    return join_splitting_hot_keys(df, dim, key, "left", hot=())

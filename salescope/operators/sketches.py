@@ -62,28 +62,20 @@ def frequent_values(df: DataFrame, key: str, phi: float, eps: float) -> DataFram
     return found.where(keep).select(key, F.col("est").alias("est"))
 
 
-# Fewest sampled occurrences for a key to count as hot.
-MIN_SAMPLE_HITS = 5
-
-
 def hot_key_frame(df: DataFrame, key: str, fraction: float = 0.01, sample: float = 0.02, seed: int = 17) -> DataFrame:
     """A one-column DataFrame of the values of ``key`` that hold about ``fraction`` of the rows
     or more, as a lazy sub-plan (no job runs until the query that uses it does).
 
     It counts a Bernoulli sample of the key column (JVM-side, partially aggregated) and keeps the
-    values whose sampled share is at least ``fraction / 2`` and that were sampled at least
-    ``MIN_SAMPLE_HITS`` times. The counts add up to the sample size, so at most ``2 / fraction``
-    values qualify: the frame can be broadcast whatever the
-    input size. The sample only steers load balance; joins that use the frame are exact
-    whichever keys it holds.
+    values whose sampled share is at least ``fraction / 2``. The counts add up to the sample size,
+    so at most ``2 / fraction`` values qualify whatever the input size. The sample only steers load
+    balance; joins that use the frame are exact whichever keys it holds.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     total = counts.agg(F.sum("_c").alias("_n"))
     share = F.col("_c") * F.lit(2) >= F.col("_n") * F.lit(fraction)
-    # A key seen only a few times in the sample is not worth splitting off, whatever its share.
-    seen = F.col("_c") >= F.lit(MIN_SAMPLE_HITS)
-    return counts.crossJoin(F.broadcast(total)).where(share & seen).select(key)
+    return counts.crossJoin(F.broadcast(total)).where(share).select(key)
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, sample: float = 0.02, seed: int = 17) -> list[int]:

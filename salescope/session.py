@@ -34,7 +34,7 @@ def scale_settings(input_bytes: int) -> dict[str, str]:
     """Recommended runtime options for reports over ``input_bytes`` of stored tables."""
     # Compressed columnar input expands in memory; start from one shuffle partition per target
     # task size of input and let adaptive execution coalesce small ones.
-    partitions = min(max(input_bytes // TARGET_TASK_BYTES, 200), 100_000)
+    partitions = max(input_bytes // TARGET_TASK_BYTES, 200)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
