@@ -7,9 +7,6 @@ gives the same rows (decimals may print trailing zeros).
 
 An empty string is written quoted (``""``) and a null as an empty field, so the two stay distinct
 when read back.
-
-Every write is a new committed version of a ``VersionedTable``, so writing again replaces the
-report for readers while a stopped run never exposes a partial file.
 """
 
 from __future__ import annotations
@@ -17,40 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salescope.sources.versioned import VersionedTable
-
 # Options shared by the writer and the reader for the dialect above.
-_COMMON: tuple[tuple[str, str], ...] = (
-    ("header", "true"),
-    ("encoding", "UTF-8"),
-    ("sep", ","),
-    ("quote", '"'),
-    ("escape", '"'),
-    ("nullValue", ""),
-    ("ignoreLeadingWhiteSpace", "false"),
-    ("ignoreTrailingWhiteSpace", "false"),
-)
-WRITE_OPTIONS = _COMMON + (("emptyValue", '""'), ("lineSep", "\r\n"))
-READ_OPTIONS = tuple(o for o in _COMMON if o[0] != "nullValue") + (
-    # The reader maps an unquoted empty field to this marker text, which then reads as null,
-    # while a quoted empty field stays the empty string.
-    ("nullValue", "\\u0000"), ("emptyValue", ""), ("multiLine", "true"),
-)
-
-
-def csv_table(spark: SparkSession, folder: str, reading: bool = False) -> VersionedTable:
-    return VersionedTable(spark, folder, "csv", READ_OPTIONS if reading else WRITE_OPTIONS)
-
-
-def write_csv(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as a CSV report in ``folder``, superseding earlier writes; returns the data folder.
+_COMMON = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+WRITE_OPTIONS = _COMMON | {"nullValue": "", "emptyValue": '""', "lineSep": "\r\n"}
+# The reader maps an unquoted empty field to this marker text, which then reads as null, while a
+# quoted empty field stays the empty string.
+READ_OPTIONS = _COMMON | {"nullValue": "\\u0000", "emptyValue": "", "multiLine": "true"}
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as a CSV report to ``folder``, replacing what is there.
 
     A sorted report is range-partitioned by its sort, so its part files, read in name order, keep
     the report's row order without funnelling the rows through one task.
     """
-    return csv_table(df.sparkSession, folder).write(df)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The current CSV report in ``folder`` read back with ``schema``."""
-    return csv_table(spark, folder, reading=True).read(schema)
+    """The CSV report in ``folder`` read back with ``schema``."""
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)

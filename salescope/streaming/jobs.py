@@ -13,17 +13,15 @@ from pyspark.sql import types as T
 
 from salescope.functions.money import money
 from salescope.jobs import work_folder
+from salescope.plans.shared import product_dimension
 from salescope.sources.tables import SalesTables, load_tables
 from salescope.streaming.live_views import (
-    KeyedTable,
     country_sales_updates,
     monthly_sales_updates,
-    product_enricher,
     product_sales_updates,
     read_line_stream,
     start_view_stream,
 )
-from salescope.streaming.upsert import MonthlySalesStore
 
 LINE_FILES = "invoice_line*.parquet"
 REVENUE = T.DecimalType(38, 2)
@@ -37,9 +35,7 @@ COUNTRY_SCHEMA = T.StructType([
     T.StructField("n_invoices", T.LongType()), T.StructField("revenue", REVENUE),
 ])
 PRODUCT_SCHEMA = T.StructType([
-    T.StructField("track_id", T.LongType()), T.StructField("track_name", T.StringType()),
-    T.StructField("artist_name", T.StringType()), T.StructField("genre", T.StringType()),
-    T.StructField("units_sold", T.LongType()), T.StructField("revenue", REVENUE),
+    T.StructField("track_id", T.LongType()), T.StructField("units_sold", T.LongType()), T.StructField("revenue", REVENUE),
 ])
 
 
@@ -58,23 +54,20 @@ def line_source(spark: SparkSession, location: str) -> tuple[str, str | None]:
     return location, LINE_FILES
 
 
-def _run(spark: SparkSession, updates: DataFrame, out: str, keys: list[str], schema: T.StructType,
-         enrich=None, name: str | None = None) -> DataFrame:
+def _run(spark: SparkSession, updates: DataFrame, out: str, schema: T.StructType) -> DataFrame:
     """Run the stream until everything available is processed; return the maintained table
     (empty, with ``schema``, if no line has arrived yet)."""
-    table = KeyedTable(spark, f"{out.rstrip('/')}/table", keys)
-    query = start_view_stream(updates, table, f"{out.rstrip('/')}/_checkpoint", enrich, True, name)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return table.read(schema)
+    table = f"{out.rstrip('/')}/table"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
+    start_view_stream(updates, table, f"{out.rstrip('/')}/_checkpoint").awaitTermination()
+    return spark.read.schema(schema).parquet(table)
 
 
 def run_monthly_sales_stream(spark: SparkSession, t: SalesTables, source: str, out: str,
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the monthly sales table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, monthly_sales_updates(lines, t), out, ["year_month"], MONTHLY_SCHEMA)
+    table = _run(spark, monthly_sales_updates(lines, t), out, MONTHLY_SCHEMA)
     return table.select(
         "year_month", "n_invoices", "units_sold", money("revenue").alias("revenue")
     ).orderBy("year_month")
@@ -84,7 +77,7 @@ def run_country_sales_stream(spark: SparkSession, t: SalesTables, source: str, o
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the sales-by-country table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, country_sales_updates(lines, t), out, ["country"], COUNTRY_SCHEMA)
+    table = _run(spark, country_sales_updates(lines, t), out, COUNTRY_SCHEMA)
     return table.select(
         "country", "n_customers", "n_invoices", money("revenue").alias("revenue")
     ).orderBy(F.desc("revenue"), F.asc_nulls_first("country"))
@@ -94,8 +87,8 @@ def run_product_sales_stream(spark: SparkSession, t: SalesTables, source: str, o
                              file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the product sales table at ``out`` up to date with the line files under ``source``."""
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    table = _run(spark, product_sales_updates(lines), out, ["track_id"], PRODUCT_SCHEMA, product_enricher(t))
-    return table.select(
+    table = _run(spark, product_sales_updates(lines), out, PRODUCT_SCHEMA)
+    return table.join(product_dimension(t), "track_id").select(
         "track_id", "track_name", "artist_name", "genre", "units_sold", money("revenue").alias("revenue")
     )
 
@@ -116,13 +109,3 @@ def product_sales_stream(spark: SparkSession, location: str, out: str | None = N
     target = out or work_folder(spark, "product-sales-stream")
     source, file_glob = line_source(spark, location)
     return run_product_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
-
-
-def merge_monthly_batch(spark: SparkSession, store: str, batch: int, invoices: DataFrame, lines: DataFrame) -> bool:
-    """Merge one numbered batch of invoices and lines into the monthly sales store at ``store``."""
-    return MonthlySalesStore(spark, store).merge(batch, invoices, lines)
-
-
-def stored_monthly_sales(spark: SparkSession, store: str) -> DataFrame:
-    """The monthly sales table kept at ``store``."""
-    return MonthlySalesStore(spark, store).monthly_sales()

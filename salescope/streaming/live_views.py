@@ -10,27 +10,24 @@ invoice and customer is counted once, however many lines and batches it spans. S
 the query's checkpoint, so a restarted query resumes where it stopped without losing or
 double counting a line.
 
-Results go to a ``KeyedTable`` through ``foreachBatch``: each micro-batch stores only the rows
-whose aggregate changed (update mode) as a version named after the batch id, and the table is
-compacted into a new base every few batches. A batch that Spark re-runs after a failure finds its
-version already committed and is skipped, which makes the sink exactly-once.
+Each micro-batch overwrites one Parquet folder with the whole result, which has one row per month,
+country or track. A batch that Spark runs again after a failure writes the same rows again, so the
+table is right after every restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.calendar import year_month
 from salescope.functions.money import line_revenue
-from salescope.plans.shared import product_dimension
 from salescope.sources.tables import TABLE_SCHEMAS, SalesTables
-from salescope.sources.versioned import VersionedTable
 
 REVENUE = T.DecimalType(38, 2)
 
@@ -96,135 +93,22 @@ def country_sales_updates(lines: DataFrame, t: SalesTables) -> DataFrame:
 
 
 def product_sales_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate behind product sales, keyed by track id only; names are attached to the
-    changed rows in the sink, so the hit track is never joined line by line."""
+    """Streaming aggregate behind product sales, keyed by track id only; names are attached when the
+    table is read, so the hit track is never joined line by line."""
     return lines.groupBy("track_id").agg(
         F.sum("quantity").cast("long").alias("units_sold"),
         F.sum(line_revenue()).cast(REVENUE).alias("revenue"),
     )
 
 
-class KeyedTable:
-    """A table of one row per key, kept as a full base version plus small delta versions.
-
-    Each upsert writes only the changed rows, as a delta named after its version; a reader takes
-    the base and the newer deltas and keeps the newest row of each key (keys compare null-safely:
-    a null country is a key like any other). Every ``compact_every`` deltas the current rows are
-    written as a new base, so reads stay bounded. Both kinds of write are ``VersionedTable``
-    commits, so nothing is overwritten and a version that already exists is skipped.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
-        self.spark = spark
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self.base = VersionedTable(spark, f"{path.rstrip('/')}/base")
-        self.delta = VersionedTable(spark, f"{path.rstrip('/')}/delta")
-
-    def _markers(self, table: VersionedTable) -> list:
-        if table.current_folder() is None:
-            return []
-        # One small row per committed write.
-        return table.committed().select("version", "folder").collect()
-
-    def _state(self) -> tuple[str | None, str | None, list]:
-        bases = self._markers(self.base)
-        newest = max(bases, key=lambda m: m["version"]) if bases else None
-        base_version = newest["version"] if newest else None
-        deltas = sorted(
-            (m for m in self._markers(self.delta) if base_version is None or m["version"] > base_version),
-            key=lambda m: m["version"],
-        )
-        return base_version, newest["folder"] if newest else None, deltas
-
-    def has_version(self, version: str) -> bool:
-        return self.base.has_version(version) or self.delta.has_version(version)
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The current rows: newest row per key over the base and the newer deltas."""
-        base_version, base_folder, deltas = self._state()
-        parts = []
-        if base_folder is not None:
-            parts.append(self.spark.read.schema(schema).parquet(base_folder).withColumn("_v", F.lit(base_version)))
-        for m in deltas:
-            parts.append(self.spark.read.schema(schema).parquet(m["folder"]).withColumn("_v", F.lit(m["version"])))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        stacked = reduce(DataFrame.unionByName, parts)
-        if len(parts) == 1:
-            return stacked.drop("_v")
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_v"))
-        return stacked.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "_v")
-
-    def upsert(self, rows: DataFrame, version: str) -> None:
-        """Store ``rows`` (the new values of changed keys) as ``version``; skipped if present."""
-        if self.has_version(version):
-            return
-        base_version, _, deltas = self._state()
-        if base_version is None and not deltas:
-            self.base.write(rows, version)
-        elif len(deltas) + 1 >= self.compact_every:
-            current = self.read(rows.schema)
-            changed = rows.select(*self.keys)
-            kept = current.join(changed, _null_safe_key(current, changed, self.keys), "left_anti")
-            self.base.write(kept.unionByName(rows), version)
-        else:
-            self.delta.write(rows, version)
-
-
-def _null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert_sink(table: KeyedTable, enrich: Callable[[DataFrame], DataFrame] | None = None
-                ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch's changed rows in ``table``.
-
-    The version is the batch id, so a batch that Spark runs again after a failure finds its
-    version committed and is skipped: each batch lands exactly once. ``enrich`` can add lookup
-    columns to the changed rows before they are stored.
-    """
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if table.has_version(version):
-            return
-        rows = (enrich(changed) if enrich else changed).persist()
-        try:
-            table.upsert(rows, version)
-        finally:
-            rows.unpersist()
-
-    return write
-
-
-def start_view_stream(updates: DataFrame, table: KeyedTable, checkpoint: str,
-                      enrich: Callable[[DataFrame], DataFrame] | None = None,
-                      available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start maintaining ``table`` from the streaming aggregate ``updates``.
-
-    ``available_now`` processes everything available and stops (a scheduled incremental run);
-    otherwise the query keeps running with the default trigger.
-    """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_sink(table, enrich))
-    )
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
+def start_view_stream(updates: DataFrame, table: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Bring the folder ``table`` up to date with the streaming aggregate ``updates`` and stop once
+    everything available is processed (a scheduled incremental run)."""
 
-def product_enricher(t: SalesTables) -> Callable[[DataFrame], DataFrame]:
-    """Attach track name, artist and genre to changed product rows; unknown tracks drop out."""
+    def replace_table(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(table)
 
-    def enrich(changed: DataFrame) -> DataFrame:
-        dims = product_dimension(t).select("track_id", "track_name", "artist_name", "genre")
-        return changed.join(dims, "track_id").select(
-            "track_id", "track_name", "artist_name", "genre", "units_sold", "revenue"
-        )
-
-    return enrich
+    writer = updates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.foreachBatch(replace_table).trigger(availableNow=True).start()

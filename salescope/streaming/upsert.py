@@ -4,24 +4,18 @@ Batches may split the rows in any way and arrive in any order; a line may come b
 invoice. After every merge the stored table equals monthly sales over everything delivered so
 far, where a line counts once both it and its invoice have arrived.
 
-Store layout under one folder (all append-only; nothing is ever overwritten or deleted):
+Two Parquet tables lie under one folder, both divided by ranges of invoice ids:
 
-* ``monthly/``   versions of the monthly table (exact decimals), one per merge;
-* ``pending/``   versions of the per-invoice totals of lines whose invoice has not arrived yet;
-* ``invoices/``  one folder per merge with the invoices it delivered (id and month);
-* ``counted/``   one folder per merge with the invoices it counted for the first time;
-* ``_merges/``   one commit marker per merge naming the batch and all folders above.
+* ``deliveries``  what each batch brought per invoice: its month, and the totals of its lines;
+* ``monthly``     monthly sales of the invoices of each range.
 
-A merge writes its folders first and its marker last, so a stopped merge leaves no trace that
-readers follow; rerunning it starts again from the last committed state. A batch number that
-already has a marker is skipped, so replaying a batch changes nothing.
+A merge overwrites its own batch in the first table, then recomputes the ranges it touched in the
+second. Its cost follows the batch and those ranges, not the whole history. Merging a batch again,
+also after a merge that was stopped half-way, writes the same rows to the same places.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,138 +23,50 @@ from pyspark.sql import types as T
 from salescope.functions.calendar import year_month
 from salescope.functions.money import money
 from salescope.plans.shared import lines_by
-from salescope.sources.versioned import path_exists
 
 REVENUE = T.DecimalType(38, 2)
-
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("year_month", T.StringType()),
-    T.StructField("n_invoices", T.LongType()),
-    T.StructField("units_sold", T.LongType()),
-    T.StructField("revenue", REVENUE),
-])
-PENDING_SCHEMA = T.StructType([
-    T.StructField("invoice_id", T.LongType()),
-    T.StructField("units_sold", T.LongType()),
-    T.StructField("revenue", REVENUE),
-])
-INVOICE_SCHEMA = T.StructType([
-    T.StructField("invoice_id", T.LongType()),
-    T.StructField("year_month", T.StringType()),
-])
-COUNTED_SCHEMA = T.StructType([T.StructField("invoice_id", T.LongType())])
-MARKER_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("committed_at", T.LongType()),
-    T.StructField("monthly", T.StringType()),
-    T.StructField("pending", T.StringType()),
-    T.StructField("invoices", T.StringType()),
-    T.StructField("counted", T.StringType()),
-])
-
-
-def _null_safe_sum(a: str, b: str) -> F.Column:
-    """a + b where a null side adds nothing and two nulls stay null."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
-    )
+DELIVERIES = "invoice_id bigint, year_month string, units_sold bigint, revenue decimal(38,2), id_range bigint, batch bigint"
+MONTHLY = "year_month string, n_invoices bigint, units_sold bigint, revenue decimal(38,2), id_range bigint"
 
 
 class MonthlySalesStore:
-    """The stored monthly sales table under ``path`` and the state needed to merge into it."""
+    """The stored monthly sales under ``path``; ``ids_per_range`` must stay the same for one store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = 1_000_000):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    # Reading the committed state -------------------------------------------------------------
-
-    def _markers(self) -> list:
-        if not path_exists(self.spark, f"{self.path}/_merges"):
-            return []
-        # One small row per merge ever made.
-        return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/_merges").collect()
-
-    def merged_batches(self) -> set[int]:
-        return {m["batch"] for m in self._markers()}
-
-    def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _latest(self, markers: list, column: str, schema: T.StructType) -> DataFrame:
-        if not markers:
-            return self.spark.createDataFrame([], schema)
-        newest = max(markers, key=lambda m: m["committed_at"])
-        return self.spark.read.schema(schema).parquet(newest[column])
-
-    def monthly_totals(self) -> DataFrame:
-        """The stored table with exact decimal revenue."""
-        return self._latest(self._markers(), "monthly", MONTHLY_SCHEMA)
+        self.deliveries = f"{path.rstrip('/')}/deliveries"
+        self.monthly = f"{path.rstrip('/')}/monthly"
+        self.ids_per_range = ids_per_range
+
+    def _replace(self, rows: DataFrame, table: str, *parts: str) -> None:
+        """Write ``rows``, replacing the stored partitions that they belong to and no others."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table)
+
+    def merge(self, batch: int, invoices: DataFrame, lines: DataFrame) -> None:
+        """Merge one numbered batch."""
+        months = invoices.select("invoice_id", year_month("invoice_date").alias("year_month"))
+        totals = lines_by(lines, ["invoice_id"]).withColumn("revenue", F.col("revenue").cast(REVENUE))
+        delivered = months.unionByName(totals, allowMissingColumns=True).withColumns({
+            "id_range": F.floor(F.col("invoice_id") / self.ids_per_range), "batch": F.lit(batch).cast("bigint"),
+        })
+        self._replace(delivered, self.deliveries, "id_range", "batch")
+
+        stored = self.spark.read.schema(DELIVERIES).parquet(self.deliveries)
+        # At most one row per range of invoice ids that the batch touches.
+        touched = [r["id_range"] for r in stored.where(F.col("batch") == batch).select("id_range").distinct().collect()]
+        per_invoice = stored.where(F.col("id_range").isin(touched)).groupBy("id_range", "invoice_id").agg(
+            F.max("year_month").alias("year_month"), F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
+        )
+        counted = per_invoice.where("year_month IS NOT NULL AND units_sold IS NOT NULL")
+        monthly = counted.groupBy("id_range", "year_month").agg(
+            F.count(F.lit(1)).alias("n_invoices"), F.sum("units_sold").alias("units_sold"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
+        )
+        self._replace(monthly, self.monthly, "id_range")
 
     def monthly_sales(self) -> DataFrame:
         """The stored table as a report: year_month, n_invoices, units_sold, revenue."""
-        return self.monthly_totals().select(
-            "year_month", "n_invoices", "units_sold", money("revenue").alias("revenue")
+        return self.spark.read.schema(MONTHLY).parquet(self.monthly).groupBy("year_month").agg(
+            F.sum("n_invoices").alias("n_invoices"), F.sum("units_sold").alias("units_sold"),
+            money(F.sum("revenue")).alias("revenue"),
         ).orderBy("year_month")
-
-    # Merging a batch -------------------------------------------------------------------------
-
-    def merge(self, batch: int, invoices: DataFrame, lines: DataFrame) -> bool:
-        """Merge one numbered batch; returns False if that batch was merged before."""
-        markers = self._markers()
-        if batch in {m["batch"] for m in markers}:
-            return False
-        known = self._read([m["invoices"] for m in markers], INVOICE_SCHEMA)
-        counted = self._read([m["counted"] for m in markers], COUNTED_SCHEMA)
-        pending = self._latest(markers, "pending", PENDING_SCHEMA)
-        monthly = self._latest(markers, "monthly", MONTHLY_SCHEMA)
-
-        delivered = invoices.select("invoice_id", year_month("invoice_date").alias("year_month"))
-        arrived = lines_by(lines, ["invoice_id"]).select(
-            "invoice_id", F.col("units_sold").cast("long"), F.col("revenue").cast(REVENUE)
-        )
-        pool = pending.unionByName(arrived).groupBy("invoice_id").agg(
-            F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
-        )
-        all_known = known.unionByName(delivered)
-        # One left join sorts the pool into lines that can count now and lines still waiting;
-        # it is persisted for the duration of the merge (it is batch-sized) so the writes below
-        # do not repeat it.
-        placed = pool.join(all_known, "invoice_id", "left").persist()
-        matched = placed.where(F.col("year_month").isNotNull())
-        still_pending = placed.where(F.col("year_month").isNull()).drop("year_month")
-        first_counted = matched.select("invoice_id").join(counted, "invoice_id", "left_anti")
-
-        delta = (
-            matched.join(first_counted.withColumn("_new", F.lit(1)), "invoice_id", "left")
-            .groupBy("year_month")
-            .agg(
-                F.sum(F.coalesce("_new", F.lit(0))).cast("long").alias("d_invoices"),
-                F.sum("units_sold").cast("long").alias("d_units"),
-                F.sum("revenue").cast(REVENUE).alias("d_revenue"),
-            )
-        )
-        updated = monthly.join(delta, "year_month", "full").select(
-            "year_month",
-            (F.coalesce("n_invoices", F.lit(0)) + F.coalesce("d_invoices", F.lit(0))).alias("n_invoices"),
-            (F.coalesce("units_sold", F.lit(0)) + F.coalesce("d_units", F.lit(0))).alias("units_sold"),
-            _null_safe_sum("revenue", "d_revenue").cast(REVENUE).alias("revenue"),
-        )
-
-        token = f"{batch:012d}-{uuid.uuid4().hex}"
-        folders = {name: f"{self.path}/{name}/merge={token}" for name in ("monthly", "pending", "invoices", "counted")}
-        try:
-            updated.write.parquet(folders["monthly"])
-            still_pending.write.parquet(folders["pending"])
-            delivered.write.parquet(folders["invoices"])
-            first_counted.write.parquet(folders["counted"])
-        finally:
-            placed.unpersist()
-        marker = self.spark.createDataFrame(
-            [(batch, time.time_ns(), folders["monthly"], folders["pending"], folders["invoices"], folders["counted"])],
-            MARKER_SCHEMA,
-        )
-        marker.coalesce(1).write.parquet(f"{self.path}/_merges/merge={token}")
-        return True
