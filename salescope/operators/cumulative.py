@@ -5,9 +5,9 @@ that moves all rows into one task. Instead:
 
 1. Range-partition the rows by the ordering; Spark samples the boundaries, and because the
    ordering ends on a unique key, even a value shared by a third of all rows is spread evenly.
-2. Tag each row with its slice (partition) number and checkpoint the result into the session's
-   checkpoint folder. Partition numbers are only stable within one execution, so freezing the
-   layout keeps every later step, including recomputation after a lost executor, consistent.
+2. Tag each row with its slice (partition) number and persist the result, so that all later steps
+   see one layout. Blocks lost with an executor are recomputed through the same shuffle, whose
+   slice boundaries are fixed.
 3. Sum each slice. Prefix-summing the slice totals gives each slice's offset; that table has one
    row per slice, so broadcasting it is bounded by the partition count, not the data.
 4. A window partitioned by slice adds the running sum inside the slice to the slice offset.
@@ -50,12 +50,6 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the session's checkpoint folder and cut its lineage."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def with_global_running_sum(
     df: DataFrame,
     order: Sequence[Column],
@@ -71,7 +65,7 @@ def with_global_running_sum(
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = freeze(df.repartitionByRange(n, *order).withColumn(_SLICE, F.spark_partition_id()))
+    laid = df.repartitionByRange(n, *order).withColumn(_SLICE, F.spark_partition_id()).persist()
 
     slice_sums = laid.groupBy(_SLICE).agg(F.sum(value).alias("_slice_sum"))
     before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import money, percent
 from salescope.operators.ranking import top_k, with_ranks
-from salescope.plans.shared import customer_sales, lines_by, track_sales, with_artist_names
+from salescope.plans.shared import customer_sales, track_sales, track_totals, with_artist_names
 from salescope.sources.tables import SalesTables
 
 
@@ -35,7 +35,7 @@ def _album_sales(t: SalesTables) -> DataFrame:
     Lines are summed per track, tracks per album, and only then joined to the album and artist
     tables, so those joins see one row per album instead of one per track.
     """
-    per_track = lines_by(t.invoice_line, ["track_id"]).join(t.track.select("track_id", "album_id"), "track_id")
+    per_track = track_totals(t).join(t.track.select("track_id", "album_id"), "track_id")
     per_album = per_track.groupBy("album_id").agg(
         F.sum("units_sold").alias("units_sold"),
         F.count(F.lit(1)).alias("distinct_tracks_sold"),
@@ -81,7 +81,7 @@ def revenue_by_genre(t: SalesTables) -> DataFrame:
     result is summed per genre id, and the grand total is a window over those few rows before
     unmatched ids are dropped by the genre join.
     """
-    per_track = lines_by(t.invoice_line, ["track_id"]).join(
+    per_track = track_totals(t).join(
         t.track.select("track_id", "genre_id"), "track_id", "left"
     )
     per_genre_id = per_track.groupBy("genre_id").agg(
@@ -102,7 +102,7 @@ def revenue_by_genre(t: SalesTables) -> DataFrame:
 
 def revenue_by_media_type(t: SalesTables) -> DataFrame:
     """Revenue and units per media format (lines need an existing track and media type)."""
-    per_track = lines_by(t.invoice_line, ["track_id"])
+    per_track = track_totals(t)
     media = t.media_type.select("media_type_id", F.col("name").alias("media_type"))
     per_media = (
         per_track.join(t.track.select("track_id", "media_type_id"), "track_id")

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.calendar import month_from_key, year_from_key
-from salescope.functions.money import money, percent
+from salescope.functions.calendar import month_from_key, year_from_key, year_month
+from salescope.functions.money import money, percent, rounded_ratio
 from salescope.operators.cumulative import with_global_running_sum
+from salescope.operators.joins import join_splitting_hot_keys
 from salescope.operators.series import with_growth
-from salescope.plans.shared import customer_sales, invoice_sales
+from salescope.plans.shared import customer_sales, hot_table_keys, invoice_sales
 from salescope.sources.tables import SalesTables
 
 
@@ -83,6 +84,33 @@ def support_rep_monthly_sales(t: SalesTables) -> DataFrame:
     ).orderBy("employee_id", "year_month")
 
 
+def customer_lifetime_value(t: SalesTables) -> DataFrame:
+    """Revenue per customer in the first 12 months after the first purchase, per monthly cohort.
+
+    A customer's first purchase is their earliest invoice with lines; invoices dated before the same
+    time one year later count. A cohort is ``complete`` once the store's latest invoice is no earlier
+    than the end of every member's first year; incomplete ones stay, unadjusted.
+    """
+    # One row per invoice with lines: persisted, as both the first purchases and the sums need it.
+    sales = invoice_sales(t).select("customer_id", "invoice_date", "revenue").persist()
+    firsts = sales.groupBy("customer_id").agg(F.min("invoice_date").alias("first")).join(
+        t.store_customer.select("customer_id"), "customer_id"
+    ).withColumn("end", F.col("first") + F.expr("INTERVAL '1' YEAR"))
+    bought = join_splitting_hot_keys(sales, firsts, "customer_id", hot=hot_table_keys(t, "invoice", "customer_id"))
+    per_customer = bought.groupBy("customer_id", "first", "end").agg(
+        F.sum(F.when(F.col("invoice_date") < F.col("end"), F.col("revenue"))).alias("revenue")
+    )
+    cohorts = per_customer.groupBy(year_month("first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("revenue").alias("revenue"), F.max("end").alias("end")
+    )
+    latest = t.invoice.agg(F.max("invoice_date").alias("latest"))
+    return cohorts.crossJoin(F.broadcast(latest)).select(
+        "cohort_month", "n_customers", money("revenue").alias("revenue_12m"),
+        rounded_ratio("revenue", "n_customers").alias("revenue_per_customer"),
+        (F.col("end") <= F.col("latest")).alias("complete"),
+    ).orderBy("cohort_month")
+
+
 def _ntile(position: str, total: str, k: int) -> Column:
     """The tile (1..k) of a 1-based ``position`` among ``total`` rows, as SQL ``NTILE(k)`` assigns
     it: tiles differ in size by at most one row and the larger tiles come first."""
@@ -118,13 +146,15 @@ def customer_rfm_scores(t: SalesTables, k: int = 5) -> DataFrame:
     fewer invoices, less revenue first; ties broken by customer id), as ``NTILE(k)`` assigns it.
     """
     customers = customer_sales(t, ()).select("customer_id", "n_invoices", "revenue", "last_purchase")
-    latest = customers.agg(F.max("last_purchase").alias("_latest"))
-    base = customers.crossJoin(F.broadcast(latest)).withColumn(
-        "recency_days", F.datediff(F.to_date("_latest"), F.to_date("last_purchase")).cast("bigint")
-    )
-    scored = _score(base, [F.desc("recency_days"), F.asc("customer_id")], "r_score", k)
+    base = customers.withColumn("_last_day", F.to_date("last_purchase"))
+    scored = _score(base, [F.asc("_last_day"), F.asc("customer_id")], "r_score", k)
     scored = _score(scored, [F.asc("n_invoices"), F.asc("customer_id")], "f_score", k)
     scored = _score(scored, [F.asc_nulls_first("revenue"), F.asc("customer_id")], "m_score", k)
+    # The scored rows are persisted by now, so finding the latest day reads no lines again.
+    latest = scored.agg(F.max("_last_day").alias("_latest"))
+    scored = scored.crossJoin(F.broadcast(latest)).withColumn(
+        "recency_days", F.datediff("_latest", "_last_day").cast("bigint")
+    )
     return scored.select(
         "customer_id", "recency_days", F.col("n_invoices").alias("frequency"),
         money("revenue").alias("monetary"), "r_score", "f_score", "m_score",

@@ -85,6 +85,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "customer_sales_summary": ("6_customers", geography.customer_sales_summary),
     "cohort_retention": ("6_customers", customers.cohort_retention),
     "support_rep_monthly_sales": ("6_customers", customers.support_rep_monthly_sales),
+    "customer_lifetime_value": ("6_customers", customers.customer_lifetime_value),
     "customer_rfm_scores": ("6_customers", customers.customer_rfm_scores),
     "approx_buyers_by_country": ("7_approximate", approximate.approx_buyers_by_country),
     "approx_top_tracks": ("7_approximate", approximate.approx_top_tracks),
@@ -121,29 +122,29 @@ def export_reports(
     spark: SparkSession, location: str, out: str, keys: Sequence[str] = DEFAULT_EXPORT, fmt: str = "parquet",
     parallel: int = 4,
 ) -> DataFrame:
-    """Whole batch run: load, build the shared views once, write each chosen report as CSV.
+    """Whole batch run: load, build the shared aggregates once, write each chosen report as CSV.
 
-    Each report goes to ``out/<topic>/<key>``. Unchosen reports are not computed. The shared
-    views are materialised first; the reports then run as up to ``parallel`` concurrent Spark
-    jobs, which keeps the cluster busy while small reports finish. Returns one row per written
-    report with its topic folder and row count (counted from what was written).
+    Each report goes to ``out/<topic>/<key>``, replacing an earlier one. The aggregates that the chosen
+    reports share, and no others, are computed first; the reports then run as up to ``parallel``
+    concurrent Spark jobs, which keeps the cluster busy while small reports finish. Returns one row
+    per written report with its topic folder and row count (counted from what was written).
     """
     unknown = [k for k in keys if k not in REPORTS]
     if unknown:
         raise KeyError(f"unknown report keys: {unknown}")
     tables = views.prepare(load_tables(spark, location, fmt))
 
-    def run(key: str) -> tuple[str, str, int]:
-        topic, build = REPORTS[key]
-        written = write_report_csv(build(tables), report_folder(out, key))
-        return key, topic, written.count()
+    def write(key: str) -> tuple[str, str, int]:
+        written = write_report_csv(reports[key], report_folder(out, key))
+        return key, REPORTS[key][0], written.count()
 
     try:
+        reports = {key: REPORTS[key][1](tables) for key in keys}
         for shared in list(tables.shared.values()):
             if isinstance(shared, DataFrame):
                 shared.count()
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            rows = list(pool.map(run, keys))
+            rows = list(pool.map(write, keys))
     finally:
         views.release(tables)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)

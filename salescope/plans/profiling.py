@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salescope.functions.money import line_revenue, money
 from salescope.operators.quality import column_null_counts as null_counts_of
 from salescope.operators.quality import duplicate_counts, orphan_counts, row_count, union_all
-from salescope.plans.shared import invoice_countries, join_lines, product_dimension
+from salescope.plans.shared import invoice_countries, join_lines, product_dimension, with_artist_names
 from salescope.sources.tables import SalesTables
 
 # How the store names each table in its own reports.
@@ -67,8 +67,8 @@ def denormalized_sales_lines(t: SalesTables) -> DataFrame:
     """One wide row per line whose invoice, customer and track exist; album, artist and genre
     are optional.
 
-    Lines join their invoice on ``invoice_id`` and the product on ``track_id``; on both keys hot
-    values are split off and joined against a broadcast of their own dimension rows.
+    Lines join their invoice on ``invoice_id`` and the product on ``track_id``; on both keys the lines
+    of hot values are spread over all tasks.
     """
     lines = t.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
     located = join_lines(t, lines, invoice_countries(t).select("invoice_id", "invoice_date", "country"), "invoice_id")
@@ -80,46 +80,22 @@ def denormalized_sales_lines(t: SalesTables) -> DataFrame:
     )
 
 
-def sales_line_detail(t: SalesTables, limit: int = 10, first_look: int = 1000,
-                      max_look: int = 1_000_000) -> DataFrame:
+def sales_line_detail(t: SalesTables, limit: int = 10) -> DataFrame:
     """A preview of ``limit`` arbitrary denormalised sales lines for a person to read.
 
-    Rather than joining every line, it takes a prefix of the line table (``first_look`` rows,
-    growing tenfold while too few of them have an invoice, customer and track) and joins only
-    that prefix. The dimension rows it needs are picked by semi joins against the prefix's keys,
-    whose broadcast is bounded by the prefix size. Each round is one small job; a round that
-    covers the whole line table gives the exact answer, so fewer than ``limit`` rows then means
-    there are no more. Past ``max_look`` rows (almost every line orphaned) it falls back to the
-    fully distributed join, so no broadcast grows beyond that bound.
+    The lines that have an invoice, customer and track are found on ids alone. ``limit`` of them
+    are taken once, and only these few are joined to their details.
     """
-    size = max(first_look, limit)
-    total = None
-    while True:
-        if size > max_look:
-            return denormalized_sales_lines(t).limit(limit)
-        prefix = t.invoice_line.limit(size)
-        invoice_keys = F.broadcast(prefix.select("invoice_id").distinct())
-        track_keys = F.broadcast(prefix.select("track_id").distinct())
-        narrowed = t.replace(
-            invoice=t.invoice.join(invoice_keys, "invoice_id", "left_semi"),
-            track=t.track.join(track_keys, "track_id", "left_semi"),
-            invoice_line=prefix,
-        )
-        preview = _denormalized(narrowed).limit(limit)
-        if preview.count() >= limit:
-            return preview
-        total = t.invoice_line.count() if total is None else total
-        if size >= total:
-            return preview
-        size *= 10
-
-
-def _denormalized(t: SalesTables) -> DataFrame:
     lines = t.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
-    header = t.invoice.select("invoice_id", "customer_id", "invoice_date")
-    located = lines.join(header, "invoice_id").join(t.store_customer.select("customer_id", "country"), "customer_id")
-    products = product_dimension(t).select("track_id", "track_name", "album_title", "artist_name", "genre")
-    return located.join(products, "track_id").select(
+    shown = join_lines(t, lines, invoice_countries(t).select("invoice_id"), "invoice_id", "left_semi")
+    shown = F.broadcast(join_lines(t, shown, t.track.select("track_id"), "track_id", "left_semi").limit(limit))
+    header = t.invoice.select("invoice_id", "customer_id", "invoice_date").join(shown, "invoice_id")
+    located = t.store_customer.select("customer_id", "country").join(F.broadcast(header), "customer_id")
+    names = t.track.select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
+    named = with_artist_names(names.join(F.broadcast(located), "track_id"), t)
+    albums = t.album.select("album_id", F.col("title").alias("album_title"))
+    genres = t.genre.select("genre_id", F.col("name").alias("genre"))
+    return named.join(albums, "album_id", "left").join(genres, "genre_id", "left").select(
         "invoice_id", "invoice_date", "country", "track_name", "album_title", "artist_name", "genre",
         "unit_price", "quantity",
     )
@@ -202,7 +178,7 @@ def join_safety_checks(t: SalesTables) -> DataFrame:
 def price_mismatch_lines(t: SalesTables) -> DataFrame:
     """Every line (repeats included) charged a price other than its track's catalogue price.
 
-    Lines of hot tracks are joined against a broadcast of just those tracks' prices.
+    The lines of hot tracks are spread over all tasks.
     """
     catalogue = t.track.select("track_id", F.col("unit_price").alias("catalog_price"))
     priced = join_lines(t, t.invoice_line, catalogue, "track_id")

@@ -9,7 +9,14 @@ from salescope.functions.money import money, percent
 from salescope.operators.cumulative import abc_classified, abc_summary
 from salescope.operators.quality import reconcile
 from salescope.operators.ranking import top_k, top_n_per_group, with_ranks
-from salescope.plans.shared import customer_sales, dated_lines, lines_by, track_genres, track_sales, with_artist_names
+from salescope.plans.shared import (
+    customer_sales,
+    dated_lines,
+    track_genres,
+    track_sales,
+    track_totals,
+    with_artist_names,
+)
 from salescope.plans.views import country_totals, month_totals, product_totals
 from salescope.sources.tables import SalesTables
 
@@ -120,7 +127,7 @@ def customer_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
 def album_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
     """ABC classes of albums by cumulative revenue share; lines need an existing track and album."""
     per_album = (
-        lines_by(t.invoice_line, ["track_id"])
+        track_totals(t)
         .join(t.track.select("track_id", "album_id"), "track_id")
         .join(t.album.select("album_id"), "album_id")
         .groupBy("album_id").agg(F.sum("revenue").alias("revenue"))
@@ -131,7 +138,7 @@ def album_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
 
 def track_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
     """ABC class of every sold track, with its cumulative revenue share rounded for display."""
-    per_track = lines_by(t.invoice_line, ["track_id"]).join(t.track.select("track_id"), "track_id")
+    per_track = track_totals(t).join(t.track.select("track_id"), "track_id")
     order = [F.desc_nulls_last("revenue"), F.asc("track_id")]
     classified = abc_classified(per_track.select("track_id", "revenue"), order, "revenue", a, b)
     return classified.select(
@@ -142,7 +149,7 @@ def track_abc_classes(t: SalesTables, a: int = 50, b: int = 80) -> DataFrame:
 
 def revenue_reconciliation(t: SalesTables) -> DataFrame:
     """Total revenue computed five ways side by side; differences are reported, not asserted."""
-    per_track = lines_by(t.invoice_line, ["track_id"])
+    per_track = track_totals(t)
     totals = reconcile({
         "invoice_total": t.invoice.agg(F.sum("total")),
         "by_country": country_totals(t).agg(F.sum("revenue")),

@@ -12,7 +12,7 @@ stage. This avoids the ``Expand`` that two ``countDistinct`` calls in one aggreg
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,8 @@ def hot_line_keys(t: SalesTables, column: str) -> list[int]:
 
 
 def join_lines(t: SalesTables, lines: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join (a projection of) the invoice lines to a dimension with unique ``key``, splitting off
-    hot keys so that an invoice or track holding a large share of all lines is joined against a
-    broadcast of its own dimension row instead of landing in one task."""
+    """Join (a projection of) the invoice lines to a dimension with unique ``key``, spreading the lines
+    of an invoice or track that holds a large share of them over many tasks."""
     return join_splitting_hot_keys(lines, dim, key, how, hot=hot_line_keys(t, key))
 
 
@@ -64,6 +63,20 @@ def lines_by(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def shared_aggregate(t: SalesTables, name: str, build: Callable[[SalesTables], DataFrame]) -> DataFrame:
+    """``build(t)``; if ``t`` was prepared for several reports, one persisted copy that they all use."""
+    if not t.shared.get("persist"):
+        return build(t)
+    if name not in t.shared:
+        t.shared[name] = build(t).persist()
+    return t.shared[name]
+
+
+def track_totals(t: SalesTables) -> DataFrame:
+    """Units and exact revenue per track id on the lines, whether the track exists or not."""
+    return shared_aggregate(t, "track_totals", lambda t: lines_by(t.invoice_line, ["track_id"]))
+
+
 def invoice_sales(t: SalesTables) -> DataFrame:
     """One row per invoice that exists and has lines.
 
@@ -101,8 +114,7 @@ def customer_sales(t: SalesTables, customer_columns: Sequence[str] = ("country",
 def invoice_countries(t: SalesTables) -> DataFrame:
     """``invoice_id -> customer_id, country, invoice_date`` for invoices whose customer exists.
 
-    The invoice-to-customer join splits off hot customers (a reseller holding a few percent of
-    all invoices) and joins them against a broadcast of their own rows.
+    The join spreads the invoices of hot customers (a reseller holding a few percent of them).
     """
     header = t.invoice.select("invoice_id", "customer_id", "invoice_date")
     customers = t.store_customer.select("customer_id", "country")
@@ -169,7 +181,7 @@ def track_genres(t: SalesTables) -> DataFrame:
 def track_sales(t: SalesTables) -> DataFrame:
     """Exact units and revenue per sold track that exists, with its name, album and genre ids."""
     tracks = t.track.select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
-    return lines_by(t.invoice_line, ["track_id"]).join(tracks, "track_id")
+    return track_totals(t).join(tracks, "track_id")
 
 
 def with_artist_names(df: DataFrame, t: SalesTables) -> DataFrame:

@@ -11,20 +11,15 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_from_key, year_from_key
 from salescope.functions.money import money
-from salescope.plans.shared import customer_sales, invoice_sales, lines_by, product_dimension
+from salescope.plans.shared import customer_sales, invoice_sales, product_dimension, shared_aggregate, track_totals
 from salescope.sources.tables import SalesTables
 
 VIEW_NAMES = ("v_sales_by_country", "v_monthly_sales", "v_product_sales")
 
 
-def _shared(t: SalesTables, name: str, build) -> DataFrame:
-    cached = t.shared.get(name)
-    return cached if cached is not None else build(t)
-
-
 def country_totals(t: SalesTables) -> DataFrame:
     """Exact per-country totals: country, n_customers, n_invoices, revenue (decimal)."""
-    return _shared(t, "country_totals", _country_totals)
+    return shared_aggregate(t, "country_totals", _country_totals)
 
 
 def _country_totals(t: SalesTables) -> DataFrame:
@@ -48,7 +43,7 @@ def sales_by_country(t: SalesTables) -> DataFrame:
 
 def month_totals(t: SalesTables) -> DataFrame:
     """Exact per-month totals: year_month, n_invoices, units_sold, revenue (decimal)."""
-    return _shared(t, "month_totals", _month_totals)
+    return shared_aggregate(t, "month_totals", _month_totals)
 
 
 def _month_totals(t: SalesTables) -> DataFrame:
@@ -78,11 +73,11 @@ def monthly_sales_with_calendar(t: SalesTables) -> DataFrame:
 
 def product_totals(t: SalesTables) -> DataFrame:
     """Exact per-track totals for sold tracks that exist, with artist and genre where known."""
-    return _shared(t, "product_totals", _product_totals)
+    return shared_aggregate(t, "product_totals", _product_totals)
 
 
 def _product_totals(t: SalesTables) -> DataFrame:
-    per_track = lines_by(t.invoice_line, ["track_id"])
+    per_track = track_totals(t)
     return per_track.join(product_dimension(t), "track_id").select(
         "track_id", "track_name", "artist_name", "genre", "album_id", "artist_id", "genre_id",
         "media_type_id", "units_sold", "revenue",
@@ -98,37 +93,35 @@ def product_sales(t: SalesTables) -> DataFrame:
 
 
 def register_sales_views(t: SalesTables) -> DataFrame:
-    """Register the three shared views as temporary views and report their row counts.
+    """Build the three shared aggregates, register them as temporary views and report their row counts.
 
-    Registering again replaces the earlier definitions; the input tables are never written.
+    The aggregates are persisted, so later queries on the views read no lines again. Registering
+    again replaces the earlier definitions; the input tables are never written.
     """
+    prepared = prepare(t)
     views = {
-        "v_sales_by_country": sales_by_country(t),
-        "v_monthly_sales": monthly_sales_with_calendar(t),
-        "v_product_sales": product_sales(t),
+        "v_sales_by_country": sales_by_country(prepared),
+        "v_monthly_sales": monthly_sales_with_calendar(prepared),
+        "v_product_sales": product_sales(prepared),
     }
     counts = None
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-        row = df.sparkSession.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-        row = row.select(F.lit(name).alias("view_name"), "row_count")
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
     return counts
 
 
 def prepare(t: SalesTables) -> SalesTables:
-    """A copy of ``t`` whose three shared aggregates are computed once and persisted.
+    """A copy of ``t`` whose reports share their aggregates: each is persisted when first asked for.
 
-    Reports run against the copy reuse them instead of recomputing from the line table. Call
-    ``release`` when done. Persisted blocks lost with an executor are recomputed from lineage,
+    Call ``release`` when done. Persisted blocks lost with an executor are recomputed from lineage,
     which is deterministic here.
     """
     prepared = t.replace()
+    prepared.shared["persist"] = True
     if "versions" in t.shared:
         prepared.shared["versions"] = t.shared["versions"]
-    for name, build in (("country_totals", _country_totals), ("month_totals", _month_totals),
-                        ("product_totals", _product_totals)):
-        prepared.shared[name] = build(t).persist()
     return prepared
 
 

@@ -122,13 +122,13 @@ def test_ntile_matches_sql_semantics(spark):
     assert got == [sql_ntile(p, n, 5) for p, n in cases]
 
 
-def test_scale_settings_grow_with_input_and_stay_bounded():
+def test_scale_settings_follow_the_input():
     from salescope.session import scale_settings
 
     small, large, huge = (scale_settings(n) for n in (10**6, 10**13, 10**17))
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert 200 < int(large["spark.sql.shuffle.partitions"]) <= 100_000
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 10**17 // (256 * 1024 * 1024)
+    assert 200 < int(large["spark.sql.shuffle.partitions"]) < int(huge["spark.sql.shuffle.partitions"])
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

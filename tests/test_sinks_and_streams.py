@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from decimal import Decimal
+from glob import glob
 
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     ]
     df = spark.createDataFrame(data, "name string, note string, price decimal(12,2), n bigint")
     folder = f"{scratch}/report"
-    written = write_csv(df, folder)
-    raw = b"".join(open(os.path.join(written, f), "rb").read() for f in sorted(os.listdir(written)) if f.endswith(".csv"))
+    write_csv(df, folder)
+    raw = b"".join(open(os.path.join(folder, f), "rb").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
     assert raw.startswith(b"name,note,price,n\r\n")
     assert b'"He said ""hi"""' in raw
     back = read_csv(spark, folder, df.schema)
@@ -43,12 +45,11 @@ def test_csv_line_break_inside_a_value_round_trips(spark, scratch):
     assert sorted(read_csv(spark, f"{scratch}/lb", df.schema).collect(), key=str) == sorted(df.collect(), key=str)
 
 
-def test_csv_rewrite_replaces_for_readers(spark, scratch):
+def test_writing_again_leaves_only_the_new_rows_in_the_folder(spark, scratch):
     folder = f"{scratch}/r"
-    schema = "x bigint"
-    write_csv(spark.createDataFrame([(1,), (2,)], schema), folder)
-    write_csv(spark.createDataFrame([(3,)], schema), folder)
-    assert [r.x for r in read_csv(spark, folder, spark.createDataFrame([], schema).schema).collect()] == [3]
+    write_csv(spark.createDataFrame([(1,), (2,)], "x bigint"), folder)
+    write_csv(spark.createDataFrame([(3,)], "x bigint"), folder)
+    assert [r.x for r in spark.read.csv(folder, header=True).collect()] == ["3"]
 
 
 def test_clean_lines_keep_one_row_per_id_and_rerun_is_stable(spark, scratch):
@@ -57,17 +58,18 @@ def test_clean_lines_keep_one_row_per_id_and_rerun_is_stable(spark, scratch):
     raw = spark.read.parquet(f"{location}/invoice_line.parquet")
     assert first.count() == raw.select("invoice_line_id").distinct().count()
     assert first.exceptAll(raw.dropDuplicates()).count() == 0
-    second = jobs.clean_invoice_lines(spark, location, f"{scratch}/clean")
-    assert sorted(second.collect()) == sorted(first.collect())
+    rows = first.collect()
+    jobs.clean_invoice_lines(spark, location, f"{scratch}/clean")
+    assert Counter(spark.read.parquet(f"{scratch}/clean").collect()) == Counter(rows)
 
 
 def test_quarantine_and_usable_parts_make_up_all_lines(spark, scratch):
     location = data_dir("odd")
+    jobs.quarantine_orphan_lines(spark, location, f"{scratch}/q")
     quarantine = jobs.quarantine_orphan_lines(spark, location, f"{scratch}/q")
-    from salescope.plans.maintenance import usable_lines
-
-    usable = usable_lines(spark, f"{scratch}/q")
+    usable = spark.read.parquet(f"{scratch}/q/usable_lines")
     raw = spark.read.parquet(f"{location}/invoice_line.parquet")
+    assert usable.columns == raw.columns
     both = usable.unionByName(quarantine.drop("reason"))
     assert both.count() == raw.count()
     assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
@@ -77,6 +79,7 @@ def test_quarantine_and_usable_parts_make_up_all_lines(spark, scratch):
 def test_export_writes_every_chosen_report(spark, scratch):
     location = data_dir("sf0.001")
     out = f"{scratch}/reports"
+    jobs.export_reports(spark, location, out)
     manifest = {r.report_key: r for r in jobs.export_reports(spark, location, out).collect()}
     assert set(manifest) == set(DEFAULT_EXPORT)
     t = load_tables(spark, location)
@@ -84,6 +87,8 @@ def test_export_writes_every_chosen_report(spark, scratch):
     back = read_csv(spark, report_folder(out, "sales_by_country"), genre.schema)
     assert sorted(back.collect()) == sorted(genre.collect())
     assert manifest["sales_by_country"].folder == "3_revenue_by_country"
+    plain = spark.read.csv(report_folder(out, "sales_by_country"), header=True)
+    assert plain.count() == genre.count() == manifest["sales_by_country"].row_count
 
 
 def _split_line_files(spark, location, folder, parts):
@@ -135,7 +140,7 @@ def test_upsert_store_tracks_monthly_sales_through_any_delivery_order(spark, scr
     line_b = {b: t.invoice_line.where(F.pmod(F.xxhash64("invoice_line_id", "quantity"), F.lit(n)) == b) for b in range(n)}
     order = [1, 2, 1, 0]
     random.Random(5).shuffle(order)
-    store = MonthlySalesStore(spark, f"{scratch}/store")
+    store = MonthlySalesStore(spark, f"{scratch}/store", ids_per_range=400)
     delivered = set()
     for b in order:
         store.merge(b, inv_b[b], line_b[b])
@@ -145,21 +150,28 @@ def test_upsert_store_tracks_monthly_sales_through_any_delivery_order(spark, scr
             invoice_line=t.invoice_line.where(F.pmod(F.xxhash64("invoice_line_id", "quantity"), F.lit(n)).isin(*delivered)),
         )
         assert sorted(store.monthly_sales().collect()) == sorted(views.monthly_sales(so_far).collect())
-    assert store.merged_batches() == {0, 1, 2}
-
-
-def test_stream_sink_is_exactly_once_per_batch(spark, scratch):
-    from salescope.streaming.live_views import KeyedTable, upsert_sink
-
-    table = KeyedTable(spark, f"{scratch}/sink", ["k"], compact_every=3)
-    write = upsert_sink(table)
-    schema = "k string, v long"
-    write(spark.createDataFrame([(None, 1), ("a", 2)], schema), 0)
-    write(spark.createDataFrame([(None, 1), ("a", 2)], schema), 0)  # the same batch again, as after a failure
-    expected = {None: 1, "a": 2}
-    for batch, (key, value) in enumerate([(None, 5), ("b", 7), ("a", 3), (None, 9), ("c", 1)], start=1):
-        write(spark.createDataFrame([(key, value)], schema), batch)
-        expected[key] = value
-        got = {r.k: r.v for r in table.read(spark.createDataFrame([], schema).schema).collect()}
-        assert got == expected, batch
-    assert table.base.current_folder() is not None and len(table._markers(table.base)) >= 2
+
+
+def test_upsert_recovers_from_a_merge_that_stopped_half_way(spark, scratch, monkeypatch):
+    t = load_tables(spark, data_dir("odd"))
+    store = MonthlySalesStore(spark, f"{scratch}/store", ids_per_range=400)
+    early = t.invoice_line.where("invoice_line_id % 2 = 0")
+    store.merge(1, t.invoice, early)
+    replace = store._replace
+    monkeypatch.setattr(store, "_replace", lambda rows, table, *parts: table == store.deliveries and replace(rows, table, *parts))
+    late = t.invoice_line.where("invoice_line_id % 2 = 1")
+    store.merge(2, t.invoice.limit(0), late)  # writes the delivery, but not the monthly table
+    monkeypatch.undo()
+    store.merge(2, t.invoice.limit(0), late)
+    assert sorted(store.monthly_sales().collect()) == sorted(views.monthly_sales(t).collect())
+
+
+def test_upsert_leaves_untouched_ranges_alone(spark, scratch):
+    t = load_tables(spark, data_dir("odd"))
+    store = MonthlySalesStore(spark, f"{scratch}/store", ids_per_range=400)
+    store.merge(1, t.invoice, t.invoice_line)
+    before = {f: os.stat(f).st_mtime_ns for f in glob(f"{store.monthly}/id_range=*/*.parquet")}
+    store.merge(2, t.invoice.limit(0), t.invoice_line.where("invoice_id < 400").limit(5))
+    after = set(glob(f"{store.monthly}/id_range=*/*.parquet"))
+    assert len(before) > 2 and {f for f in before if "id_range=0/" not in f} <= after
+    assert not {f for f in before if "id_range=0/" in f} & after

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 
 from salescope import jobs
+from salescope.operators.sketches import hot_keys
+from salescope.plans import maintenance, profiling, views
+from salescope.sources.tables import load_tables
 from salescope.streaming import jobs as stream_jobs
 from tests.builders import D, album, customer, default_genres, default_media, employee, invoice, tables, track, ts
 from tests.oracle import PLANS_DIR, compare, reference_sql
 
-REPORTS = sorted(p.stem for p in PLANS_DIR.glob("*.sql") if p.stem != "upsert_monthly_sales")
+REPORTS = sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
 
 
 @pytest.fixture(scope="module")
@@ -66,24 +70,26 @@ def skewed_store(spark):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql_on_skewed_store(spark, skewed_store, name):
-    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
-    compare(job(spark, skewed_store), reference_sql(name), skewed_store)
+    compare(getattr(jobs, name)(spark, skewed_store), reference_sql(name), skewed_store)
 
 
-def test_hot_keys_are_found_on_skewed_store(spark, skewed_store):
-    from salescope.operators.sketches import hot_keys
-    from salescope.sources.tables import load_tables
+def test_streams_match_the_batch_reports_on_skewed_store(spark, skewed_store):
+    t = load_tables(spark, skewed_store)
+    assert sorted(stream_jobs.monthly_sales_stream(spark, skewed_store).collect()) == sorted(views.monthly_sales(t).collect())
+    assert Counter(stream_jobs.country_sales_stream(spark, skewed_store).collect()) == Counter(views.sales_by_country(t).collect())
+    assert Counter(stream_jobs.product_sales_stream(spark, skewed_store).collect()) == Counter(views.product_sales(t).collect())
+
 
+def test_hot_keys_are_found_on_skewed_store(spark, skewed_store):
     t = load_tables(spark, skewed_store)
     assert 1 in hot_keys(t.invoice_line, "track_id")
     assert 7 in hot_keys(t.invoice_line, "invoice_id")
     assert 1 in hot_keys(t.invoice, "customer_id", sample=0.5)
 
 
-def test_hot_track_is_split_off_in_line_level_joins(spark, skewed_store):
-    import re
-
-    plan = jobs.price_mismatch_lines(spark, skewed_store)._jdf.queryExecution().optimizedPlan().toString()
-    # The lines of the hot track are filtered out of the shuffle join and joined on their own.
-    assert re.search(r"track_id#\d+L = 1\)|track_id#\d+L IN \(1[,)]|track_id#\d+L INSET 1[, ]", plan), plan
-    assert "NOT track_id" in plan or "NOT (track_id" in plan, plan
+def test_line_level_joins_read_the_lines_once_and_spread_hot_keys(spark, skewed_store):
+    t = load_tables(spark, skewed_store)
+    for lines in (profiling.denormalized_sales_lines(t), profiling.price_mismatch_lines(t), maintenance.classify_lines(t)):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert len([x for x in plan.splitlines() if "Scan" in x and "/invoice_line.parquet" in x]) == 1
+        assert "_salt" in plan
