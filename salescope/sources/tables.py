@@ -150,43 +150,63 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[col.name for col in declared.fields])
 
 
-# Tables already checked in this process: (path, format) -> fingerprint of the checked version.
-_CHECKED: dict[tuple[str, str], str] = {}
+# Part files already checked in this process, by path, modification time and length.
+_CHECKED: set[tuple[str, int, int]] = set()
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str | None:
-    """Modification time and length of ``path`` on its file system, or None if it is missing."""
+def _part_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, modification time and length of the data files at ``path``; none if it is missing."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        return None
-    status = fs.getFileStatus(hadoop_path)
-    return f"{status.getModificationTime()}:{status.getLen()}"
+        return []
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return sorted(found)
+
+
+def _stored_schema(spark: SparkSession, file: str) -> str:
+    """The schema in a Parquet file's footer, as text."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(file), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one store table and conform it to its declared schema.
 
-    Self-describing formats (Parquet, ORC) are first read with their stored schema and checked,
-    so a mistyped column is reported instead of being silently cast; text formats are read with
-    the declared schema. A table version already checked in this process (same path, modification
-    time and length) is read directly with the declared schema, which skips Spark's schema
-    inference job.
+    Self-describing formats (Parquet, ORC) are checked against the declared schema, so a mistyped
+    column is reported instead of being silently cast, and a column that only some Parquet part files
+    lack is reported instead of being read as null. Part files that this process has checked before
+    are not read again. Text formats are read with the declared schema.
     """
     path = table_path(location, name, fmt)
-    fingerprint = _fingerprint(spark, path)
-    if fingerprint is None:
+    parts = _part_files(spark, path)
+    if not parts:
         raise TableSchemaError(f"table {name}: not found at {path}")
     declared = TABLE_SCHEMAS[name]
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    if fmt not in ("parquet", "orc") or _CHECKED.get((path, fmt)) == fingerprint:
-        return reader.schema(declared).load(path)
-    df = conform(reader.load(path), name)
-    _CHECKED[(path, fmt)] = fingerprint
-    return df
+    if fmt == "orc":
+        return conform(spark.read.orc(path), name)
+    new = [part for part in parts if part not in _CHECKED] if fmt == "parquet" else []
+    if new:
+        with ThreadPoolExecutor(max_workers=32) as pool:
+            schemas = pool.map(lambda part: _stored_schema(spark, part[0]), new)
+            examples = {schema: part[0] for schema, part in zip(schemas, new)}
+        for file in examples.values():  # one file of each distinct schema, normally a single one
+            conform(spark.read.parquet(file), name)
+        _CHECKED.update(new)
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    return reader.format(fmt).schema(declared).load(path)
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> SalesTables:
@@ -201,7 +221,6 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Sal
     # Which stored version each table was read from, so facts derived from the data alone (such
     # as its hot join keys) can be reused while the files are unchanged.
     tables.shared["versions"] = {
-        name: (table_path(location, name, fmt), _fingerprint(spark, table_path(location, name, fmt)))
-        for name in TABLE_NAMES
+        name: tuple(_part_files(spark, table_path(location, name, fmt))) for name in TABLE_NAMES
     }
     return tables

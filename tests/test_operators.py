@@ -16,7 +16,7 @@ from salescope.functions.money import percent, rounded_ratio
 from salescope.operators.cumulative import with_global_running_sum
 from salescope.operators.joins import join_splitting_hot_keys
 from salescope.operators.sketches import frequent_values, heavy_hitters
-from salescope.sources.tables import TableSchemaError, load_tables
+from salescope.sources.tables import TableSchemaError, load_tables, read_table
 from tests.oracle import data_dir
 
 cents = st.integers(min_value=-10**14, max_value=10**14)
@@ -97,6 +97,18 @@ def test_loader_rejects_missing_and_mistyped_tables(spark, scratch):
         load_tables(spark, scratch)
 
 
+def test_loader_rejects_one_part_file_that_lacks_or_mistypes_a_column(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/invoice_line.parquet")
+    for name, change in (("absent", lines.drop("quantity")), ("mistyped", lines.withColumn("quantity", F.lit("1")))):
+        path = f"{scratch}/{name}/invoice_line.parquet"
+        lines.repartition(3).write.parquet(path)
+        assert read_table(spark, f"{scratch}/{name}", "invoice_line").count() == lines.count()
+        change.coalesce(1).write.mode("append").parquet(path)
+        for _ in range(2):
+            with pytest.raises(TableSchemaError, match="quantity"):
+                read_table(spark, f"{scratch}/{name}", "invoice_line")
+
+
 def test_loader_keeps_values_as_stored(spark):
     t = load_tables(spark, data_dir("odd"))
     raw = spark.read.parquet(f"{data_dir('odd')}/store_customer.parquet")
