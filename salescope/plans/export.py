@@ -75,6 +75,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "monthly_sales_by_region": ("3_revenue_by_country", geography.monthly_sales_by_region),
     "region_year_over_year_growth": ("3_revenue_by_country", geography.region_year_over_year_growth),
     "seasonality_by_region": ("3_revenue_by_country", geography.seasonality_by_region),
+    "forecast_monthly_revenue": ("4_monthly_sales_analysis", time_series.forecast_monthly_revenue),
     "year_to_date_revenue": ("4_monthly_sales_analysis", time_series.year_to_date_revenue),
     "genre_moving_average_revenue": ("4_monthly_sales_analysis", time_series.genre_moving_average_revenue),
     "genre_share_by_year": ("4_monthly_sales_analysis", time_series.genre_share_by_year),

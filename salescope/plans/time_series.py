@@ -145,3 +145,28 @@ def genre_share_by_year(t: SalesTables) -> DataFrame:
         )
         .orderBy("year", F.desc("revenue"), "genre")
     )
+
+
+def forecast_monthly_revenue(t: SalesTables, months: int = 12) -> DataFrame:
+    """Expected revenue of the ``months`` months after the last one with lines.
+
+    Fits revenue = level of the calendar month + slope x months passed, by least squares over all
+    months with revenue. The slope follows from the deviations from each calendar month's own mean;
+    it is 0 if no calendar month occurs in two years. A calendar month never seen gives null.
+    """
+    position = year_from_key("year_month") * 12 + month_from_key("year_month") - 1
+    observed = month_totals(t).select(position.alias("at"), F.col("revenue").cast("double").alias("revenue"))
+    seasons = observed.where("revenue IS NOT NULL").groupBy((F.col("at") % 12).alias("season")).agg(
+        F.avg("at").alias("mean_at"), F.avg("revenue").alias("mean"),
+        (F.covar_pop("at", "revenue") * F.count("*")).alias("joint"), (F.var_pop("at") * F.count("*")).alias("spread"),
+    )
+    slope = seasons.agg(F.coalesce(F.try_divide(F.sum("joint"), F.sum("spread")), F.lit(0.0)).alias("slope"))
+    last = observed.agg(F.max("at").alias("last")).where("last IS NOT NULL")
+    future = last.select(F.explode(F.sequence(F.col("last") + 1, F.col("last") + months)).alias("at"))
+    value = F.col("mean") + F.col("slope") * (F.col("at") - F.col("mean_at"))
+    year, month = F.floor(F.col("at") / 12), F.col("at") % 12 + 1
+    return (
+        future.withColumn("season", F.col("at") % 12).join(seasons, "season", "left").crossJoin(slope)
+        .select(F.format_string("%04d-%02d", year, month).alias("year_month"), value.alias("forecast_revenue"))
+        .orderBy("year_month")
+    )
