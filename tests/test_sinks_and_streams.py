@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from salescope import jobs
 from salescope.plans import views
 from salescope.plans.export import DEFAULT_EXPORT, report_folder
+from salescope.plans.sales_table import build_sales_table
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.tables import load_tables
 from salescope.streaming import jobs as stream_jobs
 from salescope.streaming.upsert import MonthlySalesStore
+from tests.builders import D, customer, ts
 from tests.oracle import data_dir
+from tests.small_store import small_store
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
@@ -175,3 +178,22 @@ def test_upsert_leaves_untouched_ranges_alone(spark, scratch):
     after = set(glob(f"{store.monthly}/id_range=*/*.parquet"))
     assert len(before) > 2 and {f for f in before if "id_range=0/" not in f} <= after
     assert not {f for f in before if "id_range=0/" in f} & after
+
+
+def test_sales_table_holds_clean_lines_by_month(spark, scratch):
+    names = ["Norway", "norway ", "\tNORWAY\n", "norway", "NORWAY", "  ", None]
+    store = small_store(spark)
+    customers = [customer(i, name) for i, name in enumerate(names, start=1)]
+    t = store.replace(store_customer=spark.createDataFrame(customers, store.store_customer.schema))
+    early = t.replace(invoice=t.invoice.where("invoice_id != 3"))
+    build_sales_table(early, f"{scratch}/s")
+    assert {r["invoice_id"] for r in spark.read.parquet(f"{scratch}/s/lines_without_invoice").collect()} == {3, 77}
+    rows = {r["invoice_line_id"]: r for r in build_sales_table(t, f"{scratch}/s").collect()}
+    assert set(rows) == {1, 2, 3, 4, 5, 6, 7, 8}
+    assert [r["invoice_line_id"] for r in spark.read.parquet(f"{scratch}/s/lines_without_invoice").collect()] == [9]
+    # NORWAY and norway have two customers each; the smaller in binary order wins.
+    assert rows[1][:7] == ("2020-01", 1, 1, ts(2020, 1), 1, "NORWAY", 1) and rows[3]["country"] == "NORWAY"
+    assert rows[5][7:] == ("Song B", 11, 2, "Bo", "Rock", D(2.5), 2)
+    assert rows[6]["track_id"] == 88 and rows[6]["track_name"] is None
+    assert (rows[8]["customer_id"], rows[8]["country"]) == (99, None)
+    assert os.path.isdir(f"{scratch}/s/sales/sale_month=2021-02")
