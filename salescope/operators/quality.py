@@ -49,23 +49,17 @@ def orphan_counts(child: DataFrame, child_key: str, parent: DataFrame, parent_ke
 def duplicate_counts(df: DataFrame, table: str, key: str) -> DataFrame:
     """One row: table_name, row_count, distinct_keys, repeated_keys and exact_repeat_rows.
 
-    Whole rows are compared with nulls equal, as ``GROUP BY`` does.
+    Whole rows are compared with nulls equal, as ``GROUP BY`` does. The table is read once: equal rows
+    are counted first, then the rows of each key.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = per_key.agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(key).agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_repeats"))
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count_if(F.col(key).isNotNull()).alias("distinct_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
-    )
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.count(F.lit(1)).alias("_distinct_rows")
-    )
-    return keys.crossJoin(distinct_rows).select(
-        F.lit(table).alias("table_name"),
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        "distinct_keys", "repeated_keys",
-        (F.coalesce("row_count", F.lit(0)) - F.col("_distinct_rows")).cast("bigint").alias("exact_repeat_rows"),
-    )
+        F.coalesce(F.sum("_repeats"), F.lit(0)).cast("bigint").alias("exact_repeat_rows"),
+    ).select(F.lit(table).alias("table_name"), "*")
 
 
 def reconcile(totals: dict[str, DataFrame]) -> DataFrame:
