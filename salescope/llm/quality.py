@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Shares of a line that count once more when they are high.
 TELLING_SHARE = 0.3
+N_FEATURES = 14
 
 
 def _flags(members: bytes) -> np.ndarray:
@@ -170,16 +172,22 @@ class LineModel:
         return labels
 
     @staticmethod
-    def fit(lines: Lines, labels: np.ndarray, rounds: int = 300, rate: float = 1.0, shrink: float = 1e-4, shrink_moves: float = 1e-2) -> LineModel:
-        """Maximum likelihood by gradient ascent; the expected labels come from forward and backward sums."""
-        weights, moves = np.zeros(lines.features.shape[1]), np.zeros((2, 2))
+    def fit(
+        features: np.ndarray, first: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float = 1.0,
+        shrink: float = 1e-4, shrink_moves: float = 1e-2,
+    ) -> LineModel:
+        """Maximum likelihood by gradient ascent; the expected labels come from forward and backward sums.
+
+        All lines of a training text carry one label, which overstates how rarely labels change:
+        ``shrink_moves`` holds the scores of moves down."""
+        weights, moves = np.zeros(features.shape[1]), np.zeros((2, 2))
         speed = [np.zeros_like(weights), np.zeros_like(moves)]
-        steps = list(_steps(lines.first))
+        steps = list(_steps(first))
         pairs = np.concatenate([np.zeros(0, np.int64), *steps[1:]])
         seen = np.zeros((2, 2))
         np.add.at(seen, (labels[pairs - 1], labels[pairs]), 1)
         for _ in range(rounds):
-            gain = np.exp(np.clip(np.column_stack([np.zeros(len(labels)), lines.features @ weights]), -30, 30))
+            gain = np.exp(np.clip(np.column_stack([np.zeros(len(labels)), features @ weights]), -30, 30))
             forward, backward, jump = np.ones_like(gain), np.ones_like(gain), np.exp(moves)
             for t, at in enumerate(steps):
                 now = gain[at] * (forward[at - 1] @ jump if t else 1)
@@ -192,7 +200,7 @@ class LineModel:
             joint = forward[pairs - 1][:, :, None] * jump * (gain[pairs] * backward[pairs])[:, None, :]
             joint /= joint.sum((1, 2), keepdims=True)
             slopes = (
-                lines.features.T @ (labels - chance[:, 1]) / len(labels) - shrink * weights,
+                features.T @ (labels - chance[:, 1]) / len(labels) - shrink * weights,
                 (seen - joint.sum(0)) / len(labels) - shrink_moves * moves,
             )
             for total, slope, part in zip(speed, slopes, (weights, moves), strict=True):
@@ -201,6 +209,16 @@ class LineModel:
         return LineModel(weights, moves)
 
 
+def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        lines = read_lines(batch.column("text"))
+        ends = pa.array((lines.first * N_FEATURES).astype(np.int32))
+        features = pa.ListArray.from_arrays(ends, pa.array(lines.features.ravel().astype(np.float32)))
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id").cast(pa.int64()), "quality": batch.column("quality").cast(pa.int32()), "features": features
+        })
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, max_bytes: int = 50_000) -> LineModel | None:
     """Learns the line model from labelled documents: all lines of a good one (``quality`` 1) count as
     content, all lines of a bad one as boilerplate.
@@ -212,12 +230,16 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, max_b
     chosen = known.where("quality = 1").orderBy(*by_hash).limit(sample // 2)
     chosen = chosen.union(known.where("quality = 0").orderBy(*by_hash).limit(sample // 2))
     texts = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text")
-    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-    good = np.asarray(examples["quality"].to_pylist(), np.int64)
-    if len(set(good.tolist())) < 2:
+    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    measured = examples.select("doc_id", "quality", "text").mapInArrow(
+        _line_features, "doc_id bigint, quality int, features array<float>"
+    ).toArrow().sort_by("doc_id")
+    good = measured["quality"].to_numpy()
+    if len(np.unique(good)) < 2:
         return None
-    lines = read_lines(examples["text"].combine_chunks())
-    return LineModel.fit(lines, np.repeat(good, np.diff(lines.first)))
+    features = measured["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, N_FEATURES)
+    first = np.concatenate([[0], np.cumsum(pc.list_value_length(measured["features"]).to_numpy())]) // N_FEATURES
+    return LineModel.fit(features, first, np.repeat(good, np.diff(first)))
 
 
 @dataclass(frozen=True)
