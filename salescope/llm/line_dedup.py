@@ -37,7 +37,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     doc_id, text, key = F.col("row.doc_id"), F.col("row.text"), F.xxhash64("row.text")
     lines = F.transform(F.split(text, LINE_END), lambda x: F.xxhash64(F.trim(x, F.lit(WHITE_SPACE))))
-    windows = rows.select(doc_id.alias("doc"), key.alias("key"), lines.alias("lines")).select("doc", "key", F.inline(_line_windows(F.col("lines"))))
+    hashed = rows.select(doc_id.alias("doc"), key.alias("key"), lines.alias("lines"))
+    windows = hashed.select("doc", "key", F.inline(_line_windows(F.col("lines"))))
     place = F.struct("doc", "key", "at")
     repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     covered = (
@@ -50,8 +51,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     met = rows.join(covered, doc_id.eqNullSafe(F.col("doc")) & (key == F.col("key")), "left")
     met = met.withColumn("lines", F.split(text, LINE_END))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
+    rest = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     new = {
-        "text": F.when(F.col("covered").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")),
+        "text": F.when(F.col("covered").isNull(), text).otherwise(rest),
         "n_lines": F.when(text.isNull(), 0).otherwise(F.size("lines")),
         "n_removed": F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")),
     }

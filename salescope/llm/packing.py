@@ -94,7 +94,9 @@ def match_gaps(pieces: Mapping[int, int], capacity: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 3)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False
+) -> DataFrame:
     """Packs every document, as tokens of a byte-level BPE vocabulary plus ``end_id``, into sequences of
     at most ``capacity`` tokens.
 

@@ -78,9 +78,12 @@ def open_paths(tokens: Tokens, window: int) -> Callable[[Iterator[pa.RecordBatch
             if "start" in batch.schema.names:
                 start += batch.column("start").to_numpy()[row]
             row = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(row), batch.column("text_key").take(row), pa.array(start.astype(np.int32)), *map(pa.array, keys)],
-                names=["doc", "text_key", "start", "a", "b"],
-            )
+            yield pa.RecordBatch.from_pydict({
+                "doc": batch.column("doc").take(row),
+                "text_key": batch.column("text_key").take(row),
+                "start": pa.array(start.astype(np.int32)),
+                "a": pa.array(keys[0]),
+                "b": pa.array(keys[1]),
+            })
 
     return windows

@@ -71,4 +71,5 @@ def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFra
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return assign_shards(sized, ["doc_id", "text_crc32", "size"], shards, seed).withColumn("grown_shard", F.lit(None).cast("int"))
+    placed = assign_shards(sized, ["doc_id", "text_crc32", "size"], shards, seed)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))

@@ -39,11 +39,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(first_word, first_word[1:], strict=False):
             words = a + np.flatnonzero(kept[a:b])
             texts.append(b" ".join([raw[s:e] for s, e in zip(starts[words].tolist(), ends[words].tolist(), strict=True)]))
-        n_words, left = np.diff(first_word), np.add.reduceat(np.append(kept, False), first_word[:-1]) * (np.diff(first_word) > 0)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n_words), pa.array(n_words - left), pa.array(texts, pa.binary()).cast(pa.string())],
-            names=["doc_id", "n_words", "n_removed", "text"],
-        )
+        left = np.diff(np.concatenate([[0], np.cumsum(kept)])[first_word])
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id"),
+            "n_words": pa.array(np.diff(first_word)),
+            "n_removed": pa.array(np.diff(first_word) - left),
+            "text": pa.array(texts, pa.binary()).cast(pa.string()),
+        })
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -55,9 +57,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     words. Rows with equal ids never remove each other's words. Other columns are not read.
     """
     least = F.lit(-(2**63)).cast("bigint")
-    texts = docs.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("bigint"), least).alias("doc"), F.xxhash64("text").alias("text_key"), "text"
-    )
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), least).alias("doc")
+    texts = docs.select("doc_id", doc, F.xxhash64("text").alias("text_key"), "text")
     paths = written(texts.select("doc", "text_key", "text").mapInArrow(find_paths(words, WINDOW, GRAM), PATHS), "paths")
 
     in_docs = [F.min("doc").alias("first"), F.max("doc").alias("last")]
@@ -71,19 +72,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     kinds = shared.where("branches").groupBy("anchor", "content").agg(F.min("doc").alias("first_alike"))
     forks = shared.where("branches").join(kinds, ["anchor", "content"])
     alike = forks.where("doc > first_alike").select("doc", "text_key", *span)
-    several = kinds.groupBy("anchor").agg(F.min("first_alike").alias("lo"), F.max("first_alike").alias("hi")).where("lo < hi")
+    several = kinds.groupBy("anchor").agg((F.min("first_alike") < F.max("first_alike")).alias("several")).where("several")
     unlike = forks.where("doc = first_alike").join(several, "anchor", "left_semi")
     to_open = unlike.groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "edges")).alias("paths"))
     opened = texts.join(to_open, ["doc", "text_key"]).select("doc", "text_key", "text", "paths")
     edges = written(opened.mapInArrow(open_paths(words, WINDOW), WINDOWS), "edges")
     known = edges.groupBy("a", "b").agg(*in_docs).where("first < last")
-    single = edges.join(known, ["a", "b"]).where("doc > first").select("doc", "text_key", "start", F.lit(WINDOW).alias("length"))
+    later = edges.join(known, ["a", "b"]).where("doc > first")
+    single = later.select("doc", "text_key", "start", F.lit(WINDOW).alias("length"))
 
     found = straight.unionByName(alike).unionByName(single)
     spans = found.groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     none = F.array().cast("array<struct<start:int,length:int>>")
-    return (
-        texts.join(spans, ["doc", "text_key"], "left")
-        .select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
-        .mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, n_removed bigint, text string")
-    )
+    met = texts.join(spans, ["doc", "text_key"], "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return met.mapInArrow(_cut, f"doc_id {doc_id}, n_words bigint, n_removed bigint, text string")

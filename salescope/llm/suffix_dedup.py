@@ -171,9 +171,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     twice and get the same result. Other columns are not read.
     """
     least = F.lit(-(2**63)).cast("bigint")
-    texts = docs.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("bigint"), least).alias("doc"), F.xxhash64("text").alias("text_key"), "text"
-    )
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), least).alias("doc")
+    texts = docs.select("doc_id", doc, F.xxhash64("text").alias("text_key"), "text")
     key = ["doc", "text_key"]
     # The scan runs twice, which is cheaper than keeping the paths of all texts.
     paths = texts.select(*key, "text").mapInArrow(find_paths(characters, WINDOW, GRAM), PATHS)
@@ -192,23 +191,20 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     )
     pieces = written(pieces, "pieces")
 
-    grouped = pieces.where(F.col("variants") <= MAX_VARIANTS).repartition("anchor").sortWithinPartitions("anchor", *key, "start")
+    grouped = pieces.where(F.col("variants") <= MAX_VARIANTS).repartition("anchor")
+    grouped = grouped.sortWithinPartitions("anchor", *key, "start")
     sorted_out = grouped.mapInArrow(_sort_pieces, "doc bigint, text_key bigint, start int, length int")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - WINDOW + 1).alias("edges")))
     crowded = pieces.where(F.col("variants") > MAX_VARIANTS).select("doc", "text_key", "text", "start", whole.alias("paths"))
     windows = crowded.mapInArrow(open_paths(characters, WINDOW), WINDOWS)
     firsts = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    hashed = windows.join(firsts, ["a", "b"]).where(place > F.col("first")).select(*key, "start", F.lit(WINDOW).alias("length"))
+    later = windows.join(firsts, ["a", "b"]).where(place > F.col("first"))
+    hashed = later.select(*key, "start", F.lit(WINDOW).alias("length"))
 
     found = alike.unionByName(sorted_out).unionByName(hashed)
     spans = found.groupBy(*key).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     none = F.array().cast("array<struct<start:int,length:int>>")
-    return (
-        texts.join(spans, key, "left")
-        .select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
-        .mapInArrow(
-            _cut,
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary",
-        )
-    )
+    met = texts.join(spans, key, "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return met.mapInArrow(_cut, f"doc_id {doc_id}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
