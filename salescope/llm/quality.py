@@ -214,9 +214,8 @@ def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         lines = read_lines(batch.column("text"))
         ends = pa.array((lines.first * N_FEATURES).astype(np.int32))
         features = pa.ListArray.from_arrays(ends, pa.array(lines.features.ravel().astype(np.float32)))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id").cast(pa.int64()), "quality": batch.column("quality").cast(pa.int32()), "features": features
-        })
+        columns = {"place": batch.column("place"), "quality": batch.column("quality"), "features": features}
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, max_bytes: int = 50_000) -> LineModel | None:
@@ -231,9 +230,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, max_b
     chosen = chosen.union(known.where("quality = 0").orderBy(*by_hash).limit(sample // 2))
     texts = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text")
     examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    measured = examples.select("doc_id", "quality", "text").mapInArrow(
-        _line_features, "doc_id bigint, quality int, features array<float>"
-    ).toArrow().sort_by("doc_id")
+    measured = examples.select(by_hash[0].alias("place"), F.col("quality").cast("int"), "text").mapInArrow(
+        _line_features, "place bigint, quality int, features array<float>"
+    ).toArrow().sort_by("place")
     good = measured["quality"].to_numpy()
     if len(np.unique(good)) < 2:
         return None
