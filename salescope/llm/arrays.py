@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes worked on at a time; bounds a task's memory whatever the size of its batches.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,12 +89,13 @@ _power_tables: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n`` modulo 2**64; tables for texts of usual length are kept."""
     table = _power_tables.get(base)
     if table is None or len(table) <= n:
-        table = np.full(max(n + 1, SLICE_BYTES * 2), base, np.uint64)
+        table = np.full(1 << n.bit_length(), base, np.uint64)
         table[0] = 1
         np.cumprod(table, out=table)
-        if n <= SLICE_BYTES * 2:
+        if n <= 2 * SLICE_BYTES:
             _power_tables[base] = table
     return table[: n + 1]
 
