@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -115,6 +116,30 @@ def test_near_duplicates_of_a_hot_group(make_docs):
     assert all(c == i for i, (c,) in result.items() if i >= 2000)
 
 
+def test_near_duplicates_edited_independently(make_docs):
+    """Copies that resemble their source but not each other form one class, though the source has the highest id."""
+    rng = random.Random(11)
+    rows = []
+    for group, size in enumerate((20, 100, 300)):
+        source = [f"g{group}w{n}" for n in range(400)]
+        for i in range(size):
+            copy = list(source)
+            for at in rng.sample(range(400), rng.choice([6, 7, 8])):
+                copy[at] = f"edit{i}-{at}"
+            rows.append((1000 * group + i, " ".join(copy)))
+        rows.append((1000 * group + 999, " ".join(source)))
+    result = by_id(find_near_duplicates(make_docs(rows)), "class_id")
+    assert result == {i: (i // 1000 * 1000,) for i, _ in rows}
+
+
+def test_near_duplicates_in_a_chain(make_docs):
+    """Each text is similar to the next one only; the ids are in no order."""
+    words = [f"w{n}" for n in range(800)]
+    ids = random.Random(5).sample(range(60), 60)
+    rows = [(i, " ".join(words[8 * n : 8 * n + 100])) for n, i in enumerate(ids)]
+    assert set(by_id(find_near_duplicates(make_docs(rows)), "class_id").values()) == {(0,)}
+
+
 def test_signatures_estimate_weighted_jaccard(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGISTERS", 4096)
     base = [f"w{n}" for n in range(300)]
