@@ -4,8 +4,9 @@ Edits shift all words after them, so position by position a copy soon looks unli
 CGK embedding reads a text by a random walk (each word, with shared random bits, decides whether the
 walk moves on), and two walks over similar texts fall back into step after an edit: a small edit
 distance becomes a small Hamming distance. Sampled steps of the embedding are then keys of a
-locality-sensitive hash, repeated with new random bits. Every match of keys is verified by its edit
-distance.
+locality-sensitive hash, repeated with new random bits. As walks can miss copies, items are also cut
+into one part more than a copy may have edits: one part then stands in the copy unchanged. Every match
+of keys or parts is verified by its edit distance.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ WALKS, SAMPLES = 16, 4
 #: Items searched for in one pass over the documents; larger benchmarks take several.
 BLOCK_ITEMS, BLOCK_BYTES = 10_000, 8_000_000
 TABLE_BITS = 20
+#: Words by which an item's part is looked up; of longer parts, the first ones.
+PART_WORDS = 8
 
 #: Letters in lower case; ASCII characters other than letters and digits separate words.
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -81,6 +84,42 @@ class PassageIndex:
                 pairs = _table(np.concatenate([_pairs(self.items[m]) for m in members]))
                 self.sizes.append((size, vocabulary, pairs, _table(flat), flat[order], item[order]))
 
+        self.parts = self._parts(codes, first)
+
+    def _parts(self, codes: np.ndarray, first: np.ndarray) -> list[tuple]:
+        """For each length of parts: a table of their hashes, the sorted hashes, and their items and places there."""
+        spans = SpanHash(codes)
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(self.items):
+            n = len(words)
+            if n >= MIN_WORDS:
+                count = min(self._most_edits(n) + 1, n)
+                cuts = [n * i // count for i in range(count + 1)]
+                for a, b in zip(cuts, cuts[1:], strict=False):
+                    by_length.setdefault(min(b - a, PART_WORDS), []).append((item, a))
+        parts = []
+        for length, members in sorted(by_length.items()):
+            item, place = np.array(members).T
+            at = first[item] + place
+            hashes = spans.spans(at, at + length)
+            order = np.argsort(hashes, kind="stable")
+            parts.append((length, _table(hashes), hashes[order], item[order], place[order]))
+        return parts
+
+    def _unchanged_parts(self, codes: np.ndarray, text: np.ndarray) -> set[tuple[int, int, int]]:
+        """Where items would start whose parts stand in the texts: (text, first word, item)."""
+        found: set[tuple[int, int, int]] = set()
+        spans = SpanHash(codes)
+        for length, table, hashes, items, places in self.parts:
+            windows = spans.windows(length)
+            at = np.flatnonzero(table[windows & np.uint64((1 << TABLE_BITS) - 1)])
+            at = at[text[at] == text[at + length - 1]]
+            begin, stop = np.searchsorted(hashes, windows[at], "left"), np.searchsorted(hashes, windows[at], "right")
+            count = stop - begin
+            at, part = np.repeat(at, count), np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            found.update(zip(text[at].tolist(), (at - places[part]).tolist(), items[part].tolist(), strict=True))
+        return found
+
     @staticmethod
     def _keys(codes: np.ndarray, at: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
         """One key per walk (rows) for each window that starts at ``at`` and may read up to ``end``."""
@@ -126,6 +165,7 @@ class PassageIndex:
         low = np.uint64((1 << TABLE_BITS) - 1)
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         paired = _pairs(codes)
+        candidates = self._unchanged_parts(codes, text)
         for size, vocabulary, pairs, table, keys, items in self.sizes:
             # However a near copy's edits are spread, each spoils one word and two pairs of neighbours.
             edits = self._most_edits(2 * size - 1)
@@ -135,19 +175,21 @@ class PassageIndex:
             known = np.concatenate([[0], np.cumsum(pairs[paired & low])])
             likely &= known[end - 1] - known[: len(codes)] >= size - 1 - 2 * edits
             at = np.flatnonzero(likely)
-            candidates: set[tuple[int, int]] = set()
             for row in self._keys(codes, at, first[text[at] + 1], size) if len(at) else ():
                 hit = np.flatnonzero(table[row & low])
                 begin, stop = np.searchsorted(keys, row[hit], "left"), np.searchsorted(keys, row[hit], "right")
                 for start, a, b in zip(at[hit].tolist(), begin.tolist(), stop.tolist(), strict=True):
-                    candidates.update((start, item) for item in items[a:b].tolist())
-            for start, item in sorted(candidates):
-                owner, length = int(text[start]), len(self.items[item])
-                slack = self._most_edits(length)
-                begin, stop = max(start - slack, int(first[owner])), min(start + length + slack, int(first[owner + 1]))
-                edits, last = self._distance(item, codes[begin:stop].tolist())
-                if edits <= slack and edits < found.get((owner, item), (length,))[0]:
-                    found[owner, item] = edits, max(begin, begin + last - length), begin + last
+                    candidates.update((int(text[start]), start, item) for item in items[a:b].tolist())
+        for owner, start, item in sorted(candidates):
+            length = len(self.items[item])
+            slack = self._most_edits(length)
+            begin, stop = max(start - slack, int(first[owner])), min(start + length + slack, int(first[owner + 1]))
+            window, words = codes[begin:stop].tolist(), self.masks[item].keys()
+            if len(words & set(window)) < len(words) - slack:
+                continue  # each edit takes away one of the item's different words at most
+            edits, last = self._distance(item, window)
+            if edits <= slack and edits < found.get((owner, item), (length,))[0]:
+                found[owner, item] = edits, max(begin, begin + last - length), begin + last
         return [(t, i, edits, int(starts[a]), int(ends[b - 1])) for (t, i), (edits, a, b) in sorted(found.items())]
 
 def _indexes(benchmark: DataFrame, similarity: float) -> Iterator[PassageIndex]:
