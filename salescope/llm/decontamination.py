@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from salescope.llm.arrays import BYTE_CODES, SpanHash, find_words, mix, text_bytes, text_slices
 
-#: Shorter items are no passages: such word runs occur everywhere.
-MIN_WORDS = 5
+#: Items with fewer words and fewer letters and digits are no passages: such word runs occur everywhere.
+MIN_WORDS, MIN_LETTERS = 5, 20
 #: Independent walks, and steps sampled from each. With a tenth of the words edited, a walk's samples
 #: all agree in about a third of cases, so 16 walks miss fewer than one passage in a hundred.
 WALKS, SAMPLES = 16, 4
@@ -35,12 +35,32 @@ _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 _NORMAL[ord("A") : ord("Z") + 1] += 32
 
+#: Characters of scripts without spaces, each a word: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+def _split_unspaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts words before and after each character of a script without spaces."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return starts, ends
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    byte = [data[np.minimum(at + i, len(data) - 1)].astype(np.int64) & 0x3F for i in range(4)]
+    three = (byte[0] & 0x0F) << 12 | byte[1] << 6 | byte[2]
+    code = np.where(size == 4, (byte[0] & 0x07) << 18 | byte[1] << 12 | byte[2] << 6 | byte[3], three)
+    alone = np.any([(code >= a) & (code <= b) for a, b in _UNSPACED], axis=0)
+    cuts = np.union1d(at[alone], (at + size)[alone])
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(cuts > starts[word]) & (cuts < ends[word])]
+    return np.union1d(starts, cuts), np.union1d(ends, cuts)
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hash of each word, the first word of each text, and where words start and end in their text."""
     data, offsets = text_bytes(texts)
     data = _NORMAL[data]
-    starts, ends, first = find_words(data, offsets)
+    starts, ends = _split_unspaced(data, *find_words(data, offsets)[:2])
+    first = np.searchsorted(starts, offsets)
     shift = np.repeat(offsets[:-1], np.diff(first))
     return SpanHash(BYTE_CODES[data]).spans(starts, ends), first, starts - shift, ends - shift
 
@@ -84,19 +104,19 @@ class PassageIndex:
                 pairs = _table(np.concatenate([_pairs(self.items[m]) for m in members]))
                 self.sizes.append((size, vocabulary, pairs, _table(flat), flat[order], item[order]))
 
-        self.parts = self._parts(codes, first)
+        letters = [sum(c.isalnum() for c in text) if n < MIN_WORDS else 0 for n, text in zip(lengths, texts, strict=True)]
+        self.parts = self._parts(codes, first, (lengths >= MIN_WORDS) | (np.array(letters, int) >= MIN_LETTERS))
 
-    def _parts(self, codes: np.ndarray, first: np.ndarray) -> list[tuple]:
+    def _parts(self, codes: np.ndarray, first: np.ndarray, searched: np.ndarray) -> list[tuple]:
         """For each length of parts: a table of their hashes, the sorted hashes, and their items and places there."""
         spans = SpanHash(codes)
         by_length: dict[int, list[tuple[int, int]]] = {}
-        for item, words in enumerate(self.items):
-            n = len(words)
-            if n >= MIN_WORDS:
-                count = min(self._most_edits(n) + 1, n)
-                cuts = [n * i // count for i in range(count + 1)]
-                for a, b in zip(cuts, cuts[1:], strict=False):
-                    by_length.setdefault(min(b - a, PART_WORDS), []).append((item, a))
+        for item in np.flatnonzero(searched).tolist():
+            n = len(self.items[item])
+            count = min(self._most_edits(n) + 1, n)
+            cuts = [n * i // count for i in range(count + 1)] if n else []
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                by_length.setdefault(min(b - a, PART_WORDS), []).append((item, a))
         parts = []
         for length, members in sorted(by_length.items()):
             item, place = np.array(members).T
@@ -208,9 +228,11 @@ def _indexes(benchmark: DataFrame, similarity: float) -> Iterator[PassageIndex]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Benchmark items that occur in documents, up to ``1 - similarity`` edits per word of the item.
 
-    Words are compared without case and ASCII punctuation. Returns one row per row of ``docs`` and item
+    Words are compared without case and ASCII punctuation; in scripts without spaces each character is a
+    word. Returns one row per row of ``docs`` and item
     found in it: ``doc_id``, ``item_id``, ``edits`` (words changed, added or dropped in the best match) and
-    ``passage``, the text found. Null texts, and items that are null or under five words, never match.
+    ``passage``, the text found. Null texts, and items that are null or have under five words and under
+    20 letters and digits, never match.
     Other columns are not read.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
