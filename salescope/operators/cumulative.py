@@ -5,9 +5,8 @@ that moves all rows into one task. Instead:
 
 1. Range-partition the rows by the ordering; Spark samples the boundaries, and because the
    ordering ends on a unique key, even a value shared by a third of all rows is spread evenly.
-2. Tag each row with its slice (partition) number and persist the result, so that all later steps
-   see one layout. Blocks lost with an executor are recomputed through the same shuffle, whose
-   slice boundaries are fixed.
+2. Tag each row with its slice (partition) number and checkpoint the result, so that all later steps
+   see one layout, also after an executor is lost or the source files change.
 3. Sum each slice. Prefix-summing the slice totals gives each slice's offset; that table has one
    row per slice, so broadcasting it is bounded by the partition count, not the data.
 4. A window partitioned by slice adds the running sum inside the slice to the slice offset.
@@ -41,7 +40,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+    elif sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-checkpoints-"))
     else:
         raise RuntimeError(
@@ -50,6 +49,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the session's checkpoint folder.
+
+    Unlike a persisted table it is never mistaken for the current content of its source files: Spark
+    reuses persisted tables for every later query over the same path."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_global_running_sum(
     df: DataFrame,
     order: Sequence[Column],
@@ -65,7 +73,7 @@ def with_global_running_sum(
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *order).withColumn(_SLICE, F.spark_partition_id()).persist()
+    laid = stored(df.repartitionByRange(n, *order).withColumn(_SLICE, F.spark_partition_id()))
 
     slice_sums = laid.groupBy(_SLICE).agg(F.sum(value).alias("_slice_sum"))
     before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

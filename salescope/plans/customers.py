@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_from_key, year_from_key, year_month
 from salescope.functions.money import money, percent, rounded_ratio
-from salescope.operators.cumulative import with_global_running_sum
+from salescope.operators.cumulative import stored, with_global_running_sum
 from salescope.operators.joins import join_splitting_hot_keys
 from salescope.operators.series import with_growth
 from salescope.plans.shared import customer_sales, hot_table_keys, invoice_sales
@@ -91,8 +91,8 @@ def customer_lifetime_value(t: SalesTables) -> DataFrame:
     time one year later count. A cohort is ``complete`` once the store's latest invoice is no earlier
     than the end of every member's first year; incomplete ones stay, unadjusted.
     """
-    # One row per invoice with lines: persisted, as both the first purchases and the sums need it.
-    sales = invoice_sales(t).select("customer_id", "invoice_date", "revenue").persist()
+    # One row per invoice with lines: stored, as both the first purchases and the sums need it.
+    sales = stored(invoice_sales(t).select("customer_id", "invoice_date", "revenue"))
     firsts = sales.groupBy("customer_id").agg(F.min("invoice_date").alias("first")).join(
         t.store_customer.select("customer_id"), "customer_id"
     ).withColumn("end", F.col("first") + F.expr("INTERVAL '1' YEAR"))
@@ -150,7 +150,7 @@ def customer_rfm_scores(t: SalesTables, k: int = 5) -> DataFrame:
     scored = _score(base, [F.asc("_last_day"), F.asc("customer_id")], "r_score", k)
     scored = _score(scored, [F.asc("n_invoices"), F.asc("customer_id")], "f_score", k)
     scored = _score(scored, [F.asc_nulls_first("revenue"), F.asc("customer_id")], "m_score", k)
-    # The scored rows are persisted by now, so finding the latest day reads no lines again.
+    # The scored rows are stored by now, so finding the latest day reads no lines again.
     latest = scored.agg(F.max("_last_day").alias("_latest"))
     scored = scored.crossJoin(F.broadcast(latest)).withColumn(
         "recency_days", F.datediff("_latest", "_last_day").cast("bigint")

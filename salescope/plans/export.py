@@ -119,16 +119,31 @@ def write_report_csv(report: DataFrame, folder: str) -> DataFrame:
     return read_csv(report.sparkSession, folder, report.schema)
 
 
+def _empty_earlier_reports(spark: SparkSession, out: str, keys: Sequence[str]) -> None:
+    """Empty the folders of reports that an earlier run left under ``out`` and this run doesn't write.
+
+    A folder without data files stays: replacing output is Spark's overwrite, and nothing else in the
+    output folder, whoever put it there, is touched."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/*/*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = {(f.getPath().getParent().getName(), f.getPath().getName()) for f in found}
+    nothing = spark.createDataFrame([], "report string, part int")
+    for key, (topic, _) in REPORTS.items():
+        if key not in keys and (topic, key) in folders:
+            nothing.write.mode("overwrite").partitionBy("part").csv(report_folder(out, key))
+
+
 def export_reports(
     spark: SparkSession, location: str, out: str, keys: Sequence[str] = DEFAULT_EXPORT, fmt: str = "parquet",
     parallel: int = 4,
 ) -> DataFrame:
     """Whole batch run: load, build the shared aggregates once, write each chosen report as CSV.
 
-    Each report goes to ``out/<topic>/<key>``, replacing an earlier one. The aggregates that the chosen
-    reports share, and no others, are computed first; the reports then run as up to ``parallel``
-    concurrent Spark jobs, which keeps the cluster busy while small reports finish. Returns one row
-    per written report with its topic folder and row count (counted from what was written).
+    Each report goes to ``out/<topic>/<key>``, replacing an earlier one; reports of an earlier run that
+    are not chosen now are emptied first. The aggregates that the chosen reports share, and no others,
+    are computed once; the reports then run as up to ``parallel`` concurrent Spark jobs, which keeps
+    the cluster busy while small reports finish. Returns one row per written report with its topic
+    folder and row count (counted from what was written).
     """
     unknown = [k for k in keys if k not in REPORTS]
     if unknown:
@@ -139,13 +154,8 @@ def export_reports(
         written = write_report_csv(reports[key], report_folder(out, key))
         return key, REPORTS[key][0], written.count()
 
-    try:
-        reports = {key: REPORTS[key][1](tables) for key in keys}
-        for shared in list(tables.shared.values()):
-            if isinstance(shared, DataFrame):
-                shared.count()
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            rows = list(pool.map(write, keys))
-    finally:
-        views.release(tables)
+    _empty_earlier_reports(spark, out, keys)
+    reports = {key: REPORTS[key][1](tables) for key in keys}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, keys))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)

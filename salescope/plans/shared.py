@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import year_month, year_of
 from salescope.functions.money import line_revenue
+from salescope.operators.cumulative import stored
 from salescope.operators.joins import join_splitting_hot_keys, left_join_skipping_nulls
 from salescope.operators.sketches import hot_keys
 from salescope.sources.tables import SalesTables
@@ -64,11 +65,11 @@ def lines_by(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shared_aggregate(t: SalesTables, name: str, build: Callable[[SalesTables], DataFrame]) -> DataFrame:
-    """``build(t)``; if ``t`` was prepared for several reports, one persisted copy that they all use."""
-    if not t.shared.get("persist"):
+    """``build(t)``; if ``t`` was prepared for several reports, one stored copy that they all use."""
+    if not t.shared.get("store"):
         return build(t)
     if name not in t.shared:
-        t.shared[name] = build(t).persist()
+        t.shared[name] = stored(build(t))
     return t.shared[name]
 
 

@@ -95,8 +95,9 @@ def product_sales(t: SalesTables) -> DataFrame:
 def register_sales_views(t: SalesTables) -> DataFrame:
     """Build the three shared aggregates, register them as temporary views and report their row counts.
 
-    The aggregates are persisted, so later queries on the views read no lines again. Registering
-    again replaces the earlier definitions; the input tables are never written.
+    The aggregates are stored, so later queries on the views read no lines again. The views keep these
+    figures until they are registered again, which replaces them by those of the tables as they are
+    then. The input tables are never written.
     """
     prepared = prepare(t)
     views = {
@@ -113,24 +114,11 @@ def register_sales_views(t: SalesTables) -> DataFrame:
 
 
 def prepare(t: SalesTables) -> SalesTables:
-    """A copy of ``t`` whose reports share their aggregates: each is persisted when first asked for.
-
-    Call ``release`` when done. Persisted blocks lost with an executor are recomputed from lineage,
-    which is deterministic here.
+    """A copy of ``t`` whose reports share their aggregates: each is computed and stored when first
+    asked for. Reports on the original tables, or on tables loaded later, never see these copies.
     """
     prepared = t.replace()
-    prepared.shared["persist"] = True
+    prepared.shared["store"] = True
     if "versions" in t.shared:
         prepared.shared["versions"] = t.shared["versions"]
     return prepared
-
-
-def release(t: SalesTables) -> None:
-    """Unpersist the shared aggregates of a prepared ``SalesTables`` and forget its memos."""
-    for value in t.shared.values():
-        if isinstance(value, DataFrame):
-            value.unpersist()
-    versions = t.shared.get("versions")
-    t.shared.clear()
-    if versions is not None:
-        t.shared["versions"] = versions

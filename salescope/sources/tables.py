@@ -7,13 +7,21 @@ ignored. Rows and values are handed on exactly as stored: nothing is trimmed, dr
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
+FOOTERS_PER_TASK = 500
 
 # The declared schema of each store table, in column order.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -169,44 +177,60 @@ def _part_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
-def _stored_schema(spark: SparkSession, file: str) -> str:
-    """The schema in a Parquet file's footer, as text."""
-    jvm = spark.sparkContext._jvm
-    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-        jvm.org.apache.hadoop.fs.Path(file), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+def _stored_schema(file: str) -> str | None:
+    """The schema in a Parquet file's footer, as text; None if pyarrow has no access to the file's store."""
     try:
-        return reader.getFileMetaData().getSchema().toString()
-    finally:
-        reader.close()
+        uri = re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", file))
+        filesystem, path = FileSystem.from_uri(uri)
+        return parquet.read_schema(path, filesystem=filesystem).to_string(show_schema_metadata=False)
+    except (pa.ArrowException, OSError):
+        return None
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one store table and conform it to its declared schema.
+def _check_parts(spark: SparkSession, name: str, path: str, parts: list[str]) -> None:
+    """Conform the part files of a table to its declared schema; tasks read their footers."""
 
-    Self-describing formats (Parquet, ORC) are checked against the declared schema, so a mistyped
-    column is reported instead of being silently cast, and a column that only some Parquet part files
-    lack is reported instead of being read as null. Part files that this process has checked before
-    are not read again. Text formats are read with the declared schema.
-    """
+    def schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(schema=batch["file"].map(_stored_schema))
+
+    examples = [(parts[0], "")]
+    if len(parts) > 1:
+        files = spark.createDataFrame([(p,) for p in parts], "file string").repartition(-(-len(parts) // FOOTERS_PER_TASK))
+        found = files.mapInPandas(schemas, "file string, schema string")
+        # One file of each distinct schema, normally a single one.
+        examples = found.groupBy("schema").agg(F.min("file").alias("file")).select("file", "schema").collect()
+    for file, schema in examples:
+        # Without access through pyarrow, Spark merges the schemas of all part files in tasks of its own.
+        conform(spark.read.parquet(file) if schema is not None else spark.read.parquet(path, mergeSchema=True), name)
+
+
+def _read(spark: SparkSession, location: str, name: str, fmt: str) -> tuple[DataFrame, tuple]:
+    """One store table, and which stored version of it was read: its part files."""
     path = table_path(location, name, fmt)
     parts = _part_files(spark, path)
     if not parts:
         raise TableSchemaError(f"table {name}: not found at {path}")
     declared = TABLE_SCHEMAS[name]
     if fmt == "orc":
-        return conform(spark.read.orc(path), name)
+        return conform(spark.read.orc(path), name), tuple(parts)
     new = [part for part in parts if part not in _CHECKED] if fmt == "parquet" else []
     if new:
-        with ThreadPoolExecutor(max_workers=32) as pool:
-            schemas = pool.map(lambda part: _stored_schema(spark, part[0]), new)
-            examples = {schema: part[0] for schema, part in zip(schemas, new)}
-        for file in examples.values():  # one file of each distinct schema, normally a single one
-            conform(spark.read.parquet(file), name)
+        _check_parts(spark, name, path, [part[0] for part in new])
         _CHECKED.update(new)
     reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
-    return reader.format(fmt).schema(declared).load(path)
+    return reader.format(fmt).schema(declared).load(path), tuple(parts)
+
+
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one store table and conform it to its declared schema.
+
+    Self-describing formats (Parquet, ORC) are checked against the declared schema, so a mistyped
+    column is reported instead of being silently cast, and a column that only some Parquet part files
+    lack is reported instead of being read as null. Part files that this process has checked before
+    are not read again. Text formats are read with the declared schema.
+    """
+    return _read(spark, location, name, fmt)[0]
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> SalesTables:
@@ -216,11 +240,9 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Sal
     driver, and doing the nine one after another dominates the start-up of small reports.
     """
     with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
-        frames = dict(zip(TABLE_NAMES, pool.map(lambda n: read_table(spark, location, n, fmt), TABLE_NAMES)))
-    tables = SalesTables(**frames)
+        found = dict(zip(TABLE_NAMES, pool.map(lambda n: _read(spark, location, n, fmt), TABLE_NAMES)))
+    tables = SalesTables(**{name: table for name, (table, _) in found.items()})
     # Which stored version each table was read from, so facts derived from the data alone (such
     # as its hot join keys) can be reused while the files are unchanged.
-    tables.shared["versions"] = {
-        name: tuple(_part_files(spark, table_path(location, name, fmt))) for name in TABLE_NAMES
-    }
+    tables.shared["versions"] = {name: version for name, (_, version) in found.items()}
     return tables

@@ -5,18 +5,20 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from collections import Counter
 from decimal import Decimal
 from glob import glob
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.plans import views
-from salescope.plans.export import DEFAULT_EXPORT, report_folder
+from salescope.plans.export import DEFAULT_EXPORT, export_reports, report_folder
 from salescope.plans.sales_table import build_sales_table
 from salescope.sources.csv import read_csv, write_csv
-from salescope.sources.tables import load_tables
+from salescope.sources.tables import TABLE_NAMES, load_tables
 from salescope.streaming import jobs as stream_jobs
 from salescope.streaming.upsert import MonthlySalesStore
 from tests.builders import D, customer, ts
@@ -94,6 +96,46 @@ def test_export_writes_every_chosen_report(spark, scratch):
     assert plain.count() == genre.count() == manifest["sales_by_country"].row_count
 
 
+def test_export_leaves_only_the_reports_of_the_latest_run(spark, scratch):
+    location, out = data_dir("sf0.001"), f"{scratch}/reports"
+    export_reports(spark, location, out, ["top_artists", "sales_by_country"])
+    kept = f"{out}/3_revenue_by_country/notes.txt"
+    stopped = f"{report_folder(out, 'monthly_sales')}/_temporary/0/part-0.csv"  # as a stopped run leaves it
+    for path in (kept, stopped):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        open(path, "w").close()
+    export_reports(spark, location, out, ["sales_by_country", "month_coverage"])
+    files = {os.path.relpath(f, out) for f in glob(f"{out}/**/*", recursive=True) if os.path.isfile(f)}
+    data = {os.path.dirname(f) for f in files if not os.path.basename(f).startswith("_")}
+    assert data == {"3_revenue_by_country", "3_revenue_by_country/sales_by_country", "1_database_exploration/month_coverage"}
+    assert os.path.isfile(kept)
+
+
+def test_reports_and_views_follow_the_files_when_they_change(spark, scratch):
+    source, location = data_dir("sf0.001"), f"{scratch}/store"
+    os.makedirs(location)
+    for name in TABLE_NAMES:
+        shutil.copy(f"{source}/{name}.parquet", location)
+    reports = [
+        "register_sales_views", "monthly_sales", "product_sales", "top_tracks_per_year", "artist_abc_classes",
+        "customer_abc_classes", "album_abc_classes", "track_abc_classes", "customer_rfm_scores", "customer_lifetime_value",
+    ]
+
+    def run(folder):
+        rows = {name: Counter(map(str, getattr(jobs, name)(spark, folder).collect())) for name in reports}
+        return rows | {view: Counter(map(str, spark.table(view).collect())) for view in views.VIEW_NAMES}
+
+    before = run(location)
+    # Replaced from outside Spark, under the same name.
+    half = parquet.read_table(f"{source}/invoice_line.parquet").slice(0, 3000)
+    parquet.write_table(half, f"{location}/invoice_line.parquet")
+    after = run(location)
+    fresh = f"{scratch}/fresh"
+    shutil.copytree(location, fresh)
+    assert after == run(fresh)
+    assert all(before[name] != after[name] for name in after if name != "register_sales_views")
+
+
 def _split_line_files(spark, location, folder, parts):
     lines = spark.read.parquet(f"{location}/invoice_line.parquet")
     bucket = F.pmod(F.xxhash64("invoice_line_id", "track_id", "quantity"), F.lit(parts))
