@@ -10,7 +10,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salescope.plans import approximate, best_sellers, customers, geography, profiling, rankings, time_series, views
+from salescope.plans import (
+    approximate,
+    baskets,
+    best_sellers,
+    breakdowns,
+    customers,
+    geography,
+    loyalty,
+    profiling,
+    rankings,
+    recommendations,
+    time_series,
+    views,
+)
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.tables import SalesTables, load_tables
 
@@ -67,6 +80,9 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "invoice_total_mismatches": ("1_database_exploration", profiling.invoice_total_mismatches),
     "top_customers": ("2_top_selling_products", best_sellers.top_customers),
     "revenue_by_support_rep": ("2_top_selling_products", best_sellers.revenue_by_support_rep),
+    "revenue_by_manager": ("2_top_selling_products", breakdowns.revenue_by_manager),
+    "sales_cube": ("3_revenue_by_country", breakdowns.sales_cube),
+    "revenue_change_points": ("3_revenue_by_country", breakdowns.revenue_change_points),
     "top_genres_per_country": ("3_revenue_by_country", geography.top_genres_per_country),
     "revenue_by_country_and_genre": ("3_revenue_by_country", geography.revenue_by_country_and_genre),
     "monthly_sales_by_country": ("3_revenue_by_country", geography.monthly_sales_by_country),
@@ -79,6 +95,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "year_to_date_revenue": ("4_monthly_sales_analysis", time_series.year_to_date_revenue),
     "genre_moving_average_revenue": ("4_monthly_sales_analysis", time_series.genre_moving_average_revenue),
     "genre_share_by_year": ("4_monthly_sales_analysis", time_series.genre_share_by_year),
+    "basket_pairs": ("5_product_ranking", baskets.basket_pairs),
     "top_tracks_per_year": ("5_product_ranking", rankings.top_tracks_per_year),
     "customer_abc_classes": ("5_product_ranking", rankings.customer_abc_classes),
     "album_abc_classes": ("5_product_ranking", rankings.album_abc_classes),
@@ -88,6 +105,9 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "support_rep_monthly_sales": ("6_customers", customers.support_rep_monthly_sales),
     "customer_lifetime_value": ("6_customers", customers.customer_lifetime_value),
     "customer_rfm_scores": ("6_customers", customers.customer_rfm_scores),
+    "customer_survival": ("6_customers", loyalty.customer_survival),
+    "buying_streaks": ("6_customers", loyalty.buying_streaks),
+    "recommend_tracks": ("6_customers", recommendations.recommend_tracks),
     "approx_buyers_by_country": ("7_approximate", approximate.approx_buyers_by_country),
     "approx_top_tracks": ("7_approximate", approximate.approx_top_tracks),
     "approx_invoice_value_quantiles": ("7_approximate", approximate.approx_invoice_value_quantiles),

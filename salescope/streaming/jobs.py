@@ -15,6 +15,7 @@ from salescope.functions.money import money
 from salescope.jobs import work_folder
 from salescope.plans.shared import product_dimension
 from salescope.sources.tables import SalesTables, load_tables
+from salescope.streaming.daily_sales import DailySalesStore
 from salescope.streaming.live_views import (
     country_sales_updates,
     monthly_sales_updates,
@@ -109,3 +110,18 @@ def product_sales_stream(spark: SparkSession, location: str, out: str | None = N
     target = out or work_folder(spark, "product-sales-stream")
     source, file_glob = line_source(spark, location)
     return run_product_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
+
+
+def run_daily_sales_stream(spark: SparkSession, t: SalesTables, source: str, out: str,
+                           file_glob: str | None = LINE_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the daily sales under ``out`` up to date with the line files under ``source``."""
+    store = DailySalesStore(spark, out)
+    lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
+    store.follow(lines, t.invoice, f"{out.rstrip('/')}/_checkpoint")
+    return store.daily_sales()
+
+
+def daily_sales_stream(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    target = out or work_folder(spark, "daily-sales-stream")
+    source, file_glob = line_source(spark, location)
+    return run_daily_sales_stream(spark, load_tables(spark, location), source, target, file_glob)
