@@ -22,6 +22,7 @@ from salescope.llm.sharding import shard_documents
 from salescope.llm.storage import read_table
 from salescope.llm.substring_dedup import remove_repeated_passages
 from salescope.llm.suffix_dedup import remove_repeated_bytes
+from salescope.llm.whitening import whiten
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
@@ -79,3 +80,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in documents, word for word or slightly edited."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), similarity=0.8)
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    return whiten(read_table(spark, folder, "embeddings"), components=32)
