@@ -16,6 +16,7 @@ from salescope.llm.decontamination import find_leaks
 from salescope.llm.line_dedup import remove_repeated_lines
 from salescope.llm.near_dedup import find_near_duplicates
 from salescope.llm.packing import pack_documents
+from salescope.llm.prefix_trie import conversation_turns, prefix_trie, with_shared_openings
 from salescope.llm.quality import judge_quality
 from salescope.llm.secret_scan import secret_report
 from salescope.llm.sharding import shard_documents
@@ -85,3 +86,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 strongest whitened components of every embedding."""
     return whiten(read_table(spark, folder, "embeddings"), components=32)
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shared beginning of the conversations, after blocks of 20 ids have taken over common openings."""
+    return prefix_trie(with_shared_openings(conversation_turns(read_table(spark, folder, "conversations"))))

@@ -112,17 +112,29 @@ def principal_axes(r: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     scale = np.abs(r).max(initial=0.0)
     if not scale:
         return np.empty(0), np.empty((len(r), 0))
-    a, b, v = bidiagonal(r / scale)
+    r = r / scale
+    values, axes = _principal_axes(r, count)
+    noise = np.random.default_rng(0)
+    # Many equal values can hide each other's directions. Any directions of their space will do: tell them apart.
+    for _ in range(9):
+        if np.abs((r @ axes).T @ (r @ axes) - np.diag(values)).max() <= 1e-9 * values[0]:
+            break
+        values, axes = _principal_axes(r + 1e-12 * noise.normal(size=r.shape), count)
+    return values * scale**2, axes
+
+
+def _principal_axes(r: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    a, b, v = bidiagonal(r)
     a = np.maximum(a, EPS * EPS)
     # Where B falls apart, its parts can have equal values; their vectors then are orthogonal as they are.
-    cuts = [0, *(np.flatnonzero(np.abs(b) <= 4 * EPS * (a[:-1] + a[1:])) + 1).tolist(), len(a)]
+    cuts = [0, *(np.flatnonzero(np.abs(b) <= 4 * EPS * a.max()) + 1).tolist(), len(a)]
     parts = [(start, end, squared_singular_values(a[start:end], b[start : end - 1])) for start, end in zip(cuts, cuts[1:])]
     found = sorted(((value, start, end) for start, end, values in parts for value in values), reverse=True)
-    found = [f for f in found[:count] if f[0] > (len(r) * EPS) ** 2 * found[0][0]]
+    found = [f for f in found[:count] if f[0] > 1e-22 * found[0][0]]
     axes = np.zeros((len(r), len(found)))
     for i, (value, start, end) in enumerate(found):
         axes[start:end, i] = twisted_vector(a[start:end], b[start : end - 1], value)
-    return np.array([f[0] for f in found]) * scale**2, np.linalg.qr(v @ axes)[0]
+    return np.array([f[0] for f in found]), np.linalg.qr(v @ axes)[0]
 
 
 def _whole_numbers(embedding: str):

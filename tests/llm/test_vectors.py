@@ -44,7 +44,8 @@ def test_whitening_without_variance_or_rows(spark):
 @pytest.mark.parametrize("shape", [(40, 40), (9, 30), (200, 3)])
 def test_axes_of_equal_and_of_vanishing_values(shape):
     rng = np.random.default_rng(4)
-    for data in (np.linalg.qr(rng.normal(size=shape))[0], np.repeat(np.eye(*shape), 2, 0), rng.normal(size=shape)):
+    left, _, right = np.linalg.svd(rng.normal(size=shape), full_matrices=False)
+    for data in (left @ right, np.repeat(np.eye(*shape), 2, 0), rng.normal(size=shape)):
         square = np.linalg.qr(np.vstack([np.zeros((shape[1],) * 2), data]), mode="r")[: shape[1]]
         values, axes = principal_axes(square, 99)
         assert np.allclose(axes.T @ axes, np.eye(len(values)), atol=1e-12)
