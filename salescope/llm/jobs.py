@@ -23,6 +23,7 @@ from salescope.llm.sharding import shard_documents
 from salescope.llm.storage import read_table
 from salescope.llm.substring_dedup import remove_repeated_passages
 from salescope.llm.suffix_dedup import remove_repeated_bytes
+from salescope.llm.vector_links import link_vectors
 from salescope.llm.whitening import whiten
 
 
@@ -91,3 +92,8 @@ def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
     """Every shared beginning of the conversations, after blocks of 20 ids have taken over common openings."""
     return prefix_trie(with_shared_openings(conversation_turns(read_table(spark, folder, "conversations"))))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label that nearly coincide, with the groups they form."""
+    return link_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from salescope.llm import vector_links
 from salescope.llm.whitening import principal_axes, whiten
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, x int, r int"
@@ -50,3 +51,44 @@ def test_axes_of_equal_and_of_vanishing_values(shape):
         values, axes = principal_axes(square, 99)
         assert np.allclose(axes.T @ axes, np.eye(len(values)), atol=1e-12)
         assert np.allclose((axes * values) @ axes.T, data.T @ data, atol=1e-12)
+
+
+def _linked(rows, cosine):
+    """Expected result by comparing all pairs."""
+    ok = [(i, np.array(v, float), label) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)]
+    others = {i: set() for i, _, _ in rows}
+    for a, (i, x, same) in enumerate(ok):
+        for j, y, label in ok[a + 1 :]:
+            if same == label and len(x) == len(y) and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= cosine:
+                others[i].add(j)
+                others[j].add(i)
+    result = {}
+    for i in sorted(others):
+        if i not in result:
+            reached, todo = {i}, [i]
+            while todo:
+                todo = [j for k in todo for j in others[k] - reached]
+                reached.update(todo)
+            result |= {k: (k, len(others[k]), i, k == i) for k in reached}
+    return sorted(result.values())
+
+
+@pytest.mark.parametrize("block", [2048, 40])
+def test_links_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_links, "BLOCK", block)
+    rng = np.random.default_rng(5)
+    vectors = [rng.normal(size=8) for _ in range(150)]
+    vectors += [vectors[0] + 0.05 * rng.normal(size=8) for _ in range(150)]  # a crowd of near copies
+    vectors += [v + 0.4 * rng.normal(size=8) for v in vectors[:60]] + [vectors[7] * 3] * 40  # loose copies, exact ones
+    angle = np.arange(0, 3, 0.3)
+    vectors += [np.concatenate([[np.cos(a), np.sin(a)], np.zeros(6)]) for a in angle]  # a chain of links
+    rows = [(int(i), v.astype(np.float32).tolist(), int(rng.integers(0, 5) == 0)) for i, v in zip(rng.permutation(len(vectors)), vectors)]
+    odd = [None, [], [0.0] * 8, [1.0, None, *[0.0] * 6], [float("nan")] * 8, [float("inf")] * 8, [1.0, 1.0], [1.0, 1.1]]
+    rows += [(1000 + i, v, 1) for i, v in enumerate(odd)] + [(2000, rows[0][1], None)]
+    got = vector_links.link_vectors(_table(spark, rows), cosine=0.93).collect()
+    assert sorted(map(tuple, got)) == _linked(rows, 0.93)
+
+
+def test_links_of_nothing(spark):
+    assert vector_links.link_vectors(_table(spark, [])).count() == 0
+    assert [tuple(r) for r in vector_links.link_vectors(_table(spark, [(3, None, 1)])).collect()] == [(3, 0, 3, True)]
