@@ -16,6 +16,7 @@ from salescope.plans import (
     best_sellers,
     breakdowns,
     customers,
+    genre_paths,
     geography,
     loyalty,
     profiling,
@@ -106,6 +107,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "customer_lifetime_value": ("6_customers", customers.customer_lifetime_value),
     "customer_rfm_scores": ("6_customers", customers.customer_rfm_scores),
     "customer_survival": ("6_customers", loyalty.customer_survival),
+    "genre_paths": ("6_customers", genre_paths.genre_paths),
     "buying_streaks": ("6_customers", loyalty.buying_streaks),
     "recommend_tracks": ("6_customers", recommendations.recommend_tracks),
     "approx_buyers_by_country": ("7_approximate", approximate.approx_buyers_by_country),

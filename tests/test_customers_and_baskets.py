@@ -15,11 +15,12 @@ from salescope.operators.graph import connected_components
 from salescope.plans.baskets import basket_pairs
 from salescope.plans.breakdowns import cheapest_cuts, revenue_by_manager
 from salescope.plans.duplicates import letters_and_digits, merge_duplicate_customers
+from salescope.plans.genre_paths import genre_paths
 from salescope.plans.loyalty import buying_streaks, customer_survival
 from salescope.plans.recommendations import recommend_tracks
 from salescope.sources.tables import load_tables
 from salescope.streaming import jobs as stream_jobs
-from tests.builders import customer, employee, invoice, line, tables, track, ts
+from tests.builders import customer, default_genres, employee, invoice, line, tables, track, ts
 from tests.oracle import data_dir
 
 
@@ -150,6 +151,33 @@ def test_survival_counts_recent_customers_only_up_to_their_duration(spark):
     assert [r[3] for r in rows] == pytest.approx([2 / 3, 1 / 3, 1 / 3, 1 / 3])
 
 
+def test_genre_paths_against_every_order_of_purchases(spark):
+    rng = random.Random(8)
+    bought = {c: [set(rng.sample([1, 2, 3], rng.choice([1, 1, 2]))) for _ in range(rng.randint(2, 7))] for c in range(1, 41)}
+    invoices, lines = [], []
+    for c, purchases in bought.items():
+        for month, genres in enumerate(purchases, start=1):
+            for genre in genres:  # one invoice per genre, all at the same time
+                invoices.append(invoice(len(invoices), c, ts(2020, month)))
+                lines += [line(len(lines), len(invoices) - 1, genre, 1)] * 2
+    t = tables(
+        spark, genre=default_genres(), track=[track(i, f"t{i}", genre_id=i) for i in (1, 2, 3)], invoice=invoices, invoice_line=lines,
+        store_customer=[customer(c, "Chile") for c in [*bought, 99]],
+    )
+    followed = Counter()
+    for purchases in bought.values():
+        paths = {()}
+        for genres in purchases:
+            paths |= {(*path, genre) for path in paths for genre in genres}
+        followed.update(paths)
+    names = dict(default_genres())
+    expected = {
+        (">".join(map(str, p)), " > ".join(names[g] for g in p), c, c / 40, c / followed[p[:-1]])
+        for p, c in followed.items() if len(p) > 1 and c >= 8
+    }
+    assert set(map(tuple, genre_paths(t).collect())) == expected and len(expected) > 20
+
+
 def test_cuts_are_the_cheapest_of_all(spark):
     rng = random.Random(6)
     for _ in range(60):
