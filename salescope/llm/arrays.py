@@ -18,12 +18,12 @@ _random = np.random.default_rng(20240229)
 BYTE_CODES = _random.integers(1, 2**63, 256, np.uint64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts record batches into runs of rows with about ``SLICE_BYTES`` of text each. A longer text
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts record batches into runs of rows with about ``slice_bytes`` of text each. A longer text
     is whole and alone in its run."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        run = (np.cumsum(size) - size // 2) // SLICE_BYTES
+        run = (np.cumsum(size) - size // 2) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(size)]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:

@@ -25,8 +25,10 @@ UNIT_START = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
 NO_RANK = np.iinfo(np.int32).max
 SLOT_BITS = 19
-#: Units a worker remembers before it starts over; bounds its memory, not the result.
-REMEMBERED_UNITS = 1_000_000
+#: Characters of the units that a worker remembers before it starts over; bounds its memory, not the result.
+REMEMBERED_CHARS = 10_000_000
+#: Text bytes tokenized at a time. The new units of a slice are merged together, in fewer steps if it is large.
+SLICE_BYTES = 2_000_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -64,6 +66,7 @@ class BytePairEncoder:
         #: Token ids of the units seen: those that follow a space (kept without it), and the others.
         self.after_space: dict[str, bytes] = {}
         self.openings: dict[str, bytes] = {}
+        self.remembered = 0
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -123,39 +126,38 @@ class BytePairEncoder:
     def _merge_parts(self, parts: list[str], before: str) -> list[bytes]:
         """The token ids of each of ``parts`` with ``before`` put in front, if no pre-token spans the
         joints of the text that they make together."""
-        ends = np.cumsum(np.fromiter((len(p.encode("utf-8")) + len(before) for p in parts), np.int64, len(parts)))
         text = before + before.join(parts) if parts else ""
-        encoded = [p.encode("utf-8") for p in PRE_TOKEN.findall(text)]
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        symbols = self.symbol_of_byte[np.frombuffer(b"".join(encoded), np.uint8)]
-        symbols, owner = self.merge(symbols, np.repeat(np.arange(len(encoded)), length))
-        part = np.searchsorted(ends, np.cumsum(length))  # of each pre-token
+        data = np.frombuffer(text.encode("utf-8"), np.uint8)
+        byte_of_char = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + len(before))
+        length = np.fromiter(map(len, PRE_TOKEN.findall(text)), np.int64)
+        token_ends = np.cumsum(length)
+        length = np.diff(byte_of_char[token_ends], prepend=0)
+        symbols, owner = self.merge(self.symbol_of_byte[data], np.repeat(np.arange(len(length)), length))
+        part = np.searchsorted(ends, token_ends)  # of each pre-token
         cuts = (np.cumsum(np.bincount(part[owner], minlength=len(ends))) * 4).tolist()
         ids = symbols.astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         """Token ids of texts without special tokens."""
-        if len(self.after_space) > REMEMBERED_UNITS:
+        if self.remembered > REMEMBERED_CHARS:
             self.after_space.clear()
-        if len(self.openings) > REMEMBERED_UNITS // 10:
             self.openings.clear()
+            self.remembered = 0
         units = [UNIT_START.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         openings = [u.pop(0) for u in units]
         new = {o for o in openings if o not in self.openings}
+        self.remembered += sum(map(len, new))
         tight = [o for o in new if o and o == o.strip()]
         # A line feed before a visible character is a token of its own: merge all at once, drop it.
         self.openings.update(zip(tight, (ids[4:] for ids in self._merge_parts(tight, "\n")), strict=True))
         self.openings.update((o, self._merge_parts([o], "")[0]) for o in new.difference(tight))
-        get = self.after_space.get
-        coded = [list(map(get, u)) for u in units]
-        lacking = [i for i, ids in enumerate(coded) if None in ids]
-        if lacking:
-            new = list({u for i in lacking for u, ids in zip(units[i], coded[i], strict=True) if ids is None})
-            self.after_space.update(zip(new, self._merge_parts(new, " "), strict=True))
-            for i in lacking:
-                coded[i] = list(map(get, units[i]))
-        return [self.openings[o] + b"".join(ids) for o, ids in zip(openings, coded, strict=True)]
+        later = list(set().union(*units).difference(self.after_space))
+        self.remembered += sum(map(len, later))
+        self.after_space.update(zip(later, self._merge_parts(later, " "), strict=True))
+        get = self.after_space.__getitem__
+        return [self.openings[o] + b"".join(map(get, u)) for o, u in zip(openings, units, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
@@ -189,7 +191,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(vocabulary)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes=SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             tokens = np.fromiter((len(ids) // 4 for ids in coder.encode(texts)), np.int64, len(texts))
             n_bytes = np.fromiter((len(t.encode("utf-8")) for t in texts), np.int64, len(texts))

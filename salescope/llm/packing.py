@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.arrays import text_slices
-from salescope.llm.bpe import encoder
+from salescope.llm.bpe import SLICE_BYTES, encoder
 from salescope.llm.numbering import numbered
 from salescope.llm.storage import written
 
@@ -24,7 +24,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = encoder(vocabulary), end_id.to_bytes(4, "little")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes=SLICE_BYTES):
             rows: list[tuple[int, int, int, int, int, bytes]] = []
             for row, ids in enumerate(coder.encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids += end
