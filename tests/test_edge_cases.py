@@ -155,6 +155,19 @@ def test_abc_boundaries_are_inclusive(spark):
     assert _abc(spark, [50, 30, 20]) == [("A", 1, 50.0), ("B", 1, 30.0), ("C", 1, 20.0)]
 
 
+def test_albums_and_tracks_reach_all_abc_classes(spark):
+    # Four tracks earn 50, 15, 15 and 20; the second and third are on one album.
+    t = tables(
+        spark, artist=[(1, "Ana")], album=[album(i, f"a{i}", 1) for i in (1, 2, 3)],
+        track=[track(1, "a", 1), track(2, "b", 2), track(3, "c", 2), track(4, "d", 3)],
+        invoice_line=[line(1, 1, 1, 50), line(2, 1, 2, 15), line(3, 1, 3, 7.5, 2), line(4, 1, 4, 20)],
+    )
+    albums = rows(rankings.album_abc_classes(t), "class", "n_albums", "class_revenue")
+    assert albums == [("A", 1, 50.0), ("B", 1, 30.0), ("C", 1, 20.0)]
+    tracks = rows(rankings.track_abc_classes(t), "track_id", "revenue", "cumulative_share_percent", "class")
+    assert sorted(tracks) == [(1, 50.0, 50.0, "A"), (2, 15.0, 85.0, "C"), (3, 15.0, 100.0, "C"), (4, 20.0, 70.0, "B")]
+
+
 def test_abc_with_a_giant(spark):
     assert _abc(spark, [90, 10]) == [("C", 2, 100.0)]
 
