@@ -109,6 +109,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "customer_survival": ("6_customers", loyalty.customer_survival),
     "genre_paths": ("6_customers", genre_paths.genre_paths),
     "buying_streaks": ("6_customers", loyalty.buying_streaks),
+    "predict_repeat_buyers": ("6_customers", loyalty.predict_repeat_buyers),
     "recommend_tracks": ("6_customers", recommendations.recommend_tracks),
     "approx_buyers_by_country": ("7_approximate", approximate.approx_buyers_by_country),
     "approx_top_tracks": ("7_approximate", approximate.approx_top_tracks),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
 from math import log
@@ -16,7 +18,7 @@ from salescope.plans.baskets import basket_pairs
 from salescope.plans.breakdowns import cheapest_cuts, revenue_by_manager
 from salescope.plans.duplicates import letters_and_digits, merge_duplicate_customers
 from salescope.plans.genre_paths import genre_paths
-from salescope.plans.loyalty import buying_streaks, customer_survival
+from salescope.plans.loyalty import buying_streaks, customer_survival, predict_repeat_buyers
 from salescope.plans.recommendations import recommend_tracks
 from salescope.sources.tables import load_tables
 from salescope.streaming import jobs as stream_jobs
@@ -151,6 +153,48 @@ def test_survival_counts_recent_customers_only_up_to_their_duration(spark):
     assert [r[3] for r in rows] == pytest.approx([2 / 3, 1 / 3, 1 / 3, 1 / 3])
 
 
+def _store_with(t, invoices):
+    return replace(t, invoice=invoices, invoice_line=t.invoice_line.join(invoices.select("invoice_id"), "invoice_id", "left_semi").select(t.invoice_line.columns))
+
+
+def test_repeat_buyers_held_against_the_purchases_that_followed(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    latest = t.invoice.agg(F.max("invoice_date")).first()[0]
+    recent = F.col("invoice_date") > F.lit(latest - timedelta(days=90))
+    chances = {r["customer_id"]: r["probability"] for r in predict_repeat_buyers(_store_with(t, t.invoice.where(~recent))).collect()}
+    sold = t.invoice.where(recent).join(t.invoice_line, "invoice_id", "left_semi")
+    returned = {r[0] for r in sold.select("customer_id").distinct().collect()} & set(chances)
+    assert len(chances) > 1000 and all(0 <= p <= 1 for p in chances.values())
+    assert sum(chances.values()) == pytest.approx(len(returned), rel=0.2)
+    best = sorted(chances, key=chances.get)[-len(chances) // 10:]
+    assert len(returned.intersection(best)) / len(best) >= 1.5 * len(returned) / len(chances)
+
+
+def test_customers_silent_for_two_years_are_unlikely_to_return(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    latest = t.invoice.agg(F.max("invoice_date")).first()[0]
+    silent = F.xxhash64("customer_id") % 2 == 0
+    old = F.col("invoice_date") <= F.lit(latest - timedelta(days=730))
+    chances = predict_repeat_buyers(_store_with(t, t.invoice.where(~silent | old)))
+    mean = dict(chances.groupBy(silent).agg(F.avg("probability")).collect())
+    assert mean[True] <= 0.4 * mean[False]
+
+
+def test_repeat_buyers_of_a_new_store_and_of_customers_alike(spark):
+    def chances(dates):
+        bought = [(c, when) for c, days in dates.items() for when in days]
+        return dict(map(tuple, predict_repeat_buyers(tables(
+            spark, store_customer=[customer(c, "Chile") for c in dates if c != 9], invoice_line=[line(i, i, 1, 1) for i in range(len(bought))],
+            invoice=[invoice(i, c, when) for i, (c, when) in enumerate(bought)] + [invoice(99, 8, min(when for _, when in bought))],
+        )).collect()))
+
+    assert chances({1: [ts(2022, 1)], 2: [ts(2022, 2)], 8: [], 9: [ts(2022, 2)]}) == {1: 0.5, 2: 0.5}
+    # One period ago 1, 2 and 3 had just bought once; 1 and 2 came back. Overall (2 + 1) / (3 + 2).
+    # Now 4 is like them, 3 has been silent for a period, and 1 and 2 have bought twice, as nobody had before.
+    found = chances({1: [ts(2022, 1), ts(2022, 5)], 2: [ts(2022, 1), ts(2022, 5)], 3: [ts(2022, 1, 31)], 4: [ts(2022, 5)]})
+    assert found == pytest.approx({1: 0.6, 2: 0.6, 3: 0.6, 4: (2 + 0.6) / 4})
+
+
 def test_genre_paths_against_every_order_of_purchases(spark):
     rng = random.Random(8)
     bought = {c: [set(rng.sample([1, 2, 3], rng.choice([1, 1, 2]))) for _ in range(rng.randint(2, 7))] for c in range(1, 41)}
