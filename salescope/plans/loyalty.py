@@ -67,32 +67,37 @@ def predict_repeat_buyers(t: SalesTables, days: int = 90, lookback: int = 8) ->
     """Each buyer's chance of another purchase within ``days`` after the store's latest invoice.
 
     Time is cut into periods of ``days``, counted back from that invoice. What matters of a customer is how
-    many periods ago they last bought, and in how many of the last ``lookback`` periods. The chance is the
-    share of customers with the same two figures who bought in the period that followed, over about the last
-    year, so that every season counts once. Few such customers are outvoted by the share among all.
+    many periods ago they last bought, and how often in the last ``lookback`` periods, in classes that grow by
+    half. The chance is the share of customers with the same two figures who bought in the period that
+    followed, over about the last year. The same season a year ago counts three times, as sales are seasonal.
+    Few such customers are outvoted by the share among all.
 
-    A customer is reduced to a handful of period numbers before anything else, and the learned table has at
-    most ``(lookback + 1) ** 2`` rows. A store younger than two periods has nothing to learn from and gives 0.5.
+    A customer is reduced to a purchase count per period before anything else, and the learned table has at
+    most some hundred rows. A store younger than two periods has nothing to learn from and gives 0.5.
     """
     n_lessons = max(round(365 / days), 1)
     latest = F.broadcast(t.invoice.agg(F.max("invoice_date").alias("latest")))
     age = F.extract(F.lit("DAY"), F.col("latest") - F.col("invoice_date")) / days
     with_lines = t.invoice.join(t.invoice_line.select("invoice_id").distinct(), "invoice_id", "left_semi")
     bought = with_lines.crossJoin(latest).select("customer_id", F.least(F.floor(age), F.lit(n_lessons + lookback)).cast("int").alias("period"))
-    periods = bought.groupBy("customer_id").agg(F.collect_set("period").alias("periods"))
+    counts = bought.groupBy("customer_id", "period").agg(F.count("*").alias("n"))
+    periods = counts.groupBy("customer_id").agg(F.collect_list(F.struct("period", "n")).alias("periods"))
     periods = periods.join(t.store_customer.select("customer_id"), "customer_id", "left_semi")
 
-    # What was known of each customer n periods ago; 0 is now.
+    # What was known of each customer so many periods ago; 0 is now.
     known = periods.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(n_lessons))))
-    known = known.withColumn("earlier", F.filter("periods", lambda p: p >= F.col("ago"))).where(F.size("earlier") > 0)
+    known = known.withColumn("earlier", F.filter("periods", lambda p: p["period"] >= F.col("ago"))).where(F.size("earlier") > 0)
+    late = F.filter("earlier", lambda p: p["period"] < F.col("ago") + lookback)
+    often = F.aggregate(late, F.lit(0).cast("bigint"), lambda total, p: total + p["n"])
     known = known.select(
         "customer_id", "ago",
-        F.least(F.array_min("earlier") - F.col("ago"), F.lit(lookback)).alias("silent"),
-        F.size(F.filter("earlier", lambda p: p < F.col("ago") + lookback)).alias("active"),
-        F.array_contains("periods", F.col("ago") - 1).cast("int").alias("again"),
+        F.least(F.array_min("earlier.period") - F.col("ago"), F.lit(lookback)).alias("silent"),
+        F.least(F.floor(2 * F.log2(F.greatest(often, F.lit(0.5)))), F.lit(14)).alias("often"),
+        F.array_contains("periods.period", F.col("ago") - 1).cast("int").alias("again"),
     )
-    lessons = known.where("ago > 0").groupBy("silent", "active").agg(F.count("*").alias("n"), F.sum("again").alias("again"))
+    weight = F.when(F.col("ago") == n_lessons, 3).otherwise(1)
+    lessons = known.where("ago > 0").groupBy("silent", "often").agg(F.sum(weight).alias("n"), F.sum(F.col("again") * weight).alias("again"))
     overall = lessons.agg(((F.coalesce(F.sum("again"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("overall"))
-    now = known.where("ago = 0").drop("again").join(F.broadcast(lessons), ["silent", "active"], "left").crossJoin(F.broadcast(overall))
+    now = known.where("ago = 0").drop("again").join(F.broadcast(lessons), ["silent", "often"], "left").crossJoin(F.broadcast(overall))
     seen = F.coalesce("n", F.lit(0))
     return now.select("customer_id", ((F.coalesce("again", F.lit(0)) + F.col("overall")) / (seen + 1)).alias("probability"))
