@@ -27,10 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+#: Spark's switch for deleting the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, written to the shared folder and read back.
 
-    Later steps then start from the files, and a lost executor costs no recomputation."""
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Later steps then start from the files, and a lost executor costs no recomputation. Nothing needs the
+    shuffle files behind the table any more, so they go at once and don't add up over the steps."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

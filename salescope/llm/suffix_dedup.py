@@ -203,7 +203,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     hashed = later.select(*key, "start", F.lit(WINDOW).alias("length"))
 
     found = alike.unionByName(sorted_out).unionByName(hashed)
-    spans = found.groupBy(*key).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    spans = written(found.groupBy(*key).agg(F.collect_set(F.struct("start", "length")).alias("spans")), "spans")
     none = F.array().cast("array<struct<start:int,length:int>>")
     met = texts.join(spans, key, "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
