@@ -7,6 +7,8 @@ against the parent's distinct keys; no child row is shuffled individually.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,34 @@ def duplicate_counts(df: DataFrame, table: str, key: str) -> DataFrame:
     ).select(F.lit(table).alias("table_name"), "*")
 
 
+#: Rows that one task compares with each other; at about 100 bytes each they fit into any task's memory.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks to deal ``rows`` rows out to, so that a task's share stays the same as tables grow."""
+    return max(1, -(-rows // ROWS_PER_TASK))
+
+
+def without_copies(df: DataFrame, key: str, tasks: int) -> DataFrame:
+    """One row of ``df`` per ``key``, whose rows are copies.
+
+    Rows are dealt out to ``tasks`` tasks before they are compared. Comparing them where they are read as well
+    would take memory for every row of a file and find next to no copies."""
+    return df.repartition(tasks, key).dropDuplicates([key])
+
+
+def sums_without_copies(df: DataFrame, owner: Sequence[str], key: str, values: Sequence[str], tasks: int) -> DataFrame:
+    """The sums of ``values`` per ``owner``, counting rows with equal ``key``, which are copies, once.
+
+    Each owner's rows are dealt out in shares by ``key`` and summed there first, so an owner of very many
+    rows is no task's burden."""
+    sums = [F.sum(value).alias(value) for value in values]
+    shares = df.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(tasks))).repartition(tasks, *owner, "_share")
+    per_share = shares.dropDuplicates([*owner, "_share", key]).groupBy(*owner, "_share").agg(*sums)
+    return per_share.repartition(tasks, *owner).groupBy(*owner).agg(*sums)
+
+
 def reconcile(totals: dict[str, DataFrame]) -> DataFrame:
     """One row holding several one-row totals side by side, named by the keys of ``totals``.
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import chain, combinations
+from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import year_of
 from salescope.functions.money import line_revenue, money
 from salescope.operators.cumulative import stored
+from salescope.operators.quality import tasks_for
 from salescope.plans.shared import country_line_sales, customer_sales, invoice_countries, join_lines, track_genres
 from salescope.sources.tables import SalesTables
 
@@ -57,8 +58,9 @@ def sales_cube(t: SalesTables) -> DataFrame:
     """Customers, units and revenue by country, genre and year, with the subtotals of all eight levels.
 
     ``all_countries``, ``all_genres`` and ``all_years`` tell a subtotal from a group whose value is null.
-    Lines are summed per customer before they are repeated for each level, so distinct customers are
-    counted without keeping their ids per group.
+    Lines are summed per customer, country, genre and year. Of these rows the first of each customer, and of each
+    genre and year of a customer, is marked, so distinct customers are sums of marks: rows need not be
+    repeated for each level. A customer has one country.
     """
     lines = t.invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue"))
     located = join_lines(t, lines, invoice_countries(t), "invoice_id").withColumn("year", year_of("invoice_date").cast("bigint"))
@@ -66,13 +68,20 @@ def sales_cube(t: SalesTables) -> DataFrame:
                        track_genres(t).select("track_id", "genre"), "track_id", "left")
     split = ["country", "genre", "year"]
     per_customer = named.groupBy("customer_id", *split).agg(F.sum("quantity").alias("units_sold"), F.sum("revenue").alias("revenue"))
-    levels = [["customer_id", *kept] for kept in chain.from_iterable(combinations(split, n) for n in range(4))]
-    whole = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(split, ("all_countries", "all_genres", "all_years"))]
-    buyers = per_customer.groupingSets(levels, "customer_id", *split).agg(
-        *whole, F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")
+
+    def first(of: list[str], order: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("customer_id", *of).orderBy(*order)) == 1).cast("bigint")
+
+    marked = per_customer.repartition(tasks_for(t.invoice_line.count()), "customer_id").select(
+        *split, "units_sold", "revenue", F.lit(1).cast("bigint").alias("each"), first([], ["genre", "year"]).alias("customer"),
+        first(["genre"], ["year"]).alias("of_genre"), first(["year"], ["genre"]).alias("of_year"),
     )
-    return buyers.groupBy("all_countries", "all_genres", "all_years", *split).agg(
-        F.count("*").alias("n_customers"), F.sum("units_sold").alias("units_sold"), money(F.sum("revenue")).alias("revenue")
+    sums = [F.sum(c).alias(c) for c in ("units_sold", "revenue", "each", "customer", "of_genre", "of_year")]
+    whole = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(split, ("all_countries", "all_genres", "all_years"))]
+    buyers = F.when(F.expr("all_genres AND all_years"), F.col("customer")).when(F.col("all_genres"), F.col("of_year"))
+    return marked.groupBy(*split).agg(*sums).cube(*split).agg(*whole, *sums).select(
+        "all_countries", "all_genres", "all_years", *split,
+        buyers.when(F.col("all_years"), F.col("of_genre")).otherwise(F.col("each")).alias("n_customers"), "units_sold", money("revenue").alias("revenue"),
     )
 
 
