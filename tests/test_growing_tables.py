@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from salescope.operators import quality
 from salescope.plans.breakdowns import sales_cube
+from salescope.plans.maintenance import clean_lines
 from tests.small_store import small_store
 
 
@@ -11,6 +16,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_found_in_shares_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    ids = spark.range(1000).union(spark.range(1000)).withColumnRenamed("id", "invoice_line_id")
+    cleaned = clean_lines(ids)
+    shares = Counter(row["part"] for row in cleaned.select(F.spark_partition_id().alias("part")).collect())
+    assert sum(shares.values()) == cleaned.distinct().count() == 1000
+    assert len(shares) > 15 and max(shares.values()) < 100
+
+
 def test_cube_repeats_no_customer_rows_for_its_levels(spark):
     expanded = [row for row in plan(sales_cube(small_store(spark))).splitlines() if "Expand" in row]
     assert expanded and not any("customer_id" in row for row in expanded)
