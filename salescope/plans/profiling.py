@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import line_revenue, money
 from salescope.operators.quality import column_null_counts as null_counts_of
-from salescope.operators.quality import duplicate_counts, orphan_counts, row_count, union_all
+from salescope.operators.quality import duplicate_counts, orphan_counts, row_count, sums_without_copies, tasks_for, union_all
 from salescope.plans.shared import invoice_countries, join_lines, product_dimension, with_artist_names
 from salescope.sources.tables import SalesTables
 
@@ -222,15 +222,14 @@ def duplicate_key_counts(t: SalesTables) -> DataFrame:
 def invoice_total_mismatches(t: SalesTables) -> DataFrame:
     """Invoices whose stated total differs from the revenue of their own lines.
 
-    Each invoice_line_id counts once (repeats are reload copies). Copies are combined map-side
-    by grouping on (invoice, line id), then lines map-side per invoice, so even an invoice
-    holding a large share of all lines reaches the join with ``invoice`` as one row.
+    Each invoice_line_id counts once (repeats are reload copies). Even an invoice holding a large share
+    of all lines reaches the join with ``invoice`` as one row.
     """
-    distinct_lines = t.invoice_line.groupBy("invoice_id", "invoice_line_id").agg(
-        F.max(line_revenue()).alias("_revenue")
-    )
-    per_invoice = distinct_lines.groupBy("invoice_id").agg(F.sum("_revenue").alias("_revenue"))
-    checked = t.invoice.select("invoice_id", "total").join(per_invoice, "invoice_id", "left").select(
+    tasks = tasks_for(t.invoice_line.count())
+    lines = t.invoice_line.select("invoice_id", "invoice_line_id", line_revenue().alias("_revenue"))
+    per_invoice = sums_without_copies(lines, ["invoice_id"], "invoice_line_id", ["_revenue"], tasks)
+    stated = t.invoice.select("invoice_id", "total").repartition(tasks, "invoice_id")
+    checked = stated.join(per_invoice, "invoice_id", "left").select(
         "invoice_id", "total",
         F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(18,2)").alias("line_revenue"),
     )

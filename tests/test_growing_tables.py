@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from salescope.operators import quality
 from salescope.plans.breakdowns import sales_cube
 from salescope.plans.maintenance import clean_lines
+from salescope.plans.profiling import invoice_total_mismatches
+from tests.builders import invoice, line, tables, ts
 from tests.small_store import small_store
 
 
@@ -25,6 +28,15 @@ def test_copies_are_found_in_shares_of_a_fixed_size(spark, monkeypatch):
     assert len(shares) > 15 and max(shares.values()) < 100
 
 
+def test_an_invoice_of_many_lines_is_added_up_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 50)
+    lines = [line(i, 1, 1, 1.00) for i in range(300)] + [line(300, 2, 1, 2.00)]
+    store = tables(spark, invoice=[invoice(1, 1, ts(2020, 1), 301), invoice(2, 1, ts(2020, 1), 2)], invoice_line=lines + lines)
+    found = invoice_total_mismatches(store)
+    assert plan(found).count("REPARTITION_BY_NUM") == 3
+    assert [tuple(row) for row in found.collect()] == [(1, Decimal(301), Decimal(300), Decimal(1))]
+
+
 def test_cube_repeats_no_customer_rows_for_its_levels(spark):
     expanded = [row for row in plan(sales_cube(small_store(spark))).splitlines() if "Expand" in row]
     assert expanded and not any("customer_id" in row for row in expanded)
