@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import year_month
 from salescope.functions.money import line_revenue, money
+from salescope.operators.quality import sums_without_copies, tasks_for
 
 LINES = "invoice_line_id bigint, invoice_id bigint, sale_date date, quantity int, revenue decimal(38,2), sale_month string, batch bigint"
 DAILY = "sale_date date, n_invoices bigint, units_sold bigint, revenue decimal(38,2), sale_month string"
@@ -47,8 +48,10 @@ class DailySalesStore:
         stored = self.spark.read.schema(LINES).parquet(self.lines)
         # At most one row per month of the calendar.
         months = [r["sale_month"] for r in stored.where(F.col("batch") == batch).select("sale_month").distinct().collect()]
-        once = stored.where(F.col("sale_month").isin(months)).drop("batch").dropDuplicates(["invoice_line_id"])
-        per_invoice = once.groupBy("sale_month", "sale_date", "invoice_id").agg(F.sum("quantity").alias("units_sold"), F.sum("revenue").alias("revenue"))
+        touched = stored.where(F.col("sale_month").isin(months)).drop("batch").withColumnRenamed("quantity", "units_sold")
+        per_invoice = sums_without_copies(
+            touched, ["sale_month", "sale_date", "invoice_id"], "invoice_line_id", ["units_sold", "revenue"], tasks_for(touched.count())
+        )
         daily = per_invoice.groupBy("sale_month", "sale_date").agg(
             F.count("*").alias("n_invoices"), F.sum("units_sold").alias("units_sold"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
         )
