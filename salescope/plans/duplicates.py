@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from salescope.operators.cumulative import stored
 from salescope.operators.graph import connected_components
-from salescope.operators.joins import join_splitting_hot_keys
+from salescope.operators.joins import join_exploded, join_splitting_hot_keys
 from salescope.sources.tables import SalesTables
 
 FEATURES = ("name", "address", "email")
@@ -48,7 +48,7 @@ def similar_values(values: DataFrame) -> DataFrame:
     Two such strings share a string that lacks at most one character of either. Only a limited number of
     strings can share one, whatever the number of customers."""
     keyed = values.select("value", F.explode(_without_one(F.col("value"))).alias("key"))
-    pairs = keyed.join(keyed.toDF("other", "key"), "key").where(F.levenshtein("value", "other", 1) == 1)
+    pairs = join_exploded(keyed, keyed.toDF("other", "key"), "key").where(F.levenshtein("value", "other", 1) == 1)
     near = pairs.groupBy("value").agg(F.collect_set("other").alias("near"))
     return values.join(near, "value", "left").select(
         "value", F.concat(F.array("value"), F.coalesce("near", F.array().cast("array<string>"))).alias("near")
@@ -68,13 +68,14 @@ def matching_customers(t: SalesTables) -> DataFrame:
     links = []
     for a, b in combinations(FEATURES, 2):
         known = features.select("customer_id", F.col(a).alias("a"), F.col(b).alias("b")).where("a != '' AND b != ''")
-        groups = stored(known.groupBy("a", "b").agg(F.min("customer_id").alias("first")))
+        # Spark takes texts for shorter than they are; groups are sorted and merged, as a driver can't hold those of a large store.
+        groups = stored(known.groupBy("a", "b").agg(F.min("customer_id").alias("first"))).hint("merge")
         links.append(known.join(groups, ["a", "b"]).select(F.col("customer_id").alias("u"), F.col("first").alias("v")))
         by_a = join_splitting_hot_keys(groups, near[a].toDF("a", "near_a"), "a")
-        by_both = join_splitting_hot_keys(by_a, near[b].toDF("b", "near_b"), "b")
+        by_both = join_splitting_hot_keys(by_a.hint("merge"), near[b].toDF("b", "near_b"), "b")
         varied = by_both.where("size(near_a) > 1 OR size(near_b) > 1").select(F.col("first").alias("u"), F.explode("near_a").alias("a"), "near_b")
         varied = varied.select("u", "a", F.explode("near_b").alias("b"))
-        links.append(varied.join(groups, ["a", "b"]).select("u", F.col("first").alias("v")))
+        links.append(join_exploded(varied, groups, ["a", "b"]).select("u", F.col("first").alias("v")))
     return reduce(DataFrame.union, links).where("u != v")
 
 

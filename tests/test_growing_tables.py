@@ -8,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from salescope.operators import quality
+from salescope.operators.joins import join_exploded
 from salescope.plans.breakdowns import sales_cube
+from salescope.plans.duplicates import similar_values
 from salescope.plans.maintenance import clean_lines
 from salescope.plans.profiling import invoice_total_mismatches
 from tests.builders import invoice, line, tables, ts
@@ -40,3 +42,14 @@ def test_an_invoice_of_many_lines_is_added_up_in_shares(spark, monkeypatch):
 def test_cube_repeats_no_customer_rows_for_its_levels(spark):
     expanded = [row for row in plan(sales_cube(small_store(spark))).splitlines() if "Expand" in row]
     assert expanded and not any("customer_id" in row for row in expanded)
+
+
+def test_exploded_rows_are_not_broadcast(spark):
+    few = spark.range(3)
+    many = few.select("id", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("n"))
+    joined = join_exploded(many, few, "id")
+    assert joined.count() == 150 and "Broadcast" not in plan(joined)
+    values = spark.createDataFrame([("anna",), ("ana",), ("otto",)], "value string")
+    near = similar_values(values)
+    assert {row["value"]: set(row["near"]) for row in near.collect()} == {"anna": {"anna", "ana"}, "ana": {"ana", "anna"}, "otto": {"otto"}}
+    assert "SortMergeJoin [key" in plan(near)
