@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from salescope.operators import quality
 from salescope.operators.joins import join_exploded
 from salescope.plans.breakdowns import sales_cube
 from salescope.plans.duplicates import similar_values
+from salescope.plans.genre_paths import count_followers
 from salescope.plans.maintenance import clean_lines
 from salescope.plans.profiling import invoice_total_mismatches
 from tests.builders import invoice, line, tables, ts
@@ -53,3 +55,26 @@ def test_exploded_rows_are_not_broadcast(spark):
     near = similar_values(values)
     assert {row["value"]: set(row["near"]) for row in near.collect()} == {"anna": {"anna", "ana"}, "ana": {"ana", "anna"}, "otto": {"otto"}}
     assert "SortMergeJoin [key" in plan(near)
+
+
+def test_followers_are_counted_across_batches(spark):
+    bought = {1: [[1], [2], [1, 3], [2]], 2: [[2, 1]], 3: [[3], [3], [9], [1]], 4: [[1], [2]]}
+    rows = [(customer, at, genres) for customer, purchases in bought.items() for at, genres in enumerate(purchases)]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, at int, genres array<bigint>").repartition(1).sortWithinPartitions("customer_id", "at")
+
+    def follows(purchases: list[list[int]], path: tuple[int, ...]) -> bool:
+        left = list(path)
+        for genres in purchases:
+            if left and left[0] in genres:
+                left.pop(0)
+        return not left
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in (1, 3, 100):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            for length in (1, 2, 3):
+                paths = list(product((1, 2, 3), repeat=length))
+                assert count_followers(purchases, paths) == {path: sum(follows(p, path) for p in bought.values()) for path in paths}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
