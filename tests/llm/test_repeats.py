@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from salescope.llm import near_dedup, suffix_dedup
+from salescope.llm import near_dedup, storage, suffix_dedup
 from salescope.llm.line_dedup import remove_repeated_lines
 from salescope.llm.near_dedup import bag_signatures, drop_near_duplicates, find_near_duplicates, shingle_bags
 from salescope.llm.substring_dedup import remove_repeated_passages
@@ -132,6 +132,37 @@ def test_near_duplicates_edited_independently(make_docs):
     assert result == {i: (i // 1000 * 1000,) for i, _ in rows}
 
 
+def test_pairs_compared_in_a_dense_group_grow_with_its_size(make_docs, monkeypatch):
+    """Made-up copies of one text that each lack other words: each loss recurs, but few copies are similar."""
+    compared = []
+
+    def written(df, name):
+        table = storage.written(df, name)
+        compared.extend([table.count()] if name == "pairs" else [])
+        return table
+
+    monkeypatch.setattr(near_dedup, "written", written)
+    rng = random.Random(8)
+    source = [f"w{n}" for n in range(150)]
+    rows = []
+    for i in range(600):
+        lost = set(rng.sample(range(150), rng.randint(3, 8)))
+        rows.append((i, " ".join(w for n, w in enumerate(source) if n not in lost)))
+    result = by_id(find_near_duplicates(make_docs(rows)), "class_id")
+
+    sets = [set(bag(text)) for _, text in rows]
+    root = list(range(len(rows)))
+    for i in root[:]:
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if root[i] != root[j] and both >= 0.8 * (len(sets[i]) + len(sets[j]) - both):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert result == {i: (r,) for i, r in enumerate(root)}
+    assert len(set(root)) > 300
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_near_duplicates_in_a_chain(make_docs):
     """Each text is similar to the next one only; the ids are in no order."""
     words = [f"w{n}" for n in range(800)]
