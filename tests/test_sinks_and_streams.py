@@ -115,7 +115,7 @@ def test_reports_and_views_follow_the_files_when_they_change(spark, scratch):
     source, location = data_dir("sf0.001"), f"{scratch}/store"
     os.makedirs(location)
     for name in TABLE_NAMES:
-        shutil.copy(f"{source}/{name}.parquet", location)
+        shutil.copyfile(f"{source}/{name}.parquet", f"{location}/{name}.parquet")
     reports = [
         "register_sales_views", "monthly_sales", "product_sales", "top_tracks_per_year", "artist_abc_classes",
         "customer_abc_classes", "album_abc_classes", "track_abc_classes", "customer_rfm_scores", "customer_lifetime_value",
